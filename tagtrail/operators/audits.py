@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import file_day, log_hour
 from tagtrail.functions.text import WHITESPACE
+from tagtrail.operators.logs import ENRICHED_CTES, LOG_CTES
+from tagtrail.sources.dictionaries import DICTIONARY_CTES
+from tagtrail.sources.event_pages import EVENT_ENTRY_CTES
 
 
 def unknown_tag_ids(records: DataFrame, tags: DataFrame) -> DataFrame:
@@ -143,3 +146,62 @@ def relisted_events(entries: DataFrame) -> DataFrame:
         )
         .where(F.col("listings") >= 2)
     )
+
+
+# Reference SQL (DuckDB) for the audits, used to test the Spark operators.
+FILE_DAY_SQL_EXPR = r"""CAST(TRY_STRPTIME(regexp_extract(file, '^[^.]*\.([0-9]{8})', 1), '%Y%m%d') AS DATE)"""
+UNKNOWN_TAG_IDS_SQL = (
+    "WITH " + ENRICHED_CTES + r"""t AS (SELECT 1)
+SELECT tag_id, count(*) AS records, min(day) AS first_day, max(day) AS last_day
+FROM log_records WHERE tag_id NOT IN (SELECT tag_id FROM tags) GROUP BY tag_id"""
+)
+UNKNOWN_CITY_IDS_SQL = (
+    "WITH " + ENRICHED_CTES + r"""t AS (SELECT 1)
+SELECT city_id, count(*) AS records, count(DISTINCT day) AS days
+FROM log_records WHERE city_id NOT IN (SELECT city_id FROM cities) GROUP BY city_id"""
+)
+LATE_LOG_RECORDS_SQL = (
+    "WITH " + LOG_CTES + r"""
+with_file_day AS (SELECT file, line_no, day, """ + FILE_DAY_SQL_EXPR + r""" AS file_day FROM log_records)
+SELECT file, line_no, day, file_day, CAST(file_day - day AS INTEGER) AS days_late
+FROM with_file_day WHERE day < file_day"""
+)
+DUPLICATE_LOG_LINES_SQL = r"""
+SELECT line, count(*) AS copies, count(DISTINCT (file, line_no)) AS places, count(DISTINCT file) AS files
+FROM log_lines GROUP BY line HAVING count(*) >= 2"""
+FILE_INGEST_AUDIT_SQL = (
+    "WITH " + LOG_CTES + r"""
+flagged AS (
+  SELECT *, reason IS NULL AND day < """ + FILE_DAY_SQL_EXPR + r""" AS is_late FROM log_classified)
+SELECT file, max(landed_at) AS landed_at, count(*) AS rows,
+       CAST(sum(CASE WHEN reason IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS malformed,
+       count(*) - count(DISTINCT line) AS repeated,
+       CAST(sum(CASE WHEN is_late THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       min(CASE WHEN reason IS NULL THEN day END) AS min_day,
+       max(CASE WHEN reason IS NULL THEN day END) AS max_day
+FROM flagged GROUP BY file"""
+)
+HOURLY_LOG_VOLUME_SQL = (
+    "WITH " + LOG_CTES + r"""t AS (SELECT 1)
+SELECT day,
+       CASE WHEN regexp_full_match(substr(ts, 9, 2), '([01][0-9]|2[0-3])')
+            THEN CAST(substr(ts, 9, 2) AS INTEGER) END AS hour,
+       count(*) AS records
+FROM log_classified WHERE reason IS NULL GROUP BY ALL"""
+)
+EVENT_CITY_COVERAGE_SQL = (
+    "WITH " + DICTIONARY_CTES + EVENT_ENTRY_CTES + r"""t AS (SELECT 1)
+SELECT city, count(*) AS entries,
+       lower(regexp_replace(city, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'))
+         IN (SELECT lower(city) FROM cities) AS known
+FROM entries WHERE city IS NOT NULL GROUP BY city"""
+)
+RELISTED_EVENTS_SQL = (
+    "WITH " + EVENT_ENTRY_CTES + r"""
+places AS (SELECT id, page_id, pos, min(fetched_at) AS f0, max(fetched_at) AS f1,
+                  any_value(attending_count) AS att
+           FROM entries WHERE id IS NOT NULL GROUP BY id, page_id, pos)
+SELECT id, count(*) AS listings, count(DISTINCT att) AS attendance_values,
+       min(f0) AS first_fetched, max(f1) AS last_fetched
+FROM places GROUP BY id HAVING count(*) >= 2"""
+)

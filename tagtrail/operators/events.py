@@ -22,6 +22,8 @@ from tagtrail.functions.events import (
     tokenize_descriptions,
 )
 from tagtrail.functions.text import WHITESPACE
+from tagtrail.operators.logs import ENRICHED_CTES
+from tagtrail.sources.event_pages import EVENT_ENTRY_CTES
 
 ENTRY_KEY = ["page_id", "pos"]
 EVENT_FIELDS = ["id", "name", "description", "attending_count", "day", "city"]
@@ -39,7 +41,11 @@ def match_keys(keywords: DataFrame, entries: DataFrame) -> DataFrame:
 
 def search_events(keywords: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per (keyword, listing entry) match: keyword, page_id, pos, id."""
-    return match_keys(keywords, entries).join(entries.select(*ENTRY_KEY, "id"), on=ENTRY_KEY)
+    return (
+        match_keys(keywords, entries)
+        .join(entries.select(*ENTRY_KEY, "id"), on=ENTRY_KEY)
+        .select("keyword", *ENTRY_KEY, "id")
+    )
 
 
 def normalize_entries(
@@ -142,3 +148,52 @@ def city_keyword_event_attendance(pairs: DataFrame, events: DataFrame) -> DataFr
         F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
         F.coalesce("total_attendance", F.lit(0)).cast("bigint").alias("total_attendance"),
     )
+
+
+# Reference SQL (DuckDB) for event search, used to test the Spark operators.
+MATCH_CTES = ENRICHED_CTES + EVENT_ENTRY_CTES + r"""
+log_keywords AS (SELECT DISTINCT unnest(keywords) AS keyword FROM enriched),
+entry_terms AS (SELECT prow, pos, unnest(terms) AS term FROM entries_norm),
+matches AS (
+  SELECT DISTINCT k.keyword, t.prow, t.pos
+  FROM entry_terms t JOIN log_keywords k ON lower(k.keyword) = t.term),
+normalized AS (
+  SELECT m.keyword, n.page_id, n.pos, n.id, n.name, n.description, n.att AS attending_count,
+         n.eday AS day, n.ecity AS city, n.words
+  FROM matches m JOIN entries_norm n ON m.prow = n.prow AND m.pos = n.pos),
+"""
+SEARCH_EVENTS_SQL = "WITH " + MATCH_CTES + "t AS (SELECT 1) SELECT keyword, page_id, pos, id FROM normalized"
+NORMALIZE_EVENTS_SQL = (
+    "WITH " + MATCH_CTES + r"""t AS (SELECT 1)
+SELECT keyword, id, name, description, attending_count, day, city, words FROM normalized"""
+)
+UNNEST_EVENTS_SQL = (
+    "WITH " + MATCH_CTES + r"""t AS (SELECT 1)
+SELECT keyword, id, name, description, attending_count, day, city FROM normalized"""
+)
+EVENT_COUNT_BY_KEYWORD_SQL = (
+    "WITH " + MATCH_CTES + r"""t AS (SELECT 1)
+SELECT k.keyword, count(n.keyword) AS n_events
+FROM log_keywords k LEFT JOIN normalized n ON k.keyword = n.keyword GROUP BY k.keyword"""
+)
+KEYWORDS_WITHOUT_EVENTS_SQL = (
+    "WITH " + MATCH_CTES + r"""t AS (SELECT 1)
+SELECT k.keyword, (SELECT count(*) FROM enriched e WHERE list_contains(e.keywords, k.keyword)) AS records
+FROM log_keywords k WHERE k.keyword NOT IN (SELECT keyword FROM normalized)"""
+)
+ATTENDANCE_TOTALS_SQL = (
+    "WITH " + MATCH_CTES + r"""t AS (SELECT 1)
+SELECT keyword, day, city, CAST(sum(attending_count) AS BIGINT) AS total_attendance, count(*) AS n_events
+FROM normalized GROUP BY keyword, day, city"""
+)
+CITY_KEYWORD_EVENT_ATTENDANCE_SQL = (
+    "WITH " + MATCH_CTES + r"""
+pairs AS (SELECT DISTINCT city, unnest(keywords) AS keyword FROM enriched WHERE city IS NOT NULL),
+folded AS (SELECT keyword, attending_count,
+                  lower(regexp_replace(city, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS c
+           FROM normalized)
+SELECT p.city, p.keyword, count(f.keyword) AS n_events,
+       CAST(coalesce(sum(f.attending_count), 0) AS BIGINT) AS total_attendance
+FROM pairs p LEFT JOIN folded f ON f.keyword = p.keyword AND f.c = lower(p.city)
+GROUP BY p.city, p.keyword"""
+)

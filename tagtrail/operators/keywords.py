@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.functions.keywords import keyword_set
+from tagtrail.operators.logs import ENRICHED_CTES
 
 
 def _weight(df: DataFrame) -> Column:
@@ -130,3 +131,66 @@ def log_volume_by_day_city(logs: DataFrame) -> DataFrame:
 def keyword_record_counts(logs: DataFrame) -> DataFrame:
     """Per keyword: records whose list contains it (once per record)."""
     return _keyword_rows(logs).groupBy("keyword").agg(F.sum("_w").alias("records"))
+
+
+# Reference SQL (DuckDB) for the keyword reports, used to test the Spark operators.
+EXPLODE_KEYWORDS_SQL = (
+    "WITH " + ENRICHED_CTES
+    + "t AS (SELECT 1) SELECT file, line_no, day, city, unnest(keywords) AS keyword FROM enriched"
+)
+KEYWORD_SET_SQL = (
+    "WITH " + ENRICHED_CTES
+    + "t AS (SELECT 1) SELECT file, line_no, list_sort(list_distinct(keywords)) AS keyword_set FROM enriched"
+)
+DISTINCT_KEYWORDS_SQL = (
+    "WITH " + ENRICHED_CTES + "t AS (SELECT 1) SELECT DISTINCT unnest(keywords) AS keyword FROM enriched"
+)
+KEYWORD_REPORT_CTE = r"""
+day_city_groups AS (SELECT DISTINCT day, city FROM enriched),
+day_city_keywords AS (
+  SELECT day, city, list_sort(list_distinct(list(keyword))) AS keywords
+  FROM (SELECT day, city, unnest(keywords) AS keyword FROM enriched) GROUP BY day, city),
+keyword_report AS (
+  SELECT g.day, g.city, coalesce(k.keywords, []::VARCHAR[]) AS keywords
+  FROM day_city_groups g LEFT JOIN day_city_keywords k
+    ON g.day = k.day AND g.city IS NOT DISTINCT FROM k.city),
+"""
+KEYWORDS_BY_DAY_CITY_SQL = (
+    "WITH " + ENRICHED_CTES + KEYWORD_REPORT_CTE + "t AS (SELECT 1) SELECT * FROM keyword_report"
+)
+NEW_KEYWORDS_PER_DAY_CITY_SQL = (
+    "WITH " + ENRICHED_CTES + KEYWORD_REPORT_CTE + r"""t AS (SELECT 1)
+SELECT min(day) AS day, city, keyword
+FROM (SELECT day, city, unnest(keywords) AS keyword FROM keyword_report)
+GROUP BY city, keyword"""
+)
+KEYWORD_ROWS_CTE = r"""
+keyword_rows AS (
+  SELECT file, line_no, day, city, tag_id, unnest(list_distinct(keywords)) AS keyword FROM enriched),
+"""
+KEYWORD_DAILY_FREQUENCY_SQL = (
+    "WITH " + ENRICHED_CTES + KEYWORD_ROWS_CTE + r"""t AS (SELECT 1)
+SELECT keyword, day, count(*) AS records, count(DISTINCT city) AS cities
+FROM keyword_rows GROUP BY keyword, day"""
+)
+TOP_KEYWORDS_PER_CITY_SQL = (
+    "WITH " + ENRICHED_CTES + KEYWORD_ROWS_CTE + r"""
+counts AS (SELECT city, keyword, count(*) AS records FROM keyword_rows GROUP BY city, keyword),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY records DESC, keyword) AS INTEGER) AS rank
+           FROM counts)
+SELECT city, rank, keyword, records FROM ranked WHERE rank <= 10"""
+)
+KEYWORD_COOCCURRENCE_SQL = (
+    "WITH " + ENRICHED_CTES + r"""
+sets AS (SELECT row_number() OVER () AS rid, list_distinct(keywords) AS s FROM enriched WHERE keywords IS NOT NULL),
+items AS (SELECT rid, unnest(s) AS k FROM sets)
+SELECT a.k AS keyword_a, b.k AS keyword_b, count(*) AS records
+FROM items a JOIN items b ON a.rid = b.rid AND a.k < b.k
+GROUP BY a.k, b.k"""
+)
+LOG_VOLUME_BY_DAY_CITY_SQL = (
+    "WITH " + ENRICHED_CTES + r"""t AS (SELECT 1)
+SELECT day, city, count(*) AS records, count(DISTINCT tag_id) AS tag_ids,
+       CAST(sum(CASE WHEN keywords IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_tag_records
+FROM enriched GROUP BY day, city"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import log_day
 from tagtrail.functions.text import bigint_or_null, field, split_fields
+from tagtrail.sources.dictionaries import DICTIONARY_CTES
 
 MIN_LOG_FIELDS = 15
 ENRICHED_COLUMNS = ("file", "line_no", "tag_id", "city_id", "day", "keywords", "city")
@@ -135,3 +136,51 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -
     Apply it to parsed records before the lookups, so the joins only see the sample.
     """
     return records.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Reference SQL (DuckDB) for parsing and enrichment, used to test the Spark operators.
+# CTE bodies over log_lines; ENRICHED_CTE also needs the dictionary CTEs (tags, cities).
+LOG_CTES = r"""
+log_split AS (
+  SELECT file, line_no, landed_at, line,
+         CASE WHEN regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''),
+                                         '[ \t\n\x0B\f\r]+') END AS f
+  FROM log_lines),
+log_parsed AS (
+  SELECT file, line_no, landed_at, line, len(f) AS n, f[2] AS ts,
+         CASE WHEN len(f) >= 15 AND regexp_full_match(f[-2], '[+-]?[0-9]+')
+              THEN TRY_CAST(f[-2] AS BIGINT) END AS tag_id,
+         CASE WHEN len(f) >= 15 AND regexp_full_match(f[-15], '[+-]?[0-9]+')
+              THEN TRY_CAST(f[-15] AS BIGINT) END AS city_id,
+         CASE WHEN regexp_full_match(substr(f[2], 1, 8), '[0-9]{8}')
+              THEN CAST(TRY_STRPTIME(substr(f[2], 1, 8), '%Y%m%d') AS DATE) END AS day
+  FROM log_split),
+log_classified AS (
+  SELECT *, CASE WHEN n < 15 THEN 'too_few_fields' WHEN tag_id IS NULL THEN 'bad_tag_id'
+                 WHEN city_id IS NULL THEN 'bad_city_id' WHEN day IS NULL THEN 'bad_date' END AS reason
+  FROM log_parsed),
+log_records AS (
+  SELECT file, line_no, tag_id, city_id, day FROM log_classified WHERE reason IS NULL),
+"""
+ENRICHED_CTE = r"""
+enriched AS (
+  SELECT r.file, r.line_no, r.tag_id, r.city_id, r.day, t.keywords, c.city
+  FROM log_records r LEFT JOIN tags t ON r.tag_id = t.tag_id
+  LEFT JOIN cities c ON r.city_id = c.city_id),
+"""
+ENRICHED_CTES = DICTIONARY_CTES + LOG_CTES + ENRICHED_CTE
+
+PARSE_LOG_RECORDS_SQL = "WITH " + LOG_CTES + "t AS (SELECT 1) SELECT * FROM log_records"
+LOG_QUARANTINE_SQL = (
+    "WITH " + LOG_CTES
+    + "t AS (SELECT 1) SELECT file, line_no, line, reason FROM log_classified WHERE reason IS NOT NULL"
+)
+LOG_DAY_SQL = "WITH " + LOG_CTES + "t AS (SELECT 1) SELECT file, line_no, day FROM log_parsed"
+LOOKUP_KEYWORDS_SQL = (
+    "WITH " + ENRICHED_CTES + "t AS (SELECT 1) SELECT file, line_no, tag_id, keywords FROM enriched"
+)
+LOOKUP_CITY_SQL = (
+    "WITH " + ENRICHED_CTES + "t AS (SELECT 1) SELECT file, line_no, city_id, city FROM enriched"
+)
+ENRICH_LOGS_SQL = "WITH " + ENRICHED_CTES + "t AS (SELECT 1) SELECT * FROM enriched"

@@ -127,3 +127,67 @@ def dictionary_conflicts(tag_lines: DataFrame) -> DataFrame:
         )
         .where(F.col("lists") >= 2)
     )
+
+
+# Reference SQL (DuckDB) for the dictionary rules above, used to test the Spark operators.
+# Building blocks are CTE bodies over the tables tag_lines and city_lines.
+_DICTIONARY_LINES_CTE = r"""
+{name}_body AS (
+  SELECT file, line_no, line FROM {table}
+  WHERE line IS DISTINCT FROM (SELECT line FROM {table} ORDER BY file, line_no LIMIT 1)),
+{name}_split AS (
+  SELECT file, line_no, line,
+         CASE WHEN regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''),
+                                         '[ \t\n\x0B\f\r]+') END AS f
+  FROM {name}_body),
+{name}_parsed AS (
+  SELECT file, line_no, line, f[2] AS value,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS id,
+         CASE WHEN len(f) < 2 THEN 'too_few_fields'
+              WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS BIGINT) IS NULL
+              THEN 'bad_id' END AS reason
+  FROM {name}_split),
+"""
+DICTIONARY_CTES = (
+    _DICTIONARY_LINES_CTE.format(name="tag", table="tag_lines")
+    + _DICTIONARY_LINES_CTE.format(name="city", table="city_lines")
+    + r"""
+tags AS (
+  SELECT id AS tag_id, list_filter(string_split(value, ','), lambda x: x <> '') AS keywords
+  FROM tag_parsed WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY file DESC, line_no DESC) = 1),
+cities AS (
+  SELECT id AS city_id, value AS city
+  FROM city_parsed WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY file DESC, line_no DESC) = 1),
+"""
+)
+
+LOAD_TAG_DICTIONARY_SQL = "WITH " + DICTIONARY_CTES + "t AS (SELECT 1) SELECT tag_id, keywords FROM tags"
+LOAD_CITY_DICTIONARY_SQL = "WITH " + DICTIONARY_CTES + "t AS (SELECT 1) SELECT city_id, city FROM cities"
+DROP_HEADER_LINES_SQL = (
+    "WITH " + DICTIONARY_CTES + r"""t AS (SELECT 1)
+SELECT 'tag' AS source, line_no, line FROM tag_body
+UNION ALL SELECT 'city', line_no, line FROM city_body"""
+)
+DEDUPE_DICTIONARY_SQL = (
+    "WITH " + DICTIONARY_CTES + r"""t AS (SELECT 1)
+SELECT source, id, max_by(line_no, (file, line_no)) AS line_no, count(*) AS entries FROM (
+  SELECT 'tag' AS source, * FROM tag_parsed WHERE reason IS NULL
+  UNION ALL SELECT 'city', * FROM city_parsed WHERE reason IS NULL)
+GROUP BY source, id"""
+)
+DICTIONARY_QUARANTINE_SQL = (
+    "WITH " + DICTIONARY_CTES + r"""t AS (SELECT 1)
+SELECT 'tag' AS source, line_no, line, reason FROM tag_parsed WHERE reason IS NOT NULL
+UNION ALL SELECT 'city', line_no, line, reason FROM city_parsed WHERE reason IS NOT NULL"""
+)
+DICTIONARY_CONFLICTS_SQL = (
+    "WITH " + DICTIONARY_CTES + r"""
+good AS (SELECT id AS tag_id, list_filter(string_split(value, ','), lambda x: x <> '') AS kw, file, line_no
+         FROM tag_parsed WHERE reason IS NULL)
+SELECT tag_id, count(*) AS entries, count(DISTINCT kw) AS lists,
+       max_by(kw, (file, line_no)) AS winner
+FROM good GROUP BY tag_id HAVING count(DISTINCT kw) >= 2"""
+)

@@ -71,3 +71,62 @@ def event_page_validation(pages: DataFrame) -> DataFrame:
     return page_elements(pages).select(
         "page_id", "pos", F.explode(problems).alias("problem")
     )
+
+
+# Reference SQL (DuckDB) for flattening pages, used to test the Spark operators.
+# CTE bodies over event_pages; prow tells stored copies of a page apart.
+EVENT_ENTRY_CTES = r"""
+page_rows AS (SELECT row_number() OVER () AS prow, page_id, fetched_at, data FROM event_pages),
+page_elements AS (
+  SELECT prow, page_id, fetched_at, CAST(generate_subscripts(data, 1) AS INTEGER) AS pos,
+         unnest(data) AS e
+  FROM page_rows),
+entries AS (
+  SELECT prow, page_id, fetched_at, pos, e.id AS id, e.name AS name, e.description AS description,
+         e.attending_count AS attending_count, e.start_time AS start_time,
+         CASE WHEN regexp_full_match(e.start_time,
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}')
+              THEN TRY_STRPTIME(e.start_time, '%Y-%m-%dT%H:%M:%S%z') END AS start,
+         e.place.location.city AS city
+  FROM page_elements WHERE e IS NOT NULL),
+entries_norm AS (
+  SELECT *, CAST(coalesce(attending_count, 0) AS BIGINT) AS att,
+         coalesce(CAST(DATE '1970-01-01' + CAST(floor(epoch(start) / 86400) AS INTEGER) AS DATE),
+                  DATE '2016-10-05') AS eday,
+         coalesce(city, 'undefined') AS ecity,
+         list_filter(regexp_split_to_array(coalesce(description, ''), '[ \t\n\x0B\f\r]+'),
+                     lambda x: x <> '') AS words,
+         list_distinct(regexp_extract_all(lower(concat_ws(' ', name, description)),
+                       '[\p{L}\p{N}](?:[^ \t\n\x0B\f\r]*[\p{L}\p{N}])?')) AS terms
+  FROM entries),
+"""
+LOAD_EVENT_PAGES_SQL = (
+    "WITH " + EVENT_ENTRY_CTES + r"""t AS (SELECT 1)
+SELECT page_id, fetched_at, pos, id, name, description, attending_count, start, city FROM entries"""
+)
+EVENT_DAY_SQL = "WITH " + EVENT_ENTRY_CTES + "t AS (SELECT 1) SELECT page_id, pos, eday AS day FROM entries_norm"
+EVENT_CITY_SQL = "WITH " + EVENT_ENTRY_CTES + "t AS (SELECT 1) SELECT page_id, pos, ecity AS city FROM entries_norm"
+TOKENIZE_DESCRIPTIONS_SQL = (
+    "WITH " + EVENT_ENTRY_CTES + "t AS (SELECT 1) SELECT page_id, pos, words FROM entries_norm"
+)
+EVENT_PAGE_VALIDATION_SQL = (
+    "WITH " + EVENT_ENTRY_CTES + r"""
+checks AS (
+  SELECT page_id, pos, e IS NULL AS null_entry,
+         e IS NOT NULL AND (e.id IS NULL OR e.id = '') AS missing_id,
+         e IS NOT NULL AND (e.start_time IS NULL OR e.start_time = '') AS missing_start,
+         e IS NOT NULL AND e.start_time <> '' AND (
+           NOT regexp_full_match(e.start_time,
+               '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}')
+           OR TRY_STRPTIME(e.start_time, '%Y-%m-%dT%H:%M:%S%z') IS NULL) AS bad_start,
+         e IS NOT NULL AND e.place.location.city IS NULL AS missing_city,
+         e IS NOT NULL AND e.attending_count IS NULL AS missing_attendance,
+         e IS NOT NULL AND e.attending_count < 0 AS negative_attendance,
+         e IS NOT NULL AND (e.description IS NULL
+                            OR regexp_full_match(e.description, '[ \t\n\x0B\f\r]*')) AS blank_description
+  FROM page_elements)
+SELECT page_id, pos, problem FROM checks
+UNPIVOT (failed FOR problem IN (null_entry, missing_id, missing_start, bad_start, missing_city,
+                                missing_attendance, negative_attendance, blank_description))
+WHERE failed"""
+)
