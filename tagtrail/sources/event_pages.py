@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import EVENT_START_SHAPE, parse_event_start
+from tagtrail.sources.tables import EVENT_PAGES_SCHEMA
+from tagtrail.sources.text_lines import scan_text_lines
 
 ENTRY_FIELDS = ("id", "name", "description", "attending_count")
 
@@ -130,3 +132,19 @@ UNPIVOT (failed FOR problem IN (null_entry, missing_id, missing_start, bad_start
                                 missing_attendance, negative_attendance, blank_description))
 WHERE failed"""
 )
+
+
+def read_event_pages_json(spark: SparkSession, path: str) -> DataFrame:
+    """Saved pages as JSON Lines, one page per line, with the fixed page schema.
+
+    A page without a ``page_id`` gets one derived from its file and line position, so its
+    listings keep a stable identity however the files are split among tasks.
+    """
+    lines = scan_text_lines(spark, path).where(F.col("line") != "")
+    page = F.from_json("line", EVENT_PAGES_SCHEMA).alias("page")
+    derived = F.xxhash64("file", "line_no")
+    return lines.select("file", "line_no", page).select(
+        F.coalesce(F.col("page.page_id"), derived).alias("page_id"),
+        F.col("page.fetched_at").alias("fetched_at"),
+        F.col("page.data").alias("data"),
+    )
