@@ -39,3 +39,17 @@ def field(fields: Column, index: int) -> Column:
     """
     position = index + 1 if index >= 0 else index
     return F.try_element_at(fields, F.lit(position))
+
+
+def with_fields(df, text_col: str = "line", sep: str | None = None, name: str = "_fields"):
+    """``df`` plus the split fields of ``text_col`` as column ``name``, computed once per row.
+
+    The split sits under a one-element generator, which filters on values derived from the
+    fields cannot be pushed beneath; otherwise the optimizer would substitute the split into
+    every predicate that uses a field and split each line many times over.
+    """
+    if sep is None:
+        fields = split_fields(F.col(text_col))
+    else:
+        fields = F.split(strip_trailing_whitespace(F.col(text_col)), sep)
+    return df.select("*", F.inline(F.array(F.struct(fields.alias(name)))))

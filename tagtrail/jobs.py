@@ -18,6 +18,7 @@ from tagtrail.functions.events import event_city, tokenize_descriptions
 from tagtrail.operators import approx, audits, catalog, events, graph, keywords, logs, model
 from tagtrail.operators import similarity, words
 from tagtrail.plans import batch, catalog_table, event_report, keyword_tables, render
+from tagtrail.plans.dimensions import broadcast_if_small
 from tagtrail.session import run_folder
 from tagtrail.sources import dictionaries, event_pages
 from tagtrail.sources.tables import Inputs
@@ -376,7 +377,8 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
-    return words.top_words(event_report.matched_word_counts(*_matched(Inputs(spark, folder))))
+    """Top ten words per group, ranked once per listing and summed only for larger groups."""
+    return event_report.ranked_rows(event_report.group_top_words(*_matched(Inputs(spark, folder))))
 
 
 def word_count_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,10 +395,10 @@ def keyword_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """The event report, written with the per-keyword listing counts (zero included)."""
     inp = Inputs(spark, folder)
     root = run_folder(spark, "keyword_event_report")
-    kw, entries = _keywords(inp), _entries(inp)
-    matched, _ = event_report.matched_entries(kw, entries)
+    kw, _ = broadcast_if_small(_keywords(inp))
+    matched, words_per_entry = event_report.matched_entries(kw, _entries(inp), prepared_keywords=kw)
     events.event_count_by_keyword(kw, matched).write.parquet(f"{root}/event_count_by_keyword")
-    event_report.keyword_event_report(kw, entries).write.parquet(f"{root}/report")
+    event_report.group_top_words(matched, words_per_entry).write.parquet(f"{root}/report")
     return spark.read.parquet(f"{root}/report")
 
 

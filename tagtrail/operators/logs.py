@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import log_day
-from tagtrail.functions.text import bigint_or_null, field, split_fields
+from tagtrail.functions.text import bigint_or_null, field, split_fields, with_fields
 from tagtrail.sources.dictionaries import DICTIONARY_CTES
 
 MIN_LOG_FIELDS = 15
@@ -26,7 +26,7 @@ def classify_log_lines(log_lines: DataFrame) -> DataFrame:
     order too_few_fields, bad_tag_id, bad_city_id, bad_date.
     """
     fields = F.col("_fields")
-    split = log_lines.withColumn("_fields", split_fields(F.col("line")))
+    split = with_fields(log_lines)
     n = F.size(fields)
     parsed = split.select(
         *log_lines.columns,

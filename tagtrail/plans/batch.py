@@ -22,7 +22,8 @@ from tagtrail.operators.logs import (
     preview_logs,
     register_logs_view,
 )
-from tagtrail.plans.event_report import keyword_event_report, matched_entries
+from tagtrail.plans.dimensions import broadcast_if_small
+from tagtrail.plans.event_report import group_top_words, matched_entries
 from tagtrail.plans.render import render_event_report, render_keyword_report, write_lines
 from tagtrail.sources.dictionaries import (
     dictionary_quarantine,
@@ -99,11 +100,10 @@ def keyword_batch_run(
 
     write_lines(render_keyword_report(keywords_by_day_city(logs)), out.keyword_report)
 
-    keywords = distinct_keywords(logs)
-    entries = load_event_pages(event_pages)
-    matched, _ = matched_entries(keywords, entries)
+    keywords, _ = broadcast_if_small(distinct_keywords(logs))
+    matched, words = matched_entries(keywords, load_event_pages(event_pages), prepared_keywords=keywords)
     event_count_by_keyword(keywords, matched).write.parquet(out.event_counts)
-    write_lines(render_event_report(keyword_event_report(keywords, entries)), out.event_report)
+    write_lines(render_event_report(group_top_words(matched, words)), out.event_report)
 
     reader = spark.read.option("lineSep", "\n")
     return reader.text(out.keyword_report).select(

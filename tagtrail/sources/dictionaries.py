@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.keywords import keyword_list
-from tagtrail.functions.text import bigint_or_null, field, split_fields, strip_trailing_whitespace
+from tagtrail.functions.text import bigint_or_null, field, with_fields
 
 LINE_ORDER = ("file", "line_no")
 
@@ -34,11 +34,7 @@ def parse_dictionary_lines(lines: DataFrame, sep: str | None = None) -> DataFram
     whitespace). ``reason`` is null for well-formed lines, else ``too_few_fields`` (fewer than
     two fields, empty lines included) or ``bad_id`` (field 0 not a signed BIGINT).
     """
-    if sep is None:
-        fields = split_fields(F.col("line"))
-    else:
-        fields = F.split(strip_trailing_whitespace(F.col("line")), sep)
-    parsed = lines.withColumn("_fields", fields)
+    parsed = with_fields(lines, "line", sep)
     n = F.size("_fields")
     dict_id = bigint_or_null(field(F.col("_fields"), 0))
     return parsed.select(
