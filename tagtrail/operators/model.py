@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ def model_features(listings: DataFrame) -> DataFrame:
     out = listings.select(
         "*",
         words.alias("_words"),
-        F.coalesce(F.col("city"), F.lit("undefined")).alias("_city"),
-        F.dayofweek("day").cast("string").alias("_weekday"),
+        F.concat(F.lit("city:"), F.coalesce(F.col("city"), F.lit("undefined"))).alias("_city"),
+        F.concat(F.lit("weekday:"), F.coalesce(F.dayofweek("day").cast("string"), F.lit("none"))).alias(
+            "_weekday"
+        ),
         F.log1p(F.size(words).cast("double")).alias("_length"),
     )
     if "attending_count" in listings.columns:
@@ -37,7 +40,7 @@ def model_features(listings: DataFrame) -> DataFrame:
     return out
 
 
-def attendance_pipeline(num_features: int = 1 << 14, reg: float = 0.3) -> Pipeline:
+def attendance_pipeline(num_features: int = 1 << 14, reg: float = 1.0) -> Pipeline:
     """Feature and regression stages; unseen cities and weekdays map to a spare slot."""
     return Pipeline(
         stages=[
@@ -64,6 +67,10 @@ def attendance_pipeline(num_features: int = 1 << 14, reg: float = 0.3) -> Pipeli
     )
 
 
+# Regularisation strengths tried on the validation split.
+REG_GRID = (0.01, 0.3, 3.0, 30.0)
+
+
 @dataclass(frozen=True)
 class AttendanceFit:
     model: PipelineModel
@@ -72,12 +79,22 @@ class AttendanceFit:
 
 
 def fit_attendance_model(listings: DataFrame, holdout: float = 0.2, seed: int = 7) -> AttendanceFit:
-    """Fit on a seeded random split and report held-out RMSE (log scale) and a mean baseline."""
+    """Fit on a seeded random split and report held-out RMSE (log scale) and a mean baseline.
+
+    The regularisation strength is chosen on a validation part of the training rows, so the
+    model shrinks towards the mean when the features carry no signal.
+    """
     data = model_features(listings.where(F.col("attending_count").isNotNull()))
     train, test = data.randomSplit([1.0 - holdout, holdout], seed)
-    model = attendance_pipeline().fit(train)
-    scored = model.transform(test)
     evaluator = RegressionEvaluator(labelCol="_label", predictionCol="_prediction", metricName="rmse")
+    pipeline = attendance_pipeline()
+    regression = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(regression.regParam, list(REG_GRID)).build()
+    search = TrainValidationSplit(
+        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75, seed=seed
+    )
+    model = search.fit(train).bestModel
+    scored = model.transform(test)
     rmse = evaluator.evaluate(scored)
     mean_label = train.agg(F.avg("_label")).first()[0]
     baseline = evaluator.evaluate(test.withColumn("_prediction", F.lit(mean_label)))
