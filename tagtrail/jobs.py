@@ -397,8 +397,14 @@ def keyword_event_report(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "keyword_event_report")
     kw, _ = broadcast_if_small(_keywords(inp))
     matched, words_per_entry = event_report.matched_entries(kw, _entries(inp), prepared_keywords=kw)
-    events.event_count_by_keyword(kw, matched).write.parquet(f"{root}/event_count_by_keyword")
-    event_report.group_top_words(matched, words_per_entry).write.parquet(f"{root}/report")
+    # Both outputs read the matches and the per-listing word counts; keep them for this run.
+    matched, words_per_entry = matched.persist(), words_per_entry.persist()
+    try:
+        events.event_count_by_keyword(kw, matched).write.parquet(f"{root}/event_count_by_keyword")
+        event_report.group_top_words(matched, words_per_entry).write.parquet(f"{root}/report")
+    finally:
+        matched.unpersist()
+        words_per_entry.unpersist()
     return spark.read.parquet(f"{root}/report")
 
 

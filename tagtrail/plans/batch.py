@@ -102,8 +102,13 @@ def keyword_batch_run(
 
     keywords, _ = broadcast_if_small(distinct_keywords(logs))
     matched, words = matched_entries(keywords, load_event_pages(event_pages), prepared_keywords=keywords)
-    event_count_by_keyword(keywords, matched).write.parquet(out.event_counts)
-    write_lines(render_event_report(group_top_words(matched, words)), out.event_report)
+    matched, words = matched.persist(), words.persist()
+    try:
+        event_count_by_keyword(keywords, matched).write.parquet(out.event_counts)
+        write_lines(render_event_report(group_top_words(matched, words)), out.event_report)
+    finally:
+        matched.unpersist()
+        words.unpersist()
 
     reader = spark.read.option("lineSep", "\n")
     return reader.text(out.keyword_report).select(
