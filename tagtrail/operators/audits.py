@@ -148,7 +148,7 @@ def relisted_events(entries: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the audits, used to test the Spark operators.
+# Expected-result SQL (DuckDB) for the audits, used to test the Spark operators.
 FILE_DAY_SQL_EXPR = r"""CAST(TRY_STRPTIME(regexp_extract(file, '^[^.]*\.([0-9]{8})', 1), '%Y%m%d') AS DATE)"""
 UNKNOWN_TAG_IDS_SQL = (
     "WITH " + ENRICHED_CTES + r"""t AS (SELECT 1)

@@ -73,7 +73,7 @@ def events_by_city_day(catalog: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the catalog, used to test the Spark operators.
+# Expected-result SQL (DuckDB) for the catalog, used to test the Spark operators.
 EVENT_CATALOG_CTE = r"""
 catalog_places AS (
   SELECT DISTINCT page_id, pos, fetched_at, e.id AS id, e.name AS name, e.description AS description,

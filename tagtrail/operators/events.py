@@ -150,7 +150,7 @@ def city_keyword_event_attendance(pairs: DataFrame, events: DataFrame) -> DataFr
     )
 
 
-# Reference SQL (DuckDB) for event search, used to test the Spark operators.
+# Expected-result SQL (DuckDB) for event search, used to test the Spark operators.
 MATCH_CTES = ENRICHED_CTES + EVENT_ENTRY_CTES + r"""
 log_keywords AS (SELECT DISTINCT unnest(keywords) AS keyword FROM enriched),
 entry_terms AS (SELECT prow, pos, unnest(terms) AS term FROM entries_norm),

@@ -133,7 +133,7 @@ def keyword_record_counts(logs: DataFrame) -> DataFrame:
     return _keyword_rows(logs).groupBy("keyword").agg(F.sum("_w").alias("records"))
 
 
-# Reference SQL (DuckDB) for the keyword reports, used to test the Spark operators.
+# Expected-result SQL (DuckDB) for the keyword reports, used to test the Spark operators.
 EXPLODE_KEYWORDS_SQL = (
     "WITH " + ENRICHED_CTES
     + "t AS (SELECT 1) SELECT file, line_no, day, city, unnest(keywords) AS keyword FROM enriched"

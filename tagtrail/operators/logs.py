@@ -138,7 +138,7 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -
     return records.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# Reference SQL (DuckDB) for parsing and enrichment, used to test the Spark operators.
+# Expected-result SQL (DuckDB) for parsing and enrichment, used to test the Spark operators.
 # CTE bodies over log_lines; ENRICHED_CTE also needs the dictionary CTEs (tags, cities).
 LOG_CTES = r"""
 log_split AS (

@@ -46,7 +46,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
-# Reference SQL (DuckDB) for the text renderings, used to test the Spark plans.
+# Expected-result SQL (DuckDB) for the text renderings, used to test the Spark plans.
 KEYWORD_LINE_SQL_EXPR = r"""concat_ws(chr(9), coalesce(city, 'null'), strftime(day, '%Y-%m-%d'),
                       array_to_string(keywords, ' '))"""
 EVENT_LINE_SQL_EXPR = r"""concat_ws(chr(9), keyword, strftime(day, '%Y-%m-%d'), city,

@@ -125,7 +125,7 @@ def dictionary_conflicts(tag_lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the dictionary rules above, used to test the Spark operators.
+# Expected-result SQL (DuckDB) for the dictionary rules above, used to test the Spark operators.
 # Building blocks are CTE bodies over the tables tag_lines and city_lines.
 _DICTIONARY_LINES_CTE = r"""
 {name}_body AS (

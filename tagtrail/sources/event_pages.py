@@ -75,7 +75,7 @@ def event_page_validation(pages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for flattening pages, used to test the Spark operators.
+# Expected-result SQL (DuckDB) for flattening pages, used to test the Spark operators.
 # CTE bodies over event_pages; prow tells stored copies of a page apart.
 EVENT_ENTRY_CTES = r"""
 page_rows AS (SELECT row_number() OVER () AS prow, page_id, fetched_at, data FROM event_pages),
