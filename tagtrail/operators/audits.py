@@ -64,14 +64,11 @@ def hourly_log_volume(classified: DataFrame) -> DataFrame:
 def duplicate_log_lines(log_lines: DataFrame) -> DataFrame:
     """Line texts held by two or more rows: copies, distinct places and distinct files.
 
-    The lines are shuffled once by text; the three aggregation levels below all reuse that
-    partitioning, and only the rare repeated texts survive the final filter.
+    Three aggregation levels, each combining map-side: per place, per file, per text. A text
+    repeated across a large share of the log (an empty line, say) is spread over its places
+    and files first, so it never lands in one task as raw rows.
     """
-    by_place = (
-        log_lines.repartition("line")
-        .groupBy("line", "file", "line_no")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    by_place = log_lines.groupBy("line", "file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
     by_file = by_place.groupBy("line", "file").agg(
         F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_places")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.operators.words import GROUP, ranked_word_list, top_words
+from tagtrail.plans.dimensions import broadcast_if_small
 from tagtrail.plans.event_report import matched_attendance, matched_entries, matched_word_counts
 from tagtrail.sources.event_pages import load_event_pages
 from tagtrail.sources.tables import EVENT_PAGES_SCHEMA
@@ -55,13 +56,16 @@ def start_event_report_stream(
     Each micro-batch runs the batch report plan on its pages (so descriptions are tokenized
     once per entry and never carried per matching keyword) and writes its per-group partial
     sums under its batch id; a replayed batch overwrites its own partials, so restarts never
-    count twice. ``keywords`` (the log's distinct keywords) is static and checkpointed once.
+    count twice. ``keywords`` (the log's distinct keywords) is static: it is materialized once
+    and broadcast when its row count is within bounds.
     Read the report with ``read_event_report``.
     """
-    static_keywords = keywords.checkpoint()
+    static_keywords, _ = broadcast_if_small(keywords.select("keyword").distinct())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        matched, words = matched_entries(static_keywords, load_event_pages(batch))
+        matched, words = matched_entries(
+            static_keywords, load_event_pages(batch), prepared_keywords=static_keywords
+        )
         attendance = matched_attendance(matched).select(
             *GROUP,
             F.lit(None).cast("string").alias("word"),
