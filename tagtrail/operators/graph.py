@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.keywords import keyword_set
+from tagtrail.session import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -56,9 +57,10 @@ def connected_components(
     """
     current = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct().checkpoint()
+    ).distinct()
+    current = materialize(current)
     for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
+        following = materialize(_small_star(_large_star(current)))
         changed = following.join(current, ["a", "b"], "left_anti").limit(1).count()
         if changed == 0 and following.count() == current.count():
             current = following

@@ -4,7 +4,8 @@ Each listing's description becomes a set of lower-cased words. Listings with ide
 are collapsed first, so a description reposted many times is one item to the sketching step.
 MinHash signatures are cut into bands; two sets become candidates when any band agrees, and
 every candidate's exact Jaccard index is then computed from the sets themselves, so no pair
-below the requested similarity is ever reported.
+below the requested similarity is ever reported. The word sets are materialized once, since
+the bucketing, the exact check and the expansion to ids all read them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.events import tokenize_descriptions
+from tagtrail.session import materialize
 
 
 def word_sets(listings: DataFrame, min_words: int = 5) -> DataFrame:
@@ -46,8 +48,9 @@ def near_duplicate_listings(
     sets = word_sets(listings, min_words).withColumn(
         "_set_key", F.sha2(F.to_json(F.col("words")), 256)
     )
-    groups = sets.groupBy("_set_key").agg(
-        F.min("id").alias("rep"), F.first("words").alias("words")
+    sets = materialize(sets)
+    groups = materialize(
+        sets.groupBy("_set_key").agg(F.min("id").alias("rep"), F.first("words").alias("words"))
     )
     members = sets.select("id", "_set_key").join(groups.select("_set_key", "rep"), "_set_key")
     sig = _signature(F.col("words"), bands * rows_per_band)
@@ -58,7 +61,7 @@ def near_duplicate_listings(
             F.xxhash64(b, F.slice(sig, b * rows_per_band + 1, rows_per_band)).alias("bucket"),
         ),
     )
-    buckets = groups.select("rep", F.inline(band_keys))
+    buckets = materialize(groups.select("rep", F.inline(band_keys)))
     candidates = (
         buckets.alias("x")
         .join(buckets.alias("y"), ["band", "bucket"])

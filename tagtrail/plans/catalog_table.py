@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.operators.catalog import CATALOG_COLUMNS, VERSION_ORDER, catalog_versions
+from tagtrail.session import materialize
 
 PLACE_COLUMNS = ["id", "page_id", "pos"]
 
@@ -48,7 +49,7 @@ def upsert_event_catalog(spark: SparkSession, pages: DataFrame, path: str) -> No
         F.max_by(F.struct(*fields), F.struct(*VERSION_ORDER)).alias("_w")
     ).select("id", "_w.*")
     versions = places.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-    current = winners.join(versions, "id").checkpoint()
-    places = places.checkpoint()
+    current = materialize(winners.join(versions, "id"))
+    places = materialize(places)
     current.write.mode("overwrite").parquet(f"{path}/current")
     places.write.mode("overwrite").parquet(f"{path}/places")

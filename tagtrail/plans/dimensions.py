@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.session import checkpoint_root
+from tagtrail.session import materialize
 
 # Most rows a dimension may have to be broadcast; beyond it the join shuffles both sides.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster checkpoint folder and read it back, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Materialize a dimension and mark it for broadcast only when its row count is bounded.
 

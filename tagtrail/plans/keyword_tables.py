@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators.keywords import keywords_by_day_city
 from tagtrail.operators.logs import log_facts, parse_log_records
+from tagtrail.session import materialize
 
 REPORT_COLUMNS = ["day", "city", "keywords"]
 
@@ -77,4 +78,4 @@ def merge_keyword_report(
             )
         ).alias("keywords"),
     )
-    _write_days(merged.checkpoint(), path)
+    _write_days(materialize(merged), path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,6 +28,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the cluster checkpoint folder and read it back, cutting its lineage.
+
+    Used for intermediates that several branches of a plan read, and between the rounds of
+    iterative jobs, so neither recomputation nor a lost executor replays the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named output folder for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.functions.dates import log_hour
 from tagtrail.operators.logs import ENRICHED_COLUMNS, classify_log_lines, enrich_logs
+from tagtrail.session import materialize
 from tagtrail.sources.tables import LOG_LINES_SCHEMA
 
 
@@ -45,7 +46,7 @@ def start_enriched_log_stream(
 ) -> StreamingQuery:
     """Enrich landed lines batch by batch into ``{output}/enriched``; malformed lines go to
     ``{output}/quarantine``. Runs until every landed file is processed."""
-    tags, cities = tags.checkpoint(), cities.checkpoint()
+    tags, cities = materialize(tags), materialize(cities)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         records = _good_records(batch).drop("ts")
@@ -92,7 +93,7 @@ def start_keyword_report_stream(
     files_per_batch: int = 4,
 ) -> StreamingQuery:
     """Keep each (day, city)'s keyword set as streaming state; write the complete report."""
-    tags, cities = tags.checkpoint(), cities.checkpoint()
+    tags, cities = materialize(tags), materialize(cities)
     records = _good_records(classify_log_lines(log_stream(spark, landing, files_per_batch)))
     enriched = enrich_logs(records.drop("ts"), tags, cities)
     sets = (
