@@ -2,12 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtrail.llm import quality
+from tagtrail.llm import byte_bpe, mixing, personal_data, quality, simhash
 from tagtrail.llm.tables import read_corpus
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality.quality_report(read_corpus(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of all sources at weights 3, 1, 2 takes of every document."""
+    return mixing.mix_report(read_corpus(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = byte_bpe.encode_texts(read_corpus(spark, folder, "documents"), ranks, decode=True)
+    return coded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.personal_data_digest(read_corpus(spark, folder, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(read_corpus(spark, folder, "documents"))
