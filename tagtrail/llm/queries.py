@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import byte_bpe, mixing, personal_data, quality, simhash
+from tagtrail.llm import byte_bpe, html_text, mixing, personal_data, quality, simhash, topk
 from tagtrail.llm.tables import read_corpus
 
 
@@ -41,3 +41,17 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def embedding_top_ten(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth embedding."""
+    vectors = read_corpus(spark, folder, "embeddings").select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        topk.whole_vector(F.col("embedding")).alias("vector"),
+    )
+    return topk.top_k(vectors.where("vec_id % 100 = 0"), vectors, 10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(read_corpus(spark, folder, "pages"))
