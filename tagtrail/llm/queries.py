@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import byte_bpe, html_text, mixing, personal_data, quality, simhash, topk
+from tagtrail.llm import (
+    byte_bpe,
+    html_text,
+    language_model,
+    mixing,
+    personal_data,
+    quality,
+    simhash,
+    topk,
+)
 from tagtrail.llm.tables import read_corpus
 
 
@@ -55,3 +64,8 @@ def embedding_top_ten(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_pages(read_corpus(spark, folder, "pages"))
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by a model of four fifths of them."""
+    return language_model.score_documents(read_corpus(spark, folder, "documents"))
