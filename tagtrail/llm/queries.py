@@ -14,6 +14,7 @@ from tagtrail.llm import (
     mixing,
     personal_data,
     quality,
+    repeated_passages,
     simhash,
     topk,
 )
@@ -69,3 +70,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, by a model of four fifths of them."""
     return language_model.score_documents(read_corpus(spark, folder, "documents"))
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    left = repeated_passages.remove_repeated_passages(read_corpus(spark, folder, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
