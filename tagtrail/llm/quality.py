@@ -206,7 +206,9 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     rows = docs.select(
         F.struct("*").alias("_row"), F.col("source").alias("_host"), F.col("text").alias("_text")
     )
-    good = with_measures(rows).where(~_fails(F.col("_measures"), rules))
+    # a filter cannot move below a generator, where it would repeat the measuring for each condition
+    measured = with_measures(rows).withColumn("_judged", F.explode(F.array("_measures")))
+    good = measured.where(~_fails(F.col("_judged"), rules))
     return good.join(
         depleted,
         F.col("_host").eqNullSafe(F.col("host")) & (_text_key(F.col("_text")) == F.col("text_key")),
