@@ -21,7 +21,7 @@ from tagtrail.llm.tables import keep
 
 #: UTF-8 bytes of text in a block (a longer text is a block of its own) and of all blocks per shard.
 BLOCK_BYTES = 4 << 20
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 
 
 def pack(docs: DataFrame, name: str) -> DataFrame:
@@ -38,7 +38,7 @@ def pack(docs: DataFrame, name: str) -> DataFrame:
                 reach = np.cumsum(sizes[start:])
                 rows = max(1, int(np.searchsorted(reach, BLOCK_BYTES, side="right")))
                 sink = pa.BufferOutputStream()
-                options = pa.ipc.IpcWriteOptions(compression="zstd")
+                options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
                 with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
                     out.write_batch(batch.slice(start, rows))
                 ident = int.from_bytes(os.urandom(8), "little", signed=True)
@@ -58,8 +58,13 @@ def unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def shard_count(blocks: DataFrame) -> int:
-    return int((blocks.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES) + 1
+def text_bytes(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("size")).first()[0] or 0
+
+
+def shard_count(size: int) -> int:
+    """Shards for ``size`` bytes of text; their number grows with the text, their size does not."""
+    return size // SHARD_BYTES + 1
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -77,5 +82,5 @@ def expand(data: bytes, dtype: str) -> np.ndarray:
 
 def shard_edges(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
     """Where the sorted ``keys`` of ``bits`` bits go over to the next of ``shards`` equal ranges."""
-    bounds = [(i << bits) // shards for i in range(shards)] + [1 << bits]
-    return np.searchsorted(keys, np.array(bounds, np.uint64))
+    bounds = np.array([(i << bits) // shards for i in range(shards)], np.uint64)
+    return np.append(np.searchsorted(keys, bounds), len(keys))

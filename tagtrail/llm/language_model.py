@@ -23,22 +23,28 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.llm.blocks import expand, pack, shard_count, shard_edges, squeeze, unpack
+from tagtrail.llm.blocks import expand, pack, shard_count, shard_edges, squeeze, text_bytes, unpack
 from tagtrail.llm.tables import keep
 
 #: Weight of the shorter context for n-grams of two words, three words and so on.
 WEIGHTS = (1000.0, 20.0)
 HELD_OUT = (5, 1)
-#: Bits of a hashed n-gram. The lowest bit marks single words.
-KEY_BITS = 56
+#: Single words are told apart by 61 bits of their hash, from this key on; longer n-grams, of which
+#: there are many more, by the number of bits that counts the bytes of the corpus and a few to spare.
+#: Whatever the size, only about one longer n-gram in 260,000 shares its count with another.
+WORDS_FROM = np.uint64(7 << 61)
+SPARE_BITS = 18
 SEED = 42
 START, END = b" start", b" end"
 
 
 class Grams:
-    """Words of a block in one row, with the distinct n-grams that end at each of them."""
+    """Words of a block in one row, with the distinct n-grams that end at each of them.
 
-    def __init__(self, texts: list[str | None], order: int):
+    N-grams of two words and more are hashed to ``bits`` bits.
+    """
+
+    def __init__(self, texts: list[str | None], order: int, bits: int):
         number: dict[bytes, int] = {START: 0, END: 1}
         words: list[int] = []
         lengths = []
@@ -48,25 +54,23 @@ class Grams:
             words += [number.setdefault(w, len(number)) for w in tokens]
             words.append(1)
             lengths.append(len(tokens) + 2)
-        self.words = np.array(words, np.int64)
+        words = np.array(words, np.int64)
         self.docs = np.repeat(np.arange(len(texts)), lengths)
         starts = np.cumsum([0, *lengths[:-1]]) if lengths else np.zeros(0, np.int64)
         self.offset = np.arange(len(words)) - np.repeat(starts, lengths)
         hashed = np.array([xxhash.xxh64_intdigest(w, SEED) for w in number], np.uint64)
-        single = hashed[self.words]
-        shift, one = np.uint64(64 - KEY_BITS), np.uint64(1)
-        self.keys, whole = [], single
-        for n in range(1, order + 1):
-            if n > 1:
-                before = np.concatenate([[np.uint64(0)], whole[:-1]])
-                whole = (before ^ (before >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + single
-                whole = (whole ^ (whole >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-            key = (whole >> shift) & ~one
-            self.keys.append(key | one if n == 1 else key)
-        self.keys[0][self.words == 0] &= ~one
+        single = hashed[words]
+        eighth, mask = np.uint64(3), ~np.uint64((1 << (64 - bits)) - 1)
+        keys, whole = [np.where(words == 0, SEED, WORDS_FROM | (single >> eighth))], single
+        for _ in range(1, order):
+            before = np.concatenate([[np.uint64(0)], whole[:-1]])
+            whole = (before ^ (before >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + single
+            whole = (whole ^ (whole >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+            whole ^= whole >> np.uint64(29)
+            keys.append((whole - (whole >> eighth)) & mask)
         valid = [self.offset >= n for n in range(order)]
-        flat = np.concatenate([k[v] for k, v in zip(self.keys, valid)])
-        self.distinct, first, inverse = np.unique(flat, return_index=True, return_inverse=True)
+        flat = np.concatenate([k[v] for k, v in zip(keys, valid)])
+        self.distinct, inverse = np.unique(flat, return_inverse=True)
         # the distinct n-gram of each length at each position, -1 before the text has that many words
         self.at, done = [], 0
         for v in valid:
@@ -87,55 +91,33 @@ class Grams:
 def automaton_scores(grams: Grams, counts: np.ndarray, total: int, known: int, weights) -> np.ndarray:
     """Log10 probability of each document of the block.
 
-    States are n-grams, numbered as in ``grams.distinct``; the number after the last is the empty
-    context, where every word has an arc.
+    A state is a context of up to ``len(weights)`` words. ``arcs[n]`` has, for each word of the block,
+    the arc that reads it in the state of the n words before it, NaN if the model has none;
+    ``failures[n]`` has the price of leaving that state for the context that is one word shorter.
+    Every word can be read in the empty context.
     """
-    empty = len(grams.distinct)
-    n_words = int(grams.words.max(initial=1)) + 1
-    single = (counts[grams.at[0]] + 0.5) / (total + 0.5 * (known + 1))
-    arcs: dict[int, tuple[float, int]] = {}
-    price, fallback = np.zeros(empty + 1), np.full(empty + 1, empty)
-    chance = single
-    last = len(weights)
-    for n, gram in enumerate(grams.at):
-        if n:
-            context = np.concatenate([[-1], grams.at[n - 1][:-1]])
-            seen = np.where(context >= 0, counts[context], 0)
-            own = np.where(gram >= 0, counts[gram], 0)
-            weight = weights[n - 1]
-            longer = (own + weight * chance) / (seen + weight)
-            chance = np.where(gram >= 0, longer, chance)
-            price[context[gram >= 0]] = np.log10(weight / (seen + weight))[gram >= 0]
-        else:
-            context = np.full(len(gram), empty)
-            own = np.where(grams.offset > 0, 1, 0)
-        where = np.flatnonzero((gram >= 0) & (own > 0))
-        _, first = np.unique(gram[where], return_index=True)
-        where = where[first]
-        # the state after the arc is the n-gram itself, or its end if it is as long as they come
-        state = gram if n < last else grams.at[n - 1]
-        keys = context[where] * n_words + grams.words[where]
-        arcs.update(zip(keys.tolist(), zip(np.log10(chance[where]).tolist(), state[where].tolist())))
-        if n and n < last:
-            fallback[gram[gram >= 0]] = grams.at[n - 1][gram >= 0]
-    prices, fallbacks = price.tolist(), fallback.tolist()
-    scores = np.zeros(int(grams.docs[-1]) + 1 if len(grams.docs) else 0)
-    state, score, doc = empty, 0.0, 0
-    start = grams.at[0][0] if len(grams.words) else empty
-    find = arcs.get
-    for word in grams.words.tolist():
-        if word == 0:
-            state, score = start, 0.0
+    chance = (counts[grams.at[0]] + 0.5) / (total + 0.5 * (known + 1))
+    arcs, failures = [np.log10(chance).tolist()], [[]]
+    for n, weight in enumerate(weights, 1):
+        gram, context = grams.at[n], np.concatenate([[-1], grams.at[n - 1][:-1]])
+        own = np.where(gram >= 0, counts[gram], 0)
+        seen = np.where(gram >= 0, counts[context], 0)
+        chance = np.where(gram >= 0, (own + weight * chance) / (seen + weight), chance)
+        arcs.append(np.where(own > 0, np.log10(chance), np.nan).tolist())
+        failures.append(np.log10(weight / (seen + weight)).tolist())
+    longest, scores = len(weights), []
+    state, score = 0, 0.0
+    for i, offset in enumerate(grams.offset.tolist()):
+        if not offset:
+            scores.append(score)
+            state, score = 1, 0.0
             continue
-        while (arc := find(state * n_words + word)) is None:
-            score += prices[state]
-            state = fallbacks[state]
-        score += arc[0]
-        state = arc[1]
-        if word == 1:
-            scores[doc] = score
-            doc += 1
-    return scores
+        while (arc := arcs[state][i]) != arc:
+            score += failures[state][i]
+            state -= 1
+        score += arc
+        state = state + 1 if state < longest else longest
+    return np.array([*scores[1:], score])
 
 
 def score_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_out: tuple[int, int] = HELD_OUT) -> DataFrame:
@@ -152,15 +134,16 @@ def score_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_
     bucket = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % held_out[0]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (bucket == held_out[1]).alias("held_out"))
     blocks = pack(rows, "language-model-blocks")
-    shards = shard_count(blocks)
+    size = text_bytes(blocks)
+    shards, bits = shard_count(size), min(64, size.bit_length() + SPARE_BITS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch.column("block").to_pylist(), batch.column("data")):
                 table = unpack(data.as_py())
-                grams = Grams(table["text"].to_pylist(), order)
+                grams = Grams(table["text"].to_pylist(), order, bits)
                 counts = grams.counts(~table["held_out"].to_numpy())
-                edges = shard_edges(grams.distinct, shards, KEY_BITS)
+                edges = shard_edges(grams.distinct, shards, 64)
                 parts = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -176,7 +159,7 @@ def score_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_
         distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([expand(c.as_py(), "<u4") for c in asked["counts"]])
         sums = np.bincount(inverse, counts, len(distinct)).astype("<i8")
-        words = sums[(distinct & np.uint64(1)) == 1]
+        words = sums[distinct >= WORDS_FROM]
         ends = np.cumsum([len(k) for k in keys])[:-1]
         answers = [squeeze(sums[part]) for part in np.split(inverse, ends)]
         size = len(answers)
@@ -200,7 +183,7 @@ def score_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_
     def score(block: pa.Table, told: pa.Table) -> pa.Table:
         names = ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")
         table = unpack(block["data"][0].as_py())
-        grams = Grams(table["text"].to_pylist(), order)
+        grams = Grams(table["text"].to_pylist(), order, bits)
         told = told.sort_by("shard")
         counts = np.concatenate([expand(c.as_py(), "<i8") for c in told["counts"]])
         token = grams.offset > 0

@@ -25,14 +25,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.llm.blocks import expand, pack, shard_count, shard_edges, squeeze, unpack
+from tagtrail.llm.blocks import expand, pack, shard_count, shard_edges, squeeze, text_bytes, unpack
 from tagtrail.llm.tables import keep
 
 WINDOW = 50
 GRAM = 16
 NAME_BITS = 56
-#: Shards that sort suffixes, for each shard that counts names.
-SORTING_SHARDS = 4
 LAST_ID = 2**63 - 1
 
 
@@ -189,8 +187,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     blocks = pack(
         docs.select(ids.alias("doc_id"), F.coalesce(ids, F.lit(LAST_ID)).alias("order"), "text"), "passage-blocks"
     )
-    shards = shard_count(blocks)
-    sorting = shards * SORTING_SHARDS
+    shards = shard_count(text_bytes(blocks))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,7 +207,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def send(block: pa.Table, answers: pa.Table) -> pa.Table:
         pieces = Pieces(unpack(block["data"][0].as_py()))
         _, _, firsts = pieces.shared(_several(answers))
-        edges = shard_edges(pieces.name[firsts], sorting, NAME_BITS)
+        edges = shard_edges(pieces.name[firsts], shards, NAME_BITS)
         sizes = pieces.windows[firsts] + WINDOW - 1
         begin, owner = pieces.start[firsts], pieces.ids[pieces.doc[firsts]]
         rows = []
@@ -241,7 +238,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             np.add.at(edge, begin, 1)
             np.add.at(edge, begin + pieces.windows[chosen[later]] + WINDOW - 1, -1)
             counts = pieces.windows[firsts]
-            edges = shard_edges(pieces.name[firsts], sorting, NAME_BITS)
+            edges = shard_edges(pieces.name[firsts], shards, NAME_BITS)
             sums = [int(counts[a:b].sum()) for a, b in zip(edges, edges[1:]) if b > a]
             bits = [np.unpackbits(expand(x, "u1"), count=n) for x, n in zip(_told(answers, 1), sums)]
             matched = np.concatenate(bits) > 0
