@@ -53,7 +53,7 @@ SIBLINGS = {
     "th": {"td", "th"}, "option": {"option"},
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-CONTAINERS = {"article", "main", "section", "div", "td", "body"}
+CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
 
 
 class Node:

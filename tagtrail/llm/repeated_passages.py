@@ -31,6 +31,8 @@ from tagtrail.llm.tables import keep
 WINDOW = 50
 GRAM = 16
 NAME_BITS = 56
+#: Shards that sort suffixes, for each shard that counts names.
+SORTING_SHARDS = 2
 LAST_ID = 2**63 - 1
 
 
@@ -102,38 +104,68 @@ class Pieces:
         return chosen, number, chosen[firsts]
 
 
+def _ranked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of ``keys`` (of up to ``bits`` bits), equal ones by position, and the rank of each.
+
+    Key and position are sorted as one number, which is several times faster, while they fit in one.
+    """
+    width = len(keys).bit_length()
+    if bits + width <= 64:
+        packed = np.sort(keys << np.uint64(width) | np.arange(len(keys), dtype=np.uint64))
+        order = (packed & np.uint64((1 << width) - 1)).astype(np.int64)
+        packed >>= np.uint64(width)
+    else:
+        order = np.argsort(keys, kind="stable")
+        packed = keys[order]
+    rank = np.zeros(len(keys), np.uint64)
+    rank[order[1:]] = np.cumsum(packed[1:] != packed[:-1])
+    return order, rank
+
+
+def _suffix_groups(data: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix order of the windows of ``data`` at ``position``, and the rank of each window.
+
+    Ranks of short strings make those of strings twice as long, up to the 50 bytes that count.
+    """
+    words = data.astype(np.uint64)
+    pairs = words[:-1] << np.uint64(8) | words[1:]
+    fours = pairs[:-2] << np.uint64(16) | pairs[2:]
+    _, rank = _ranked(fours[:-1] << np.uint64(8) | words[4:], 40)
+    size = 5
+    while 2 * size < WINDOW:
+        width = len(rank).bit_length()
+        _, rank = _ranked(rank[:-size] << np.uint64(width) | rank[size:], 2 * width)
+        size *= 2
+    width = len(rank).bit_length()
+    return _ranked(rank[position] << np.uint64(width) | rank[position + WINDOW - size], 2 * width)
+
+
+def _window_positions(lengths: np.ndarray) -> np.ndarray:
+    """Where the windows of texts of these lengths start, if the texts stand in one row."""
+    windows = lengths - WINDOW + 1
+    shift = np.cumsum(lengths) - lengths - (np.cumsum(windows) - windows)
+    return np.arange(windows.sum()) + np.repeat(shift, windows)
+
+
 def earlier_matches(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
     """For each 50-byte window of ``texts``, in order: does a text of a smaller owner have it too?"""
     by_owner = np.argsort(owners, kind="stable")
-    lengths = np.array([len(t) for t in texts], np.int64)
-    data = np.frombuffer(b"".join([texts[i] for i in by_owner.tolist()]), np.uint8).astype(np.uint64)
-    size = 1
-    while size < 8:
-        data = data[:-size] << np.uint64(8 * size) | data[size:]
-        size *= 2
-    windows = lengths[by_owner] - WINDOW + 1
-    starts = np.cumsum(lengths[by_owner]) - lengths[by_owner]
-    skipped = np.cumsum(windows) - windows
-    position = np.arange(windows.sum()) + np.repeat(starts - skipped, windows)
-    order = np.arange(len(position))
-    # sort by the last eight bytes first; stable sorts keep equal suffixes in order of position
-    offsets = [WINDOW - 8, *range(WINDOW - 8 - WINDOW % 8, -1, -8)]
-    for offset in offsets:
-        order = order[np.argsort(data[position[order] + offset], kind="stable")]
-    same = np.ones(max(len(order) - 1, 0), bool)
-    for offset in offsets:
-        words = data[position[order] + offset]
-        same &= words[1:] == words[:-1]
-    group_start = np.flatnonzero(np.concatenate([[True], ~same])[: len(order)])
-    group = np.repeat(group_start, np.diff(np.append(group_start, len(order))))
-    owner = np.repeat(owners[by_owner], windows)
-    matched = np.zeros(len(order), bool)
-    matched[order] = owner[order[group]] < owner[order]
-    # back from the order of owners to the order of texts
-    back = np.empty(len(texts), np.int64)
-    back[by_owner] = skipped
-    counts = lengths - WINDOW + 1
-    return matched[np.arange(len(order)) + np.repeat(back - (np.cumsum(counts) - counts), counts)]
+    numbers: dict[bytes, int] = {}
+    number = np.empty(len(texts), np.int64)
+    number[by_owner] = [numbers.setdefault(texts[i], len(numbers)) for i in by_owner.tolist()]
+    _, first = np.unique(number[by_owner], return_index=True)
+    # distinct texts stand in order of their smallest owner, and so do equal windows in suffix order
+    owner = owners[by_owner[first]]
+    lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
+    windows = lengths - WINDOW + 1
+    order, rank = _suffix_groups(np.frombuffer(b"".join(numbers), np.uint8), _window_positions(lengths))
+    of_window = np.repeat(owner, windows)
+    group_start = np.flatnonzero(np.diff(rank[order].astype(np.int64), prepend=-1))
+    earliest = of_window[order[group_start]]
+    matched = earliest[rank.astype(np.int64)] < of_window
+    counts = windows[number]
+    shift = (np.cumsum(windows) - windows)[number] - (np.cumsum(counts) - counts)
+    return np.repeat(owner[number] < owners, counts) | matched[np.arange(counts.sum()) + np.repeat(shift, counts)]
 
 
 def _name_answers(asked: pa.Table) -> pa.Table:
@@ -188,6 +220,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         docs.select(ids.alias("doc_id"), F.coalesce(ids, F.lit(LAST_ID)).alias("order"), "text"), "passage-blocks"
     )
     shards = shard_count(text_bytes(blocks))
+    sorting = shards * SORTING_SHARDS
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +240,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def send(block: pa.Table, answers: pa.Table) -> pa.Table:
         pieces = Pieces(unpack(block["data"][0].as_py()))
         _, _, firsts = pieces.shared(_several(answers))
-        edges = shard_edges(pieces.name[firsts], shards, NAME_BITS)
+        edges = shard_edges(pieces.name[firsts], sorting, NAME_BITS)
         sizes = pieces.windows[firsts] + WINDOW - 1
         begin, owner = pieces.start[firsts], pieces.ids[pieces.doc[firsts]]
         rows = []
@@ -238,7 +271,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             np.add.at(edge, begin, 1)
             np.add.at(edge, begin + pieces.windows[chosen[later]] + WINDOW - 1, -1)
             counts = pieces.windows[firsts]
-            edges = shard_edges(pieces.name[firsts], shards, NAME_BITS)
+            edges = shard_edges(pieces.name[firsts], sorting, NAME_BITS)
             sums = [int(counts[a:b].sum()) for a, b in zip(edges, edges[1:]) if b > a]
             bits = [np.unpackbits(expand(x, "u1"), count=n) for x, n in zip(_told(answers, 1), sums)]
             matched = np.concatenate(bits) > 0

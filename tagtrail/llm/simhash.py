@@ -62,15 +62,17 @@ def _fingerprints(shingle: int):
         for batch in batches:
             prints = [fingerprint(t.as_py(), shingle) for t in batch.column("text")]
             values = pa.array(np.array(prints, dtype="<u8").view("<i8"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), values], ["doc_id", "text_key", "print"]
+            )
 
     return run
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint as a signed 64-bit integer) of every row."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(_fingerprints(shingle), "doc_id long, print long")
+    """``doc_id``, ``text_key`` (a hash) and ``print`` (the fingerprint, signed) of every row."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    return rows.mapInArrow(_fingerprints(shingle), "doc_id long, text_key long, print long")
 
 
 def _forest(pairs: tuple[np.ndarray, np.ndarray], label: np.ndarray) -> None:
@@ -274,9 +276,14 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
     found = _with_components(prints, max_bits)
     chosen = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     several = F.col("doc_id").isNotNull() & (F.count(F.lit(1)) > 1)
-    chosen = keep(chosen.groupBy("doc_id").agg(several.alias("several")), "chosen-documents")
-    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"))
-    same = F.col("_id").eqNullSafe(F.col("doc_id"))
+    # rows without doc_id are told apart by their text
+    text_key = F.when(F.col("doc_id").isNull(), F.col("text_key")).alias("text_key")
+    chosen = keep(chosen.groupBy("doc_id", text_key).agg(several.alias("several")), "chosen-documents")
+    ident = F.col("doc_id").cast("long")
+    rows = docs.select(
+        F.struct("*").alias("_row"), ident.alias("_id"), F.when(ident.isNull(), F.xxhash64("text")).alias("_key")
+    )
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & F.col("_key").eqNullSafe(F.col("text_key"))
     single = rows.join(chosen.where("not several"), same, "left_semi")
     repeated = rows.join(chosen.where("several"), same, "left_semi").dropDuplicates(["_id"])
     return single.unionByName(repeated).select("_row.*")
