@@ -249,7 +249,7 @@ def test_simhash_components_match_all_pairs(docs, rows, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({i for i in least.values() if i is not None})
+    assert Counter(r.doc_id for r in kept.collect()) == Counter({i for i in least.values()})
 
 
 @pytest.mark.parametrize("cut", [False, True])
@@ -290,8 +290,8 @@ def test_large_subtrees_are_cut_without_losing_links(spark, monkeypatch):
 
 def test_top_k_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(6)
-    vectors = rng.integers(-9, 9, (700, 6)).tolist()
-    rows = [(i, v) for i, v in enumerate(vectors)] + [(700, vectors[3]), (701, None), (702, [0] * 6), (703, [1, 2]), (704, [])]
+    vectors = rng.integers(-9, 9, (700, 6)).astype(float).tolist()
+    rows = [(i, v) for i, v in enumerate(vectors)] + [(700, vectors[3]), (701, None), (702, [0.0] * 6), (703, [1.0, 2.0]), (704, [])]
     table = spark.createDataFrame(rows, "id long, embedding array<double>").select(
         F.col("id").alias("vec_id"), topk.whole_vector(F.col("embedding"), scale=1).alias("vector")
     )
