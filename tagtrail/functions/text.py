@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # The six ASCII whitespace characters that separate fields: space, tab, LF, VT, FF, CR.
 WHITESPACE = r"[ \t\n\x0B\f\r]"
-NON_WHITESPACE_RUN = r"[^ \t\n\x0B\f\r]+"
 # An optional sign followed by ASCII digits only.
 SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 

@@ -19,7 +19,7 @@ from tagtrail.operators import approx, audits, catalog, events, graph, keywords,
 from tagtrail.operators import similarity, words
 from tagtrail.plans import batch, catalog_table, event_report, keyword_tables, render
 from tagtrail.plans.dimensions import broadcast_if_small
-from tagtrail.session import run_folder
+from tagtrail.session import materialize, run_folder
 from tagtrail.sources import dictionaries, event_pages
 from tagtrail.sources.tables import Inputs
 
@@ -42,8 +42,13 @@ def _records(inp: Inputs) -> DataFrame:
     return logs.parse_log_records(inp.log_lines)
 
 
+def _stored_tags(inp: Inputs) -> DataFrame:
+    """The tag dictionary as a stored table, so that a join can split the records of a busy tag."""
+    return materialize(_tags(inp))
+
+
 def _enriched(inp: Inputs) -> DataFrame:
-    return logs.enrich_logs(_records(inp), _tags(inp), _cities(inp))
+    return logs.enrich_logs(_records(inp), _stored_tags(inp), _cities(inp))
 
 
 def _facts(inp: Inputs) -> DataFrame:
@@ -92,7 +97,7 @@ def log_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_keywords(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return logs.lookup_keywords(_records(inp), _tags(inp)).select(
+    return logs.lookup_keywords(_records(inp), _stored_tags(inp)).select(
         "file", "line_no", "tag_id", "keywords"
     )
 
@@ -138,11 +143,19 @@ def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_tag_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return _tags(Inputs(spark, folder))
+    """One keyword list per tag id; malformed lines are set aside in a quarantine table."""
+    inp = Inputs(spark, folder)
+    bad = dictionaries.dictionary_quarantine(inp.tag_lines, "tag")
+    bad.write.parquet(run_folder(spark, "tag_dictionary_quarantine"))
+    return _tags(inp)
 
 
 def load_city_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return _cities(Inputs(spark, folder))
+    """One name per city id; malformed lines are set aside in a quarantine table."""
+    inp = Inputs(spark, folder)
+    bad = dictionaries.dictionary_quarantine(inp.city_lines, "city")
+    bad.write.parquet(run_folder(spark, "city_dictionary_quarantine"))
+    return _cities(inp)
 
 
 def dedupe_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +165,7 @@ def dedupe_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Unloadable dictionary lines with their reason, written as a quarantine table."""
     df = _per_source(Inputs(spark, folder), dictionaries.dictionary_quarantine)
-    return _write_and_read(spark, df, "dictionary_quarantine")
+    return _write_and_read(spark, df, "dictionary_quarantine").drop("file")
 
 
 def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,23 +350,23 @@ def events_by_keyword(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unnest_events(spark: SparkSession, folder: str) -> DataFrame:
-    inp = Inputs(spark, folder)
-    return events.unnest_events(events.events_by_keyword(_keywords(inp), _normalized(inp)))
+    """Keyword and listing pairs; the same rows as unnesting ``events_by_keyword``."""
+    return _normalized(Inputs(spark, folder)).select("keyword", *events.EVENT_FIELDS)
 
 
 def event_count_by_keyword(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    matched, _ = _matched(inp)
-    return events.event_count_by_keyword(_keywords(inp), matched)
+    kw, _ = broadcast_if_small(_keywords(inp))
+    matched, _ = event_report.matched_entries(kw, _entries(inp), prepared_keywords=kw)
+    return events.event_count_by_keyword(kw, matched)
 
 
 def keywords_without_events(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    facts = _facts(inp)
-    matched, _ = _matched(inp)
-    return events.keywords_without_events(
-        keywords.distinct_keywords(facts), matched, keywords.keyword_record_counts(facts)
-    )
+    counts = materialize(keywords.keyword_record_counts(_facts(inp)))
+    kw, _ = broadcast_if_small(counts.select("keyword"))
+    matched, _ = event_report.matched_entries(kw, _entries(inp), prepared_keywords=kw)
+    return events.keywords_without_events(kw, matched, counts)
 
 
 def attendance_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,8 +399,9 @@ def word_count_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
-    counts = event_report.matched_word_counts(*_matched(Inputs(spark, folder)))
-    per_keyword = counts.groupBy("keyword", "word").agg(F.sum("n").alias("n"))
+    matched, per_entry = _matched(Inputs(spark, folder))
+    pairs = matched.select("keyword", *events.ENTRY_KEY).join(per_entry, events.ENTRY_KEY)
+    per_keyword = pairs.groupBy("keyword", "word").agg(F.sum("n").alias("n"))
     return words.top_words(per_keyword, group=["keyword"])
 
 
@@ -434,7 +448,9 @@ def attendance_model(spark: SparkSession, folder: str) -> DataFrame:
         "attending_count",
     )
     fit = model.fit_attendance_model(listings)
-    scores = model.keyword_draw(fit.model, _normalized(inp))
+    entries = _entries(inp)
+    dated = entries.withColumn("city", event_city(F.col("city"))).withColumn("day", event_day(F.col("start")))
+    scores = model.keyword_draw(fit, dated, events.match_keys(_keywords(inp), entries))
     return scores.select(
         "keyword",
         "n_events",
@@ -445,6 +461,19 @@ def attendance_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def city_day_keyword_attendance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance of matched listings per event city, keyword and week."""
+    matched, _ = _matched(Inputs(spark, folder))
+    return event_report.weekly_attendance(matched)
+
+
+def log_keyword_event_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each keyword's first log record to the first listing seen that matches it."""
+    inp = Inputs(spark, folder)
+    first_days = materialize(keywords.first_log_days(_facts(inp)))
+    return events.keyword_event_lag(first_days, _entries(inp))
+
+
 # Log audits ---------------------------------------------------------------------------------
 
 def unknown_tag_ids(spark: SparkSession, folder: str) -> DataFrame:

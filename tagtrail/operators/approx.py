@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tagtrail.functions.events import event_city, tokenize_descriptions
 
 
-def approx_distinct_keywords_by_day_city(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keywords per (day, city); every group is kept.
+def approx_distinct_keywords_by_day_city(logs: DataFrame, lg_config: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct keywords per (day, city); every group is kept.
 
-    ``explode_outer`` keeps groups without known keywords, whose estimate is exactly 0.
+    The sketches are close to exact for small groups. ``explode_outer`` keeps groups without known
+    keywords, whose estimate is 0.
     """
     return (
         logs.select("day", "city", F.explode_outer("keywords").alias("keyword"))
         .groupBy("day", "city")
-        .agg(F.approx_count_distinct("keyword", rsd).alias("est_keywords"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("keyword", lg_config)), F.lit(0)).alias("est_keywords"))
     )
 
 

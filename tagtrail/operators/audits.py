@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import file_day, log_hour
 from tagtrail.functions.text import WHITESPACE
 from tagtrail.operators.logs import ENRICHED_CTES, LOG_CTES
 from tagtrail.sources.dictionaries import DICTIONARY_CTES
+from tagtrail.plans.dimensions import broadcast_if_small
+from tagtrail.session import materialize
 from tagtrail.sources.event_pages import EVENT_ENTRY_CTES
 
 
+def text_hash(column: str) -> Column:
+    """A 256-bit hash that stands for a text in counts, so that texts need not be shuffled."""
+    return F.unhex(F.sha2(F.col(column), 256))
+
+
 def unknown_tag_ids(records: DataFrame, tags: DataFrame) -> DataFrame:
     """Tag ids used by records but absent from the tag dictionary: records, first/last day.
 
@@ -64,16 +71,18 @@ def hourly_log_volume(classified: DataFrame) -> DataFrame:
 def duplicate_log_lines(log_lines: DataFrame) -> DataFrame:
     """Line texts held by two or more rows: copies, distinct places and distinct files.
 
-    Three aggregation levels, each combining map-side: per place, per file, per text. A text
-    repeated across a large share of the log (an empty line, say) is spread over its places
-    and files first, so it never lands in one task as raw rows.
+    Texts are counted by a 256-bit hash; the text itself is fetched only for hashes that occur
+    twice or more. Three aggregation levels, each combining map-side: per place, per file, per
+    text. A text repeated across a large share of the log (an empty line, say) is spread over its
+    places and files first, so it never lands in one task as raw rows.
     """
-    by_place = log_lines.groupBy("line", "file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
-    by_file = by_place.groupBy("line", "file").agg(
+    hashed = log_lines.select(text_hash("line").alias("_text"), "file", "line_no")
+    by_place = hashed.groupBy("_text", "file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    by_file = by_place.groupBy("_text", "file").agg(
         F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_places")
     )
-    return (
-        by_file.groupBy("line")
+    repeated = materialize(
+        by_file.groupBy("_text")
         .agg(
             F.sum("_copies").alias("copies"),
             F.sum("_places").alias("places"),
@@ -81,17 +90,25 @@ def duplicate_log_lines(log_lines: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+    small, _ = broadcast_if_small(repeated.select("_text"))
+    texts = (
+        log_lines.select(text_hash("line").alias("_text"), "line")
+        .join(small, "_text", "left_semi")
+        .groupBy("_text")
+        .agg(F.min("line").alias("line"))
+    )
+    return repeated.join(texts, "_text").select("line", "copies", "places", "files")
 
 
 def file_ingest_audit(classified: DataFrame) -> DataFrame:
     """Per landed file: landing time, rows, malformed, repeated and late rows, day range.
 
-    Aggregated first per (file, line text) and then per file, each level combining map-side,
+    Aggregated first per (file, hash of the line) and then per file, each level combining map-side,
     so a file holding a large share of all lines is never gathered into one task.
     """
     ok = F.col("reason").isNull()
     late = ok & (F.col("day") < file_day(F.col("file")))
-    per_text = classified.groupBy("file", "line").agg(
+    per_text = classified.groupBy("file", text_hash("line").alias("_text")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max("landed_at").alias("_landed"),
         F.sum(F.when(ok, 0).otherwise(1)).alias("_malformed"),

@@ -108,6 +108,27 @@ def event_count_by_keyword(keywords: DataFrame, matches: DataFrame) -> DataFrame
     )
 
 
+def keyword_event_lag(first_days: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per keyword: its first log day, the day its first matching listing was fetched, the days between.
+
+    ``first_days`` has ``keyword`` and ``first_log_day``. The days are negative when the listing came
+    first; both listing columns are null when nothing matches.
+    """
+    seen = entries.groupBy(*ENTRY_KEY).agg(F.min("fetched_at").alias("_fetched"))
+    listed = (
+        match_keys(first_days, entries)
+        .join(seen, ENTRY_KEY)
+        .groupBy("keyword")
+        .agg(F.to_date(F.min("_fetched")).alias("first_listing_day"))
+    )
+    return first_days.join(listed, "keyword", "left").select(
+        "keyword",
+        "first_log_day",
+        "first_listing_day",
+        F.datediff("first_listing_day", "first_log_day").alias("lag_days"),
+    )
+
+
 def keywords_without_events(
     keywords: DataFrame, matches: DataFrame, keyword_records: DataFrame
 ) -> DataFrame:
@@ -118,14 +139,6 @@ def keywords_without_events(
     )
 
 
-def attendance_totals(events: DataFrame) -> DataFrame:
-    """Per (keyword, event day, event city): total attendance (64-bit) and matched rows."""
-    return events.groupBy("keyword", "day", "city").agg(
-        F.sum("attending_count").cast("bigint").alias("total_attendance"),
-        F.count(F.lit(1)).alias("n_events"),
-    )
-
-
 def city_keyword_event_attendance(pairs: DataFrame, events: DataFrame) -> DataFrame:
     """For each (log city, keyword): matched listings held in a city of the same name.
 
@@ -197,3 +210,15 @@ SELECT p.city, p.keyword, count(f.keyword) AS n_events,
 FROM pairs p LEFT JOIN folded f ON f.keyword = p.keyword AND f.c = lower(p.city)
 GROUP BY p.city, p.keyword"""
 )
+LOG_KEYWORD_EVENT_LAG_SQL = (
+    "WITH " + MATCH_CTES + r"""
+first_days AS (
+  SELECT keyword, min(day) AS first_log_day
+  FROM (SELECT unnest(keywords) AS keyword, day FROM enriched) GROUP BY keyword),
+listed AS (
+  SELECT m.keyword, CAST(min(e.fetched_at) AS DATE) AS first_listing_day
+  FROM matches m JOIN entries e ON m.prow = e.prow AND m.pos = e.pos GROUP BY m.keyword)
+SELECT keyword, first_log_day, first_listing_day,
+       CAST(first_listing_day - first_log_day AS INTEGER) AS lag_days
+FROM first_days LEFT JOIN listed USING (keyword)"""
+)

@@ -32,6 +32,12 @@ def distinct_keywords(logs: DataFrame) -> DataFrame:
     return logs.select(F.explode("keywords").alias("keyword")).distinct()
 
 
+def first_log_days(logs: DataFrame) -> DataFrame:
+    """The earliest record day of each keyword: keyword, first_log_day."""
+    pairs = logs.select(F.explode("keywords").alias("keyword"), "day")
+    return pairs.groupBy("keyword").agg(F.min("day").alias("first_log_day"))
+
+
 def keywords_by_day_city(logs: DataFrame) -> DataFrame:
     """The sorted set of distinct keywords seen per (day, city); [] when none is known.
 

@@ -85,9 +85,10 @@ def log_day_rows(log_lines: DataFrame) -> DataFrame:
 def lookup_keywords(records: DataFrame, tags: DataFrame) -> DataFrame:
     """Left lookup of records against the tag dictionary; unknown ids get null keywords.
 
-    The dictionary has one row per id, so no record is multiplied. No broadcast is forced:
-    the dictionary grows with the data, and adaptive execution broadcasts it only when its
-    measured size allows, keeping a sort-merge join (with skew splitting) otherwise.
+    The dictionary has one row per id, so no record is multiplied. No broadcast is forced: the
+    dictionary grows with the data, and adaptive execution broadcasts it only when its measured
+    size allows. Otherwise it can split a busy tag id over several tasks, provided that ``tags`` is
+    a stored table; it cannot if ``tags`` still has to be aggregated.
     """
     return records.join(tags, on="tag_id", how="left")
 
@@ -131,11 +132,18 @@ def preview_logs(logs: DataFrame, n: int = 15, order_by: list[str] | None = None
 
 
 def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each record independently with probability ``fraction`` (Bernoulli, seeded).
+    """Keep each record with probability ``fraction``, by a seeded hash of its place.
 
-    Apply it to parsed records before the lookups, so the joins only see the sample.
+    The sample depends on the records alone, never on how their files are split. Copies of a record
+    are numbered and drawn one by one. Apply it to parsed records before the lookups, so the joins
+    only see the sample.
     """
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = ["file", "line_no"]
+    others = [c for c in records.columns if c not in place]
+    copies = records.groupBy(*place, *others).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.select(*records.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    draw = F.pmod(F.xxhash64(*place, "_copy", F.lit(seed)), F.lit(1_000_000))
+    return numbered.where(draw < int(fraction * 1_000_000)).select(*records.columns)
 
 
 # Expected-result SQL (DuckDB) for parsing and enrichment, used to test the Spark operators.

@@ -1,8 +1,8 @@
 """Attendance model: predict a listing's attendance from its words, city and day.
 
-A Spark ML pipeline (hashed word counts, one-hot city and weekday, description length) feeds a
-regularised linear regression on ``log1p(attendance)``. Training and scoring are distributed;
-the fitted model is a small coefficient vector. Keywords are then scored by the mean
+A Spark ML pipeline (hashed words, city and weekday, description length) feeds a regularised linear
+regression on ``log1p(attendance)``. Training and scoring are distributed; the fitted model is a
+small coefficient vector, however many cities there are. Keywords are then scored by the mean
 predicted attendance of the listings they match, a "draw" that smooths out single outliers.
 """
 
@@ -12,25 +12,25 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.events import tokenize_descriptions
+from tagtrail.operators.events import ENTRY_KEY
+from tagtrail.session import materialize
 
 
 def model_features(listings: DataFrame) -> DataFrame:
-    """Model inputs from listings with ``description``, ``city``, ``day`` (+ attendance)."""
+    """Add model inputs to listings with ``description``, ``city``, ``day`` (+ attendance)."""
     words = F.transform(tokenize_descriptions(F.col("description")), F.lower)
+    place = F.concat(F.lit("city: "), F.coalesce("city", F.lit("undefined")))
+    weekday = F.concat(F.lit("weekday: "), F.coalesce(F.dayofweek("day").cast("string"), F.lit("none")))
     out = listings.select(
         "*",
-        words.alias("_words"),
-        F.concat(F.lit("city:"), F.coalesce(F.col("city"), F.lit("undefined"))).alias("_city"),
-        F.concat(F.lit("weekday:"), F.coalesce(F.dayofweek("day").cast("string"), F.lit("none"))).alias(
-            "_weekday"
-        ),
+        F.concat(words, F.array(place, weekday)).alias("_terms"),
         F.log1p(F.size(words).cast("double")).alias("_length"),
     )
     if "attending_count" in listings.columns:
@@ -41,20 +41,11 @@ def model_features(listings: DataFrame) -> DataFrame:
 
 
 def attendance_pipeline(num_features: int = 1 << 14, reg: float = 1.0) -> Pipeline:
-    """Feature and regression stages; unseen cities and weekdays map to a spare slot."""
+    """Feature and regression stages."""
     return Pipeline(
         stages=[
-            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
-            StringIndexer(inputCol="_city", outputCol="_city_ix", handleInvalid="keep"),
-            StringIndexer(inputCol="_weekday", outputCol="_weekday_ix", handleInvalid="keep"),
-            OneHotEncoder(
-                inputCols=["_city_ix", "_weekday_ix"],
-                outputCols=["_city_vec", "_weekday_vec"],
-                handleInvalid="keep",
-            ),
-            VectorAssembler(
-                inputCols=["_tf", "_city_vec", "_weekday_vec", "_length"], outputCol="_features"
-            ),
+            HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
+            VectorAssembler(inputCols=["_tf", "_length"], outputCol="_features"),
             LinearRegression(
                 featuresCol="_features",
                 labelCol="_label",
@@ -73,18 +64,27 @@ REG_GRID = (0.01, 0.3, 3.0, 30.0)
 
 @dataclass(frozen=True)
 class AttendanceFit:
+    """A fitted model, its held-out error on the log scale and that of the mean.
+
+    ``spread`` is the mean of ``exp(residual)`` over the training rows. A prediction is a mean of
+    logarithms; multiplied by this factor it becomes a mean attendance again.
+    """
+
     model: PipelineModel
     rmse: float
     baseline_rmse: float
+    spread: float
 
 
 def fit_attendance_model(listings: DataFrame, holdout: float = 0.2, seed: int = 7) -> AttendanceFit:
     """Fit on a seeded random split and report held-out RMSE (log scale) and a mean baseline.
 
     The regularisation strength is chosen on a validation part of the training rows, so the
-    model shrinks towards the mean when the features carry no signal.
+    model shrinks towards the mean when the features carry no signal. The features are stored once;
+    every fit reads them from there.
     """
-    data = model_features(listings.where(F.col("attending_count").isNotNull()))
+    features = model_features(listings.where(F.col("attending_count").isNotNull()))
+    data = materialize(features.select("_terms", "_length", "_label"))
     train, test = data.randomSplit([1.0 - holdout, holdout], seed)
     evaluator = RegressionEvaluator(labelCol="_label", predictionCol="_prediction", metricName="rmse")
     pipeline = attendance_pipeline()
@@ -94,18 +94,30 @@ def fit_attendance_model(listings: DataFrame, holdout: float = 0.2, seed: int =
         estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75, seed=seed
     )
     model = search.fit(train).bestModel
-    scored = model.transform(test)
-    rmse = evaluator.evaluate(scored)
+    rmse = evaluator.evaluate(model.transform(test))
+    residual = F.exp(F.col("_label") - F.col("_prediction"))
+    spread = model.transform(train).agg(F.avg(residual)).first()[0]
     mean_label = train.agg(F.avg("_label")).first()[0]
     baseline = evaluator.evaluate(test.withColumn("_prediction", F.lit(mean_label)))
-    return AttendanceFit(model, rmse, baseline)
+    return AttendanceFit(model, rmse, baseline, spread)
 
 
-def keyword_draw(model: PipelineModel, events: DataFrame) -> DataFrame:
-    """Per keyword: matched listings, mean predicted and mean actual attendance."""
-    scored = model.transform(model_features(events))
-    return scored.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.avg(F.expm1("_prediction")).alias("predicted_attendance"),
-        F.avg("attending_count").alias("mean_attendance"),
+def keyword_draw(fit: AttendanceFit, entries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per keyword: matched listings, mean predicted and mean actual attendance.
+
+    ``entries`` are listings with their place on the saved pages; each is scored once and then joined to
+    ``matches`` (keyword and place). Missing attendance is left out of the actual mean.
+    """
+    predicted = F.greatest(F.exp("_prediction") * fit.spread - 1, F.lit(0.0))
+    scored = fit.model.transform(model_features(entries)).select(
+        *ENTRY_KEY, predicted.alias("_predicted"), "attending_count"
+    )
+    return (
+        matches.join(scored, ENTRY_KEY)
+        .groupBy("keyword")
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.avg("_predicted").alias("predicted_attendance"),
+            F.avg("attending_count").alias("mean_attendance"),
+        )
     )

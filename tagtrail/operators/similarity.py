@@ -53,7 +53,7 @@ def near_duplicate_listings(
         sets.groupBy("_set_key").agg(F.min("id").alias("rep"), F.first("words").alias("words"))
     )
     members = sets.select("id", "_set_key").join(groups.select("_set_key", "rep"), "_set_key")
-    sig = _signature(F.col("words"), bands * rows_per_band)
+    sig = F.col("_signature")
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(
@@ -61,7 +61,10 @@ def near_duplicate_listings(
             F.xxhash64(b, F.slice(sig, b * rows_per_band + 1, rows_per_band)).alias("bucket"),
         ),
     )
-    buckets = materialize(groups.select("rep", F.inline(band_keys)))
+    # below a generator the signature is computed once, not again for each band
+    signatures = F.explode(F.array(_signature(F.col("words"), bands * rows_per_band)))
+    signed = groups.select("rep", signatures.alias("_signature"))
+    buckets = materialize(signed.select("rep", F.inline(band_keys)))
     candidates = (
         buckets.alias("x")
         .join(buckets.alias("y"), ["band", "bucket"])

@@ -3,8 +3,8 @@
 One run reads raw log lines, both dictionaries and saved event pages; it sets malformed lines
 aside as quarantine tables, publishes the enriched log as the SQL view ``logs`` (and shows a
 preview of it), records how many listings each keyword found, and writes both reports as
-tab-separated text. The enriched log is written once and everything downstream reads it,
-so the raw text is parsed once however many outputs the run has.
+tab-separated text. The enriched log is written once, counted once by day, city and tag, and both
+reports start from these counts. The raw text is parsed twice, once to set malformed lines aside.
 """
 
 from __future__ import annotations
@@ -19,18 +19,21 @@ from tagtrail.operators.keywords import distinct_keywords, keywords_by_day_city
 from tagtrail.operators.logs import (
     classify_log_lines,
     enrich_logs,
+    log_facts,
     preview_logs,
     register_logs_view,
 )
 from tagtrail.plans.dimensions import broadcast_if_small
 from tagtrail.plans.event_report import group_top_words, matched_entries
 from tagtrail.plans.render import render_event_report, render_keyword_report, write_lines
+from tagtrail.session import materialize
 from tagtrail.sources.dictionaries import (
     dictionary_quarantine,
     load_city_dictionary,
     load_tag_dictionary,
 )
-from tagtrail.sources.event_pages import load_event_pages
+from tagtrail.sources.event_pages import load_event_pages, read_event_pages_json
+from tagtrail.sources.text_lines import scan_text_lines
 
 
 @dataclass(frozen=True)
@@ -84,10 +87,15 @@ def keyword_batch_run(
     event_pages: DataFrame,
     out: BatchOutputs,
     show_preview: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
-    """Run the whole batch and return both text reports as ``report, line`` rows."""
-    tags = load_tag_dictionary(tag_lines)
-    cities = load_city_dictionary(city_lines)
+    """Run the whole batch and return both text reports as ``report, line`` rows.
+
+    With ``strict`` a malformed dictionary line stops the run before it writes anything.
+    """
+    on_malformed = "fail" if strict else "drop"
+    tags = materialize(load_tag_dictionary(tag_lines, on_malformed))
+    cities = materialize(load_city_dictionary(city_lines, on_malformed=on_malformed))
     classified = classify_log_lines(log_lines)
     write_quarantines(log_lines, tag_lines, city_lines, out, classified)
     records = classified.where(F.col("reason").isNull()).select(
@@ -98,9 +106,10 @@ def keyword_batch_run(
     if show_preview:
         preview_logs(logs).show(15, truncate=False)
 
-    write_lines(render_keyword_report(keywords_by_day_city(logs)), out.keyword_report)
+    facts = materialize(log_facts(logs, tags, cities))
+    write_lines(render_keyword_report(keywords_by_day_city(facts)), out.keyword_report)
 
-    keywords, _ = broadcast_if_small(distinct_keywords(logs))
+    keywords, _ = broadcast_if_small(distinct_keywords(facts))
     matched, words = matched_entries(keywords, load_event_pages(event_pages), prepared_keywords=keywords)
     matched, words = matched.persist(), words.persist()
     try:
@@ -120,4 +129,23 @@ def keyword_batch_run(
     )
 
 
-__all__ = ["BatchOutputs", "keyword_batch_run", "write_quarantines"]
+def keyword_batch_from_files(
+    spark: SparkSession,
+    log_path: str,
+    tag_path: str,
+    city_path: str,
+    pages_path: str,
+    out: BatchOutputs,
+    strict: bool = False,
+) -> DataFrame:
+    """The batch run over plain text files (log and dictionaries) and JSON pages, one per line."""
+    log_lines, tag_lines, city_lines = (
+        scan_text_lines(spark, path) for path in (log_path, tag_path, city_path)
+    )
+    pages = read_event_pages_json(spark, pages_path)
+    return keyword_batch_run(
+        spark, log_lines, tag_lines, city_lines, pages, out, show_preview=False, strict=strict
+    )
+
+
+__all__ = ["BatchOutputs", "keyword_batch_from_files", "keyword_batch_run", "write_quarantines"]

@@ -42,11 +42,11 @@ def refresh_keyword_days(
 ) -> None:
     """Rewrite the report for every day that ``new_lines`` touch, from all available lines.
 
-    The touched days are a small distinct set joined back as a semi-join, so only records of
-    those days are aggregated; a rerun with the same input writes the same partitions.
+    The touched days are broadcast, since the calendar bounds them, so the log is filtered where it
+    is read; a rerun with the same input writes the same partitions.
     """
     touched = parse_log_records(new_lines).select("day").distinct()
-    records = parse_log_records(available_lines).join(touched, "day", "left_semi")
+    records = parse_log_records(available_lines).join(F.broadcast(touched), "day", "left_semi")
     _write_days(keywords_by_day_city(log_facts(records, tags, cities)), path)
 
 

@@ -50,7 +50,7 @@ def parse_dictionary_lines(lines: DataFrame, sep: str | None = None) -> DataFram
 def latest_per_key(df: DataFrame, key: str, values: list[str], order: Column) -> DataFrame:
     """One row per ``key`` holding the ``values`` of its greatest ``order``, plus ``entries``.
 
-    A plain hash aggregate with map-side combine: no sort, and one row per key.
+    An aggregate with map-side combine, so each task sends one row per key.
     """
     winner = F.max_by(F.struct(*values), order).alias("_winner")
     return (
@@ -60,27 +60,40 @@ def latest_per_key(df: DataFrame, key: str, values: list[str], order: Column) ->
     )
 
 
-def well_formed_dictionary_lines(lines: DataFrame, sep: str | None = None) -> DataFrame:
-    """Header-free, parsed, well-formed dictionary lines: file, line_no, id, value."""
+def well_formed_dictionary_lines(
+    lines: DataFrame, sep: str | None = None, on_malformed: str = "drop"
+) -> DataFrame:
+    """Header-free, parsed, well-formed dictionary lines: file, line_no, id, value.
+
+    ``on_malformed='drop'`` leaves the other lines out (``dictionary_quarantine`` lists them);
+    ``'fail'`` raises an error on the first one instead.
+    """
     parsed = parse_dictionary_lines(drop_header_lines(lines), sep)
+    if on_malformed == "fail":
+        message = F.concat(F.lit("malformed dictionary line: "), F.col("reason"))
+        parsed = parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).isNull())
+    elif on_malformed != "drop":
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
     return parsed.where(F.col("reason").isNull()).select("file", "line_no", "id", "value")
 
 
-def load_tag_dictionary(tag_lines: DataFrame) -> DataFrame:
+def load_tag_dictionary(tag_lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Tag dictionary as ``(tag_id BIGINT, keywords ARRAY<STRING>)``, one row per id."""
-    good = well_formed_dictionary_lines(tag_lines).select(
+    good = well_formed_dictionary_lines(tag_lines, on_malformed=on_malformed).select(
         F.col("id").alias("tag_id"), keyword_list(F.col("value")).alias("keywords"), *LINE_ORDER
     )
     return latest_per_key(good, "tag_id", ["keywords"], F.struct(*LINE_ORDER)).drop("entries")
 
 
-def load_city_dictionary(city_lines: DataFrame, sep: str | None = None) -> DataFrame:
+def load_city_dictionary(
+    city_lines: DataFrame, sep: str | None = None, on_malformed: str = "drop"
+) -> DataFrame:
     """City dictionary as ``(city_id BIGINT, city STRING)``, one row per id.
 
     With the default whitespace split, a two-word name keeps only its first word, since later
     fields cannot be told apart from the name; pass ``sep='\\t'`` for tab-separated files.
     """
-    good = well_formed_dictionary_lines(city_lines, sep).select(
+    good = well_formed_dictionary_lines(city_lines, sep, on_malformed).select(
         F.col("id").alias("city_id"), F.col("value").alias("city"), *LINE_ORDER
     )
     return latest_per_key(good, "city_id", ["city"], F.struct(*LINE_ORDER)).drop("entries")
@@ -95,10 +108,10 @@ def dedupe_dictionary(lines: DataFrame, source: str, sep: str | None = None) ->
 
 
 def dictionary_quarantine(lines: DataFrame, source: str, sep: str | None = None) -> DataFrame:
-    """Dictionary lines that cannot be loaded: ``source, line_no, line, reason``."""
+    """Dictionary lines that cannot be loaded: ``source, file, line_no, line, reason``."""
     parsed = parse_dictionary_lines(drop_header_lines(lines), sep)
     return parsed.where(F.col("reason").isNotNull()).select(
-        F.lit(source).alias("source"), "line_no", "line", "reason"
+        F.lit(source).alias("source"), "file", "line_no", "line", "reason"
     )
 
 

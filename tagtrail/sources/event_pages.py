@@ -137,13 +137,14 @@ WHERE failed"""
 def read_event_pages_json(spark: SparkSession, path: str) -> DataFrame:
     """Saved pages as JSON Lines, one page per line, with the fixed page schema.
 
-    A page without a ``page_id`` gets one derived from its file and line position, so its
-    listings keep a stable identity however the files are split among tasks.
+    A page without a ``page_id`` gets one derived from its file's full path and its line, so
+    files of one name in different folders hold different pages, and listings keep their
+    identity however the files are split among tasks.
     """
     lines = scan_text_lines(spark, path).where(F.col("line") != "")
     page = F.from_json("line", EVENT_PAGES_SCHEMA).alias("page")
-    derived = F.xxhash64("file", "line_no")
-    return lines.select("file", "line_no", page).select(
+    derived = F.xxhash64("file_path", "line_no")
+    return lines.select("file_path", "line_no", page).select(
         F.coalesce(F.col("page.page_id"), derived).alias("page_id"),
         F.col("page.fetched_at").alias("fetched_at"),
         F.col("page.data").alias("data"),

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtrail.plans.dimensions import broadcast_if_small
+
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the text files under ``path``: ``file`` (base name), ``line_no``, ``line``.
+    """Read the text files under ``path``: ``file`` (base name), ``line_no``, ``line``, ``file_path``.
 
-    Only LF ends a line, so carriage returns, tabs and trailing whitespace stay in the text.
+    Only LF ends a line, so carriage returns, tabs and trailing whitespace stay in the text. The
+    offsets of the splits are broadcast while they are few, so the text itself is not shuffled.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -39,8 +42,10 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "_first_row",
         (F.sum("_rows").over(in_file) - F.col("_rows")).alias("_offset"),
     )
+    offsets, _ = broadcast_if_small(offsets)
     return raw.join(offsets, ["_path", "_split"]).select(
         "file",
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
         "line",
+        F.col("_path").alias("file_path"),
     )

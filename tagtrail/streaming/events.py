@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtrail.operators.words import GROUP, ranked_word_list, top_words
+from tagtrail.operators.words import GROUP, join_groups, ranked_word_list, top_words
 from tagtrail.plans.dimensions import broadcast_if_small
 from tagtrail.plans.event_report import matched_attendance, matched_entries, matched_word_counts
 from tagtrail.sources.event_pages import load_event_pages
@@ -99,6 +99,6 @@ def read_event_report(spark: SparkSession, output: str, k: int = 10) -> DataFram
     counts = state.where(F.col("word").isNotNull()).select(*GROUP, "word", "n")
     ranked = ranked_word_list(top_words(counts, k))
     empty = F.array().cast(ranked.schema["top_words"].dataType)
-    return totals.join(ranked, GROUP, "left").select(
+    return join_groups(totals, ranked, "left").select(
         *GROUP, "total_attendance", F.coalesce("top_words", empty).alias("top_words")
     )
