@@ -219,9 +219,10 @@ def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
         F.struct("*").alias("_row"), "doc_id", "source", word_count(F.col("text")).alias("size")
     )
     drawn = draw_copies(rows.select("doc_id", "source", "size"), mix).where("copies > 0")
+    # the draws grow with the corpus: at every size they are dealt out with the texts, never broadcast
     return (
         rows.alias("s")
-        .join(drawn.alias("d"), _same_unit("s", "d"))
+        .join(drawn.hint("shuffle_hash").alias("d"), _same_unit("s", "d"))
         .select("_row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy"))
         .select("_row.*")
     )

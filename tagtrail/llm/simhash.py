@@ -284,6 +284,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
         F.struct("*").alias("_row"), ident.alias("_id"), F.when(ident.isNull(), F.xxhash64("text")).alias("_key")
     )
     same = F.col("_id").eqNullSafe(F.col("doc_id")) & F.col("_key").eqNullSafe(F.col("text_key"))
-    single = rows.join(chosen.where("not several"), same, "left_semi")
-    repeated = rows.join(chosen.where("several"), same, "left_semi").dropDuplicates(["_id"])
+    # the choices grow with the corpus: at every size they are dealt out with the texts, which are
+    # shuffled once for both joins and never sorted
+    choices = chosen.hint("shuffle_hash")
+    single = rows.join(choices.where("not several"), same, "left_semi")
+    repeated = rows.join(choices.where("several"), same, "left_semi").dropDuplicates(["_id"])
     return single.unionByName(repeated).select("_row.*")
