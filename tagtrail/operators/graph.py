@@ -4,7 +4,9 @@ Components are found with the alternating large-star / small-star rounds of Kive
 "Connected Components in MapReduce and Beyond" (SoCC 2014): every round is a few hash
 aggregates and joins over the edge list, the number of rounds grows with the logarithm of
 the graph size rather than its diameter, and each round's edges are checkpointed to the
-cluster's checkpoint folder so the lineage stays short however long the chains are.
+cluster's checkpoint folder so the lineage stays short however long the chains are. The smallest
+neighbours are stored too: they are broadcast while they are few, and Spark can split the
+neighbours of a busy node otherwise.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.keywords import keyword_set
+from tagtrail.plans.dimensions import broadcast_if_small
 from tagtrail.session import materialize
 
 
@@ -25,7 +28,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of each node to the smallest node of its neighbourhood."""
     directed = _both_ways(edges)
-    least = directed.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    least, _ = broadcast_if_small(directed.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")))
     return (
         directed.where(F.col("dst") > F.col("src"))
         .join(least, "src")
@@ -37,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     directed = _both_ways(edges).where(F.col("dst") < F.col("src"))
-    least = directed.groupBy("src").agg(F.min("dst").alias("m"))
+    least, _ = broadcast_if_small(directed.groupBy("src").agg(F.min("dst").alias("m")))
     neighbours = (
         directed.join(least, "src")
         .where(F.col("dst") != F.col("m"))

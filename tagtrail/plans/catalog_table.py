@@ -3,6 +3,9 @@
 The table keeps, per listing id, the winning version (with its position, used to break
 ties) and the number of distinct places holding the id; a sidecar table keeps the places, so
 an upsert of an already-seen batch changes nothing.
+
+Every upsert writes a new version folder and readers take the latest complete one, so a crash at any
+point leaves the previous catalog in place. Older versions may be deleted once nothing reads them.
 """
 
 from __future__ import annotations
@@ -11,21 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.operators.catalog import CATALOG_COLUMNS, VERSION_ORDER, catalog_versions
-from tagtrail.session import materialize
 
 PLACE_COLUMNS = ["id", "page_id", "pos"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the latest complete version, 0 if there is none; the places are written last."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/places/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [found.getPath().getParent().getParent().getName() for found in fs.globStatus(pattern) or []]
+    return max([int(name.removeprefix("version-")) for name in folders], default=0)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The current catalog: one row per id with the columns of ``CATALOG_COLUMNS``."""
-    return spark.read.parquet(f"{path}/current").select(*CATALOG_COLUMNS)
+    version = _latest_version(spark, path)
+    return spark.read.parquet(f"{path}/version-{version}/current").select(*CATALOG_COLUMNS)
 
 
 def upsert_event_catalog(spark: SparkSession, pages: DataFrame, path: str) -> None:
@@ -35,10 +40,11 @@ def upsert_event_catalog(spark: SparkSession, pages: DataFrame, path: str) -> No
     position wins; ``versions`` counts distinct (page_id, pos) places over all batches.
     """
     batch = catalog_versions(pages)
+    version = _latest_version(spark, path)
     new_places = batch.select(*PLACE_COLUMNS)
-    if _exists(spark, f"{path}/current"):
-        old = spark.read.parquet(f"{path}/current").drop("versions")
-        old_places = spark.read.parquet(f"{path}/places")
+    if version:
+        old = spark.read.parquet(f"{path}/version-{version}/current").drop("versions")
+        old_places = spark.read.parquet(f"{path}/version-{version}/places")
         candidates = old.unionByName(batch)
         places = old_places.unionByName(new_places).distinct()
     else:
@@ -49,7 +55,7 @@ def upsert_event_catalog(spark: SparkSession, pages: DataFrame, path: str) -> No
         F.max_by(F.struct(*fields), F.struct(*VERSION_ORDER)).alias("_w")
     ).select("id", "_w.*")
     versions = places.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-    current = materialize(winners.join(versions, "id"))
-    places = materialize(places)
-    current.write.mode("overwrite").parquet(f"{path}/current")
-    places.write.mode("overwrite").parquet(f"{path}/places")
+    # a version that a crashed run left incomplete is written again
+    target = f"{path}/version-{version + 1}"
+    winners.join(versions, "id").write.mode("overwrite").parquet(f"{target}/current")
+    places.write.mode("overwrite").parquet(f"{target}/places")

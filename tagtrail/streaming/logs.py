@@ -49,6 +49,7 @@ def start_enriched_log_stream(
     tags, cities = materialize(tags), materialize(cities)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)  # both tables are written from it
         records = _good_records(batch).drop("ts")
         enriched = enrich_logs(records, tags, cities)
         enriched.write.mode("overwrite").parquet(f"{output}/enriched/batch={batch_id}")
