@@ -3,8 +3,8 @@
 Candidates are dealt into shards. A shard keeps one list per vector component, sorted by value. For
 a query each list is read from the end that adds most to the score, a stretch at a time and all
 lists equally deep. What has been read of a candidate gives a lower and an upper bound of its score.
-Reading stops when no candidate outside the best k could still get in, or no more than a few could;
-the final scores of those that may qualify are then resolved exactly, and the shards' best are merged.
+Reading stops when no candidate that was not seen yet can get in; the final scores of those that may
+qualify are then resolved exactly, and the shards' best are merged.
 """
 
 from __future__ import annotations
@@ -16,55 +16,54 @@ from pyspark.sql import functions as F
 
 from tagtrail.llm.tables import keep
 
-SHARD_ROWS, BLOCK_QUERIES = 8192, 2048
+SHARD_ROWS, BLOCK_QUERIES = 2048, 2048
 #: The first stretch read of every list, as a part of its length; each next one is as long as all before.
-FIRST_STRETCH = 1 / 16
+FIRST_STRETCH = 1 / 4
 
 
 class SortedLists:
-    """The components of one shard's vectors as sorted lists."""
+    """The components of one shard's vectors as sorted lists, rising and falling."""
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
         by_id = np.argsort(ids, kind="stable")
-        self.vectors, self.ids = vectors[by_id], ids[by_id]
-        self.order = np.argsort(self.vectors, axis=0, kind="stable").astype(np.int32)
-        self.values = np.take_along_axis(self.vectors, self.order, axis=0).astype(np.float64)
+        self.vectors, self.ids = vectors[by_id].astype(np.float64), ids[by_id]
+        order = np.argsort(self.vectors, axis=0, kind="stable")
+        values = np.take_along_axis(self.vectors, order, axis=0)
+        # list 2c rises and list 2c + 1 falls in component c; each is one stretch of memory
+        self.order = np.stack([order.T, order[::-1].T], axis=1).reshape(-1, len(ids))
+        self.values = np.stack([values.T, values[::-1].T], axis=1).reshape(-1, len(ids))
 
     def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors but those with the id ``own``."""
-        n = len(self.ids)
         other = self.ids != own
         used = np.flatnonzero(query)
         chosen = np.flatnonzero(other)
         if len(used) and len(chosen) > k:
-            chosen = self._qualified(query[used].astype(np.float64), used, other, k, n)
+            chosen = self._qualified(query[used].astype(np.float64), used, other, k)
         scores = self.vectors[chosen] @ query
         best = np.lexsort((self.ids[chosen], -scores))[:k]
-        return self.ids[chosen[best]], scores[best]
-
-    def _qualified(self, query, used, other, k, n) -> np.ndarray:
-        rising = query < 0
-        order, values = self.order[:, used], self.values[:, used]
-        order = np.where(rising, order, order[::-1])
-        gains = np.where(rising, values, values[::-1]) * query
-        worst = gains[-1]
-        known, least_known = np.zeros(n), np.zeros(n)
+        return self.ids[chosen[best]], scores[best].astype(np.int64)
+
+    def _qualified(self, query: np.ndarray, used: np.ndarray, other: np.ndarray, k: int) -> np.ndarray:
+        n = len(self.ids)
+        lists, query = 2 * used + (query > 0), query[:, None]
+        worst = self.values[lists, -1:] * query
+        # what is known of a score, and for the rest the least that each list can still give
+        lower = np.full(n, worst.sum())
         read, depth = 0, max(k, int(n * FIRST_STRETCH))
         while True:
             depth = min(depth, n)
-            rows = order[read:depth].ravel()
-            known += np.bincount(rows, gains[read:depth].ravel(), n)
-            least_known += np.bincount(rows, np.broadcast_to(worst, (depth - read, len(worst))).ravel(), n)
-            # a component not read yet adds at most what was read last in its list
-            frontier = gains[depth - 1]
-            passed = np.bincount(order[:depth].ravel(), np.broadcast_to(frontier, (depth, len(frontier))).ravel(), n)
-            lower = np.where(other, known + worst.sum() - least_known, -np.inf)
-            upper = known + frontier.sum() - passed
-            bar = np.partition(lower, -k)[-k]
-            may_qualify = np.flatnonzero(other & (upper >= bar - 0.5))
-            if depth == n or len(may_qualify) <= max(4 * k, n // 8):
-                return may_qualify
+            gains = self.values[lists, read:depth] * query
+            frontier = gains[:, -1:]
+            lower += np.bincount(self.order[lists, read:depth].ravel(), (gains - worst).ravel(), n)
+            bar = np.partition(np.where(other, lower, -np.inf), -k)[-k] - 0.5
+            # nothing unseen adds more than the frontier; while that reaches the bar, read on
+            if depth == n or frontier.sum() < bar:
+                break
             read, depth = depth, 2 * depth
+        rest = np.broadcast_to(frontier - worst, (len(lists), depth)).ravel()
+        upper = lower + (frontier - worst).sum() - np.bincount(self.order[lists, :depth].ravel(), rest, n)
+        return np.flatnonzero(other & (upper >= bar))
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
