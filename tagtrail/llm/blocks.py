@@ -32,7 +32,9 @@ def pack(docs: DataFrame, name: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            sizes = pc.fill_null(
+                pc.binary_length(batch.column("text")), 0
+            ).to_numpy(zero_copy_only=False)
             start = 0
             while start < len(sizes):
                 reach = np.cumsum(sizes[start:])

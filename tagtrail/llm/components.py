@@ -23,7 +23,12 @@ def components(links: DataFrame) -> DataFrame:
     the graph. Pointers and links are written as tables between the steps; joins with a busy node
     can then be split, or the smaller table is broadcast.
     """
-    links = keep(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    links = keep(
+        links.where("a != b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        ).distinct(),
+        "links",
+    )
     passes: list[DataFrame] = []
     while links.limit(1).count():
         pointers = keep(
@@ -36,7 +41,11 @@ def components(links: DataFrame) -> DataFrame:
         while True:
             ends = pointers.select(F.col("node").alias("root"), F.col("root").alias("next"))
             moved = keep(
-                pointers.join(ends, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")),
+                pointers.join(ends, "root").select(
+                    "node",
+                    F.col("next").alias("root"),
+                    (F.col("next") != F.col("root")).alias("moved"),
+                ),
                 "pointers",
             )
             pointers = moved.select("node", "root")

@@ -27,15 +27,33 @@ ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)
 
 #: Elements whose content is no text of the page; it ends at their own end tag only.
 OPAQUE = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "math"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+VOID = {
+    "area",
+    "base",
+    "br",
+    "col",
+    "embed",
+    "hr",
+    "img",
+    "input",
+    "link",
+    "meta",
+    "source",
+    "track",
+    "wbr",
+}
 #: Elements that stand within a line of text.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time",
     "tt", "u", "var", "wbr", "big", "strike",
 }
-FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "figcaption"}
-FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
+FURNITURE = {
+    "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "figcaption"
+}
+FURNITURE_ROLES = {
+    "navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"
+}
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?"
     r"|header|masthead|footer|sidebar|side|widget\w*|related|recommended|share|sharing|social|cookies?|consent"
@@ -49,10 +67,14 @@ ENDS_PARAGRAPH = {
     "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
 }
 SIBLINGS = {
-    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-    "th": {"td", "th"}, "option": {"option"},
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr", "td", "th"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "option": {"option"},
 }
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
 
 
@@ -147,7 +169,9 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
                 node = node.parent
             elif tag in SIBLINGS:
                 up = node
-                while up.parent and up.tag not in SIBLINGS[tag] | {"ul", "ol", "dl", "table", "select"}:
+                while up.parent and up.tag not in SIBLINGS[tag] | {
+                    "ul", "ol", "dl", "table", "select"
+                }:
                     up = up.parent
                 if up.tag in SIBLINGS[tag]:
                     node = up.parent
@@ -192,7 +216,9 @@ def main_text(html: str, path: str | None) -> str:
             inside[id(node)] = is_root(node) or below(node.parent, is_root)
         return inside[id(node)]
 
-    chosen = [text for node, text, _ in found if below(node, lambda n: n.path() == path)] if path else []
+    chosen = [
+        text for node, text, _ in found if below(node, lambda n: n.path() == path)
+    ] if path else []
     if not chosen and (best := _best(found)):
         inside.clear()
         chosen = [text for node, text, _ in found if below(node, lambda n: n is best)]
@@ -201,7 +227,10 @@ def main_text(html: str, path: str | None) -> str:
 
 def _host(url):
     """Host of a URL in lower case, without port; null for none."""
-    return F.nullif(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
+    return F.nullif(
+        F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)),
+        F.lit(""),
+    )
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -215,25 +244,39 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = [page_vote(html.as_py() or "") for html in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), pa.array(paths, pa.string())], ["host", "path"]
+            )
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = batch.column("html"), batch.column("path")
             out = [main_text(html.as_py() or "", path.as_py()) for html, path in zip(*columns)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(out, pa.string())], ["page_id", "url", "text"]
+                [batch.column("page_id"), batch.column("url"), pa.array(out, pa.string())],
+                ["page_id", "url", "text"],
             )
 
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", _host(F.col("url")).alias("host"))
+    rows = pages.select(
+        F.col("page_id").cast("long").alias("page_id"),
+        "url",
+        "html",
+        _host(F.col("url")).alias("host"),
+    )
     counted = (
         rows.select("host", "html").mapInArrow(votes, "host string, path string")
         .where("path is not null").groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
     )
     first = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     winners = keep(
-        counted.withColumn("_place", F.row_number().over(first)).where("_place = 1").select(F.col("host").alias("voter"), "path"),
+        counted.withColumn(
+            "_place", F.row_number().over(first)
+        ).where("_place = 1").select(F.col("host").alias("voter"), "path"),
         "host-paths",
     )
-    found = rows.join(winners, F.col("host").eqNullSafe(F.col("voter")), "left").select("page_id", "url", "html", "path")
-    return found.mapInArrow(texts, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
+    found = rows.join(
+        winners, F.col("host").eqNullSafe(F.col("voter")), "left"
+    ).select("page_id", "url", "html", "path")
+    return found.mapInArrow(
+        texts, "page_id long, url string, text string"
+    ).withColumn("n_chars", F.length("text").cast("long"))

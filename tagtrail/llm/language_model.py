@@ -88,7 +88,9 @@ class Grams:
         return out
 
 
-def automaton_scores(grams: Grams, counts: np.ndarray, total: int, known: int, weights) -> np.ndarray:
+def automaton_scores(
+    grams: Grams, counts: np.ndarray, total: int, known: int, weights
+) -> np.ndarray:
     """Log10 probability of each document of the block.
 
     A state is a context of up to ``len(weights)`` words. ``arcs[n]`` has, for each word of the block,
@@ -120,7 +122,9 @@ def automaton_scores(grams: Grams, counts: np.ndarray, total: int, known: int, w
     return np.array([*scores[1:], score])
 
 
-def score_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_out: tuple[int, int] = HELD_OUT) -> DataFrame:
+def score_documents(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_out: tuple[int, int] = HELD_OUT
+) -> DataFrame:
     """Log10 probabilities of every row of ``docs`` (``doc_id``, ``text``).
 
     The model learns from the rows whose CRC-32 of the doc_id, written as text, leaves another
@@ -131,8 +135,14 @@ def score_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_
     no part.
     """
     order = len(weights) + 1
-    bucket = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % held_out[0]
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (bucket == held_out[1]).alias("held_out"))
+    bucket = F.crc32(
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
+    ) % held_out[0]
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "text",
+        (bucket == held_out[1]).alias("held_out"),
+    )
     blocks = pack(rows, "language-model-blocks")
     size = text_bytes(blocks)
     shards, bits = shard_count(size), min(64, size.bit_length() + SPARE_BITS)
@@ -173,9 +183,13 @@ def score_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_
             }
         )
 
-    asked = blocks.select("block", "data").mapInArrow(ask, "shard int, block long, keys binary, counts binary")
+    asked = blocks.select("block", "data").mapInArrow(
+        ask, "shard int, block long, keys binary, counts binary"
+    )
     answers = keep(
-        asked.groupBy("shard").applyInArrow(answer, "shard int, block long, counts binary, tokens long, known long"),
+        asked.groupBy("shard").applyInArrow(
+            answer, "shard int, block long, counts binary, tokens long, known long"
+        ),
         "language-model-counts",
     )
     total, known = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("known")).first())
@@ -209,5 +223,11 @@ def score_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, held_
         )
     )
     return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
     )

@@ -18,18 +18,33 @@ NOTICES = [
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    ),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    (
+        "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    ),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    (
+        "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ),
     ("CC0-1.0", "Dedicated to the public domain under the CC0 1.0 Universal license."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
+    ),
     ("proprietary", "All rights reserved."),
 ]
 SPEAKS_OF_LICENSE = r"(?i)licen[sc]e|copyright|copying|rights reserved|public domain|redistribution|spdx"
@@ -44,7 +59,9 @@ def notice_templates(spark: SparkSession) -> DataFrame:
 
 def _terms(text: Column) -> Column:
     """Words and pairs of neighbouring words in lower case; version numbers stay whole."""
-    tokens = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+"), lambda w: F.btrim(w, F.lit(".")) != "")
+    tokens = F.filter(
+        F.split(F.lower(text), r"[^\p{L}\p{N}.]+"), lambda w: F.btrim(w, F.lit(".")) != ""
+    )
     tokens = F.transform(tokens, lambda w: F.btrim(w, F.lit(".")))
     pairs = F.zip_with(tokens, F.slice(tokens, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(tokens, F.slice(pairs, 1, F.greatest(F.size(tokens) - 1, F.lit(0))))
@@ -52,7 +69,9 @@ def _terms(text: Column) -> Column:
 
 def _weights(rows: DataFrame, text: str, idf: DataFrame) -> DataFrame:
     """Sparse TF-IDF vectors of length 1: the text, ``term``, ``weight``; new terms weigh most."""
-    counts = rows.select(text, F.explode(_terms(F.col(text))).alias("term")).groupBy(text, "term").count()
+    counts = rows.select(
+        text, F.explode(_terms(F.col(text))).alias("term")
+    ).groupBy(text, "term").count()
     highest = idf.agg(F.max("idf").alias("highest"))
     raw = counts.join(F.broadcast(idf), "term", "left").crossJoin(F.broadcast(highest))
     raw = raw.select(text, "term", (F.col("count") * F.coalesce("idf", "highest")).alias("weight"))
@@ -60,14 +79,18 @@ def _weights(rows: DataFrame, text: str, idf: DataFrame) -> DataFrame:
     return raw.select(text, "term", (F.col("weight") / norms).alias("weight"))
 
 
-def match_passages(passages: DataFrame, templates: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
+def match_passages(
+    passages: DataFrame, templates: DataFrame, least: float = LEAST_COSINE
+) -> DataFrame:
     """The closest template of each distinct ``passage``: ``passage``, ``license``, ``cosine``.
 
     ``templates`` is a short list that does not grow with the corpus; its terms are broadcast.
     """
     templates = templates.where("template is not null")
     total = templates.agg(F.count(F.lit(1)).alias("total"))
-    seen = templates.select("template", F.explode(_terms(F.col("template"))).alias("term")).distinct()
+    seen = templates.select(
+        "template", F.explode(_terms(F.col("template"))).alias("term")
+    ).distinct()
     idf = keep(
         seen.groupBy("term").count().crossJoin(total)
         .select("term", (F.log((F.col("total") + 1) / (F.col("count") + 1)) + 1).alias("idf")),
@@ -82,7 +105,9 @@ def match_passages(passages: DataFrame, templates: DataFrame, least: float = LEA
         .groupBy("passage", "template", "license")
         .agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("cosine"))
     )
-    best = cosine.groupBy("passage").agg(F.min_by(F.struct("license", "cosine"), F.struct(-F.col("cosine"), "license")).alias("b"))
+    best = cosine.groupBy("passage").agg(
+        F.min_by(F.struct("license", "cosine"), F.struct(-F.col("cosine"), "license")).alias("b")
+    )
     return best.where(F.col("b.cosine") >= least).select("passage", "b.*")
 
 
@@ -98,12 +123,20 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataF
     templates = notice_templates(files.sparkSession) if templates is None else templates
     lines = F.filter(F.split("text", r"\s*\n\s*"), lambda line: line.rlike(SPEAKS_OF_LICENSE))
     passages = keep(
-        files.select("path", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(lines)).alias("passage")).distinct(),
+        files.select(
+            "path",
+            F.xxhash64("text").alias("text_key"),
+            F.explode(F.array_distinct(lines)).alias("passage"),
+        ).distinct(),
         "license-passages",
     )
     matched = keep(match_passages(passages, templates), "license-matches")
-    closest = F.min_by(F.struct("license", "cosine"), F.struct(-F.col("cosine"), "license")).alias("own")
-    own = keep(passages.join(matched, "passage").groupBy("path", "text_key").agg(closest), "own-licenses")
+    closest = F.min_by(
+        F.struct("license", "cosine"), F.struct(-F.col("cosine"), "license")
+    ).alias("own")
+    own = keep(
+        passages.join(matched, "passage").groupBy("path", "text_key").agg(closest), "own-licenses"
+    )
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     granted = (
@@ -111,7 +144,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataF
         .groupBy("found_in").agg(closest)
     )
     parts = F.split("folder", "/")
-    above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    above = F.transform(
+        F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/")
+    )
     nearest = keep(
         files.where("path is not null").select(folder.alias("folder")).distinct()
         .select("folder", F.explode(F.array_distinct(above)).alias("found_in"))
@@ -121,12 +156,18 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataF
         "inherited-licenses",
     )
     rows = files.select("path", folder.alias("folder"), F.xxhash64("text").alias("text_key"))
-    same = F.col("f.path").eqNullSafe(F.col("o.path")) & (F.col("f.text_key") == F.col("o.text_key"))
-    joined = rows.alias("f").join(own.alias("o"), same, "left").join(nearest.alias("n"), "folder", "left")
+    same = F.col("f.path").eqNullSafe(F.col("o.path")) & (
+        F.col("f.text_key") == F.col("o.text_key")
+    )
+    joined = rows.alias("f").join(own.alias("o"), same, "left").join(
+        nearest.alias("n"), "folder", "left"
+    )
     chosen = F.coalesce("o.own", "n.inherited.own")
     return joined.select(
         "f.path",
         chosen["license"].alias("license"),
         chosen["cosine"].alias("cosine"),
-        F.when(F.col("o.own").isNotNull(), F.col("f.path")).otherwise(F.col("n.inherited.found_in")).alias("found_in"),
+        F.when(
+            F.col("o.own").isNotNull(), F.col("f.path")
+        ).otherwise(F.col("n.inherited.found_in")).alias("found_in"),
     )

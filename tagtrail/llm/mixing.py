@@ -64,7 +64,9 @@ def source_targets(sizes: DataFrame, mix: Mix = Mix()) -> DataFrame:
     before = fill.rowsBetween(Window.unboundedPreceding, -1)
     after = fill.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     ceiling = mix.most * F.col("source_size")
-    level = (F.col("_all") - F.coalesce(F.sum(ceiling).over(before), F.lit(0))) / F.sum("_weight").over(after)
+    level = (
+        F.col("_all") - F.coalesce(F.sum(ceiling).over(before), F.lit(0))
+    ) / F.sum("_weight").over(after)
     return (
         sources.withColumn("_weight", weight.cast("double"))
         .withColumn("_all", mix.share * F.sum("source_size").over(everything))
@@ -141,7 +143,15 @@ def draw_copies(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     joined = (
         units.alias("u")
         .join(targets.alias("t"), F.col("u.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "u.source", "size", "source_size", "source_rows", "target", times.alias("times"))
+        .select(
+            "doc_id",
+            "u.source",
+            "size",
+            "source_size",
+            "source_rows",
+            "target",
+            times.alias("times"),
+        )
         .select(
             "*",
             whole.alias("whole"),
@@ -197,7 +207,9 @@ def mix_report(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     counted) and copies. Null and blank texts have size 0, a null source is a source of its own,
     repeated rows are all reported, and an empty table gives an empty result.
     """
-    sized = keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    sized = keep(
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes"
+    )
     drawn = draw_copies(sized, mix)
     return (
         sized.alias("s")

@@ -44,7 +44,9 @@ DIGIT = re.compile("[0-9]")
 CONTEXT = {
     "iban": re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.I),
     "ssn": re.compile(r"\b(?:ssn|social security|taxpayer)\b", re.I),
-    "local_phone": re.compile(r"\b(?:phone|call|tel|telephone|mobile|cell|fax|telefon|teléfono)\b", re.I),
+    "local_phone": re.compile(
+        r"\b(?:phone|call|tel|telephone|mobile|cell|fax|telefon|teléfono)\b", re.I
+    ),
 }
 
 #: Length of an account number by country, from the public IBAN registry.
@@ -95,7 +97,11 @@ def _emails(text: str) -> Iterator[Span]:
 
 def _certain(text: str) -> Iterator[Span]:
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) < 256 for part in m[0].split(".")):
+        if all(
+            len(part.lstrip("0")) < 4 and int(
+                part.lstrip("0") or 0
+            ) < 256 for part in m[0].split(".")
+        ):
             yield Span("ip", *m.span(), 1.0)
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -139,7 +145,9 @@ def find_spans(text: str) -> list[Span]:
 
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 SPANS_ARROW = pa.list_(
-    pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
+    pa.struct(
+        [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]
+    )
 )
 
 
@@ -153,7 +161,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [[s._asdict() for s in find_spans(t.as_py() or "")] for t in batch.column("text")]
+            spans = [
+                [s._asdict() for s in find_spans(t.as_py() or "")] for t in batch.column("text")
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(spans, SPANS_ARROW)], ["doc_id", "spans"]
             )
@@ -178,7 +188,9 @@ def personal_data_digest(docs: DataFrame) -> DataFrame:
         return F.size(found_here).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(count, CERTAIN), F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id", *map(count, CERTAIN), F.sha2(
+            listed(certain), 256
+        ).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
 
 
@@ -201,12 +213,18 @@ def redact_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if (text := t.as_py()) is None else redact(text) for t in batch.column("text")]
+            texts = [
+                None if (text := t.as_py()) is None else redact(text) for t in batch.column("text")
+            ]
             column = batch.schema.get_field_index("text")
-            yield batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type))
+            yield batch.set_column(
+                column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type)
+            )
 
     redacted = docs.mapInArrow(run, docs.schema)
     if "n_chars" in docs.columns:
-        length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), F.col("n_chars"))
+        length = F.coalesce(
+            F.length("text").cast(docs.schema["n_chars"].dataType), F.col("n_chars")
+        )
         redacted = redacted.withColumn("n_chars", length)
     return redacted

@@ -44,7 +44,9 @@ class SortedLists:
         best = np.lexsort((self.ids[chosen], -scores))[:k]
         return self.ids[chosen[best]], scores[best].astype(np.int64)
 
-    def _qualified(self, query: np.ndarray, used: np.ndarray, other: np.ndarray, k: int) -> np.ndarray:
+    def _qualified(
+        self, query: np.ndarray, used: np.ndarray, other: np.ndarray, k: int
+    ) -> np.ndarray:
         n = len(self.ids)
         lists, query = 2 * used + (query > 0), query[:, None]
         worst = self.values[lists, -1:] * query
@@ -62,7 +64,9 @@ class SortedLists:
                 break
             read, depth = depth, 2 * depth
         rest = np.broadcast_to(frontier - worst, (len(lists), depth)).ravel()
-        upper = lower + (frontier - worst).sum() - np.bincount(self.order[lists, :depth].ravel(), rest, n)
+        upper = lower + (frontier - worst).sum() - np.bincount(
+            self.order[lists, :depth].ravel(), rest, n
+        )
         return np.flatnonzero(other & (upper >= bar))
 
 
@@ -74,7 +78,10 @@ def whole_vector(vector: Column, scale: int = 1024) -> Column:
     """The components as whole numbers, floor(scale * x); null if one is null or not finite."""
     numbers = F.transform(vector, lambda x: x.cast("double"))
     bad = F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(~bad & (F.size(numbers) > 0), F.transform(numbers, lambda x: F.floor(x * scale).cast("long")))
+    return F.when(
+        ~bad & (F.size(numbers) > 0),
+        F.transform(numbers, lambda x: F.floor(x * scale).cast("long")),
+    )
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
@@ -99,8 +106,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    left = queries.select("*", width, dealt(F.col("vec_id"), blocks).alias("block"), every(shards).alias("shard"))
-    right = candidates.select("*", width, dealt(F.col("vec_id"), shards).alias("shard"), every(blocks).alias("block"))
+    left = queries.select(
+        "*", width, dealt(F.col("vec_id"), blocks).alias("block"), every(shards).alias("shard")
+    )
+    right = candidates.select(
+        "*", width, dealt(F.col("vec_id"), shards).alias("shard"), every(blocks).alias("block")
+    )
 
     def search(key: tuple, asked: pa.Table, there: pa.Table) -> pa.Table:
         size = key[0].as_py()
@@ -110,7 +121,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
             for own, query in zip(asked["vec_id"].to_numpy(), _matrix(asked["vector"], size)):
                 ids, scores = lists.top(query, own, k)
                 found.append((np.full(len(ids), own), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.array([], np.int64)] * 3
+        columns = [
+            np.concatenate(c) for c in zip(*found)
+        ] if found else [np.array([], np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     keys = ("width", "shard", "block")
@@ -120,4 +133,6 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score"
+    )

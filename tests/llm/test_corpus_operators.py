@@ -42,8 +42,14 @@ def made_up_rows():
         return " ".join(rnd.choices(vocabulary, k=n))
 
     passage, base = text(60), text(200)
-    texts = [None, "", " \t\n", "one", "Two words", base, base, base.upper(), base + " end", text(9000)]
-    texts += [text(rnd.randint(5, 80)) + "\n" + passage + "\n" + text(rnd.randint(0, 80)) for _ in range(30)]
+    texts = [
+        None, "", " \t\n", "one", "Two words", base, base, base.upper(), base + " end", text(9000)
+    ]
+    texts += [
+        text(
+            rnd.randint(5, 80)
+        ) + "\n" + passage + "\n" + text(rnd.randint(0, 80)) for _ in range(30)
+    ]
     texts += ["\n".join([text(6)] * 5) for _ in range(5)] + ["aaaa" * 300, "a b " * 200]
     rows = [(i * 3, t, f"s{i % 4}" if i % 7 else None, "clash") for i, t in enumerate(texts)]
     return rows + [rows[5], rows[12], (None, base, "s1", None), (None, "no id", None, None)]
@@ -78,7 +84,9 @@ def test_quality_measures_match_plain_counts(docs, rows, nothing):
         for i, w in enumerate(windows):
             covered |= set(range(i, i + 5)) if counts[w] > 1 else set()
         failed = len(tokens) < 10 or 100 * len(covered) > 20 * len(tokens)
-        return len(tokens), sum(map(len, tokens)), len(lines) - len(set(lines)), len(covered), failed
+        return len(tokens), sum(
+            map(len, tokens)
+        ), len(lines) - len(set(lines)), len(covered), failed
 
     out = quality.quality_report(docs)
     got = by_id(out, "n_words", "word_chars", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -101,15 +109,21 @@ def test_lines_of_many_documents_of_a_host_deplete_them(spark):
 
 def test_copies_of_one_text_are_no_boilerplate(spark):
     text = " ".join(f"word{j}" for j in range(50))
-    table = spark.createDataFrame([(i, text, "host") for i in range(90)], "doc_id long, text string, source string")
+    table = spark.createDataFrame(
+        [(i, text, "host") for i in range(90)], "doc_id long, text string, source string"
+    )
     assert quality.keep_good_documents(table).count() == 90
 
 
 def test_mix_meets_targets_and_keeps_documents_whole(docs, rows, nothing):
     out = mixing.mix_report(docs).collect()
-    assert Counter((r.doc_id, r.size) for r in out) == Counter((r[0], len(re.findall(WORD, r[1] or ""))) for r in rows)
+    assert Counter((r.doc_id, r.size) for r in out) == Counter(
+        (r[0], len(re.findall(WORD, r[1] or ""))) for r in rows
+    )
     assert all(r.copies in (0, 1, 2) and r.taken == r.copies * r.size for r in out)
-    assert out == mixing.mix_report(docs).collect() or Counter(out) == Counter(mixing.mix_report(docs).collect())
+    assert out == mixing.mix_report(docs).collect() or Counter(out) == Counter(
+        mixing.mix_report(docs).collect()
+    )
     assert mixing.mix_report(nothing).count() == 0
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
@@ -138,9 +152,13 @@ def test_targets_reshare_what_exceeds_a_source(spark):
 
 
 def test_mix_of_equal_documents_is_close_and_unbiased(spark):
-    table = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'a', 'b') as source", "10L as size")
+    table = spark.range(3000).selectExpr(
+        "id as doc_id", "if(id % 3 = 0, 'a', 'b') as source", "10L as size"
+    )
     drawn = mixing.draw_copies(table)
-    for r in drawn.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect():
+    for r in drawn.groupBy("source", "target").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("taken")
+    ).collect():
         assert abs(r.taken - r.target) <= 20
 
 
@@ -160,7 +178,9 @@ def test_repeated_passages_match_a_search_of_every_string(docs, rows, nothing):
         return len(t), int(gone.sum()), spans, bytes(b for b, g in zip(t, gone) if not g)
 
     out = repeated_passages.remove_repeated_passages(docs)
-    got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out.collect())
+    got = Counter(
+        (r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out.collect()
+    )
     assert got == Counter((r[0], *expected(*t)) for r, t in zip(rows, texts))
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
@@ -175,24 +195,36 @@ def test_tokens_equal_those_of_the_published_encoder(docs, rows, nothing):
     for r in rows:
         ids = theirs.encode_ordinary(r[1] or "")
         expected[r[0], len(ids), struct.pack(f"<{len(ids)}I", *ids), (r[1] or "").encode()] += 1
-    assert Counter((r.doc_id, r.n_tokens, bytes(r.ids), bytes(r.decoded)) for r in out.collect()) == expected
+    assert Counter(
+        (r.doc_id, r.n_tokens, bytes(r.ids), bytes(r.decoded)) for r in out.collect()
+    ) == expected
     assert byte_bpe.encode_texts(nothing, RANKS).count() == 0
 
     coder, rnd = byte_bpe.ByteBpe(byte_bpe.read_ranks(RANKS)), random.Random(1)
     for _ in range(500):
-        text = "".join(rnd.choices("ab '\t\n\x1c\x85\u00a0éſ٣½😀<|endoftext|>", k=rnd.randint(0, 40)))
+        text = "".join(
+            rnd.choices("ab '\t\n\x1c\x85\u00a0éſ٣½😀<|endoftext|>", k=rnd.randint(0, 40))
+        )
         ids = theirs.encode_ordinary(text)
         assert coder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
 
 
 def certain_spans(text):
     def luhn(digits):
-        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return sum(
+            sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))
+        ) % 10 == 0
 
     checks = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
-        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub(r"\D", "", m)) <= 19 and luhn(re.sub(r"\D", "", m))),
+        "ip": (
+            r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+            lambda m: all(int(p) < 256 for p in m.split(".")),
+        ),
+        "card": (
+            r"[0-9]([\x20-]?[0-9])+",
+            lambda m: 12 <= len(re.sub(r"\D", "", m)) <= 19 and luhn(re.sub(r"\D", "", m)),
+        ),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15),
     }
     found = [(m.start(), n, m.end(), kind) for n, (kind, (p, ok)) in enumerate(checks.items()) for m in re.finditer(p, text) if ok(m[0])]
@@ -203,7 +235,9 @@ def test_certain_personal_data_equals_a_plain_search():
     rnd = random.Random(2)
     for _ in range(20_000):
         text = "".join(rnd.choices("aB1._%+-@@..  ()125", k=rnd.randint(0, 50)))
-        assert [s[:3] for s in personal_data.find_spans(text) if s.kind in personal_data.CERTAIN] == certain_spans(text)
+        assert [
+            s[:3] for s in personal_data.find_spans(text) if s.kind in personal_data.CERTAIN
+        ] == certain_spans(text)
 
 
 def test_checksums_and_context_decide_on_likely_personal_data(spark):
@@ -218,7 +252,9 @@ def test_checksums_and_context_decide_on_likely_personal_data(spark):
     }
     for text, kinds in texts.items():
         assert [s.kind for s in personal_data.find_spans(text)] == kinds, text
-    rows = spark.createDataFrame([(1, "mail a@b.example now", 20), (2, None, None)], "doc_id long, text string, n_chars long")
+    rows = spark.createDataFrame(
+        [(1, "mail a@b.example now", 20), (2, None, None)], "doc_id long, text string, n_chars long"
+    )
     redacted = personal_data.redact_documents(rows)
     assert redacted.columns == rows.columns
     assert sorted(map(tuple, redacted.collect())) == [(1, "mail <EMAIL> now", 16), (2, None, None)]
@@ -234,7 +270,9 @@ def test_personal_data_digest(docs, rows, nothing):
 def test_simhash_components_match_all_pairs(docs, rows, nothing):
     def fingerprint(text):
         tokens = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        shingles = [" ".join(tokens[i : i + 3]) for i in range(max(1, len(tokens) - 2))] if tokens else []
+        shingles = [
+            " ".join(tokens[i : i + 3]) for i in range(max(1, len(tokens) - 2))
+        ] if tokens else []
         hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
         return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
@@ -243,7 +281,11 @@ def test_simhash_components_match_all_pairs(docs, rows, nothing):
     for _ in rows:
         for i, a in enumerate(prints):
             group[i] = min(group[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= 3)
-    least = {g: min((r[0] for r, x in zip(rows, group) if x == g and r[0] is not None), default=None) for g in group}
+    least = {
+        g: min(
+            (r[0] for r, x in zip(rows, group) if x == g and r[0] is not None), default=None
+        ) for g in group
+    }
     expected = Counter((r[0], f"{p:016x}", least[g]) for r, p, g in zip(rows, prints, group))
     assert by_id(simhash.near_duplicates(docs), "fingerprint", "component_id") == expected
     assert simhash.near_duplicates(nothing).count() == 0
@@ -257,7 +299,9 @@ def test_trie_join_finds_all_links(cut):
     rng = np.random.default_rng(3)
     near = [int(b) ^ (1 << int(i)) ^ (1 << int(j)) for b in rng.integers(0, 2**63, 40) for i, j in rng.integers(0, 63, (20, 2))]
     values = np.array(sorted(set(near)), np.uint64)
-    side = (values >> np.uint64(62)).astype(np.int64) + 1 if cut else np.zeros(len(values), np.int64)
+    side = (
+        values >> np.uint64(62)
+    ).astype(np.int64) + 1 if cut else np.zeros(len(values), np.int64)
     label = simhash.linked(values, np.zeros(len(values), np.int64), side, 3)
     group = np.arange(len(values))
     close = np.bitwise_count(values[:, None] ^ values) <= 3
@@ -273,8 +317,16 @@ def test_trie_join_finds_all_links(cut):
 def test_large_subtrees_are_cut_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SUBTREE", 3)
     rng = np.random.default_rng(4)
-    values = sorted({int(b) ^ (1 << int(i)) for b in rng.integers(0, 2**40, 30) for i in rng.integers(0, 44, 12)})
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "print long")).collect()
+    values = sorted(
+        {
+            int(b) ^ (1 << int(i)) for b in rng.integers(
+                0, 2**40, 30
+            ) for i in rng.integers(0, 44, 12)
+        }
+    )
+    links = simhash.near_links(
+        spark.createDataFrame([(v,) for v in values], "print long")
+    ).collect()
     group = {v: v for v in values}
 
     def root(v):
@@ -291,7 +343,9 @@ def test_large_subtrees_are_cut_without_losing_links(spark, monkeypatch):
 def test_top_k_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-9, 9, (700, 6)).astype(float).tolist()
-    rows = [(i, v) for i, v in enumerate(vectors)] + [(700, vectors[3]), (701, None), (702, [0.0] * 6), (703, [1.0, 2.0]), (704, [])]
+    rows = [(i, v) for i, v in enumerate(vectors)] + [
+        (700, vectors[3]), (701, None), (702, [0.0] * 6), (703, [1.0, 2.0]), (704, [])
+    ]
     table = spark.createDataFrame(rows, "id long, embedding array<double>").select(
         F.col("id").alias("vec_id"), topk.whole_vector(F.col("embedding"), scale=1).alias("vector")
     )
@@ -300,21 +354,29 @@ def test_top_k_equals_sorting_all_scores(spark):
     expected = set()
     for q, a in usable:
         if q % 50 == 0 or q >= 700:
-            scores = sorted((-int(np.dot(a, b)), i) for i, b in usable if i != q and len(a) == len(b))
+            scores = sorted(
+                (-int(np.dot(a, b)), i) for i, b in usable if i != q and len(a) == len(b)
+            )
             expected |= {(q, n, i, -s) for n, (s, i) in enumerate(scores[:10], 1)}
     assert {tuple(r) for r in out.collect()} == expected
     assert topk.top_k(table.where("false"), table, 10).count() == 0
 
 
 def test_vectors_with_gaps_take_no_part(spark):
-    rows = [(1, [1.0, None]), (2, [float("nan"), 1.0]), (3, [float("inf"), 1.0]), (4, [0.0009, -0.0001])]
-    table = spark.createDataFrame(rows, "id int, v array<float>").select("id", topk.whole_vector(F.col("v")).alias("w"))
+    rows = [
+        (1, [1.0, None]), (2, [float("nan"), 1.0]), (3, [float("inf"), 1.0]), (4, [0.0009, -0.0001])
+    ]
+    table = spark.createDataFrame(rows, "id int, v array<float>").select(
+        "id", topk.whole_vector(F.col("v")).alias("w")
+    )
     assert {r.id: r.w for r in table.collect()} == {1: None, 2: None, 3: None, 4: [0, -1]}
 
 
 def test_language_model_equals_a_plain_one(docs, rows, nothing):
     def tokens(text):
-        return ["<s>", *re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), "</s>"]
+        return [
+            "<s>", *re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), "</s>"
+        ]
 
     def held(i):
         return zlib.crc32(("" if i is None else str(i)).encode()) % 5 == 1
@@ -349,16 +411,25 @@ def test_page_text_leaves_furniture_out(spark):
     def page(n, body):
         return f"""<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style></head><body><header>Logo</header>
         <nav><a href=/>Home</a></nav><div id="cookie-notice">We use cookies</div><div class="wrap">
-        <div class="post-{n} text">{body}<div class="ads">Buy!</div></div><ul class="comments"><li>I disagree at length with it all</ul>
+        <div class="post-{n} text">{
+            body
+        }<div class="ads">Buy!</div></div><ul class="comments"><li>I disagree at length with it all</ul>
         <aside>More</aside></div><form>Name</form><script>var a = "</p>";</script><footer>&copy; us</footer>"""
 
     body = "<h1>Title &amp; more</h1><p>First <b>bold</b>\n  word.<p>Second<br>line<ul><li>a<li>b</ul>"
     rows = [(n, f"https://Host.example:80/{n}", page(n, body)) for n in range(3)]
-    rows += [(3, "https://host.example/3", page(3, "<p>x")), (4, None, None), (5, "bad", ""), (6, "x://y", "<p>only text</b></div>")]
+    rows += [
+        (3, "https://host.example/3", page(3, "<p>x")),
+        (4, None, None),
+        (5, "bad", ""),
+        (6, "x://y", "<p>only text</b></div>"),
+    ]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: (r.text, r.n_chars) for r in html_text.extract_pages(table).collect()}
     text = "Title & more First bold word. Second line a b"
-    assert got == {n: (text, len(text)) for n in range(3)} | {3: ("x", 1), 4: ("", 0), 5: ("", 0), 6: ("only text", 9)}
+    assert got == {n: (text, len(text)) for n in range(3)} | {
+        3: ("x", 1), 4: ("", 0), 5: ("", 0), 6: ("only text", 9)
+    }
     assert html_text.extract_pages(table.where("false")).count() == 0
 
 
