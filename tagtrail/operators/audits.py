@@ -48,7 +48,9 @@ def unknown_city_ids(records: DataFrame, cities: DataFrame) -> DataFrame:
 
 def late_log_records(records: DataFrame) -> DataFrame:
     """Records whose day is earlier than the day in their file's name, with days late."""
-    with_file_day = records.select("file", "line_no", "day", file_day(F.col("file")).alias("file_day"))
+    with_file_day = records.select(
+        "file", "line_no", "day", file_day(F.col("file")).alias("file_day")
+    )
     return with_file_day.where(F.col("day") < F.col("file_day")).select(
         "file",
         "line_no",
@@ -133,7 +135,9 @@ def event_city_coverage(entries: DataFrame, cities: DataFrame) -> DataFrame:
     per_text = entries.where(F.col("city").isNotNull()).groupBy("city").agg(
         F.count(F.lit(1)).alias("entries")
     )
-    known = cities.select(F.lower("city").alias("_folded")).distinct().withColumn("known", F.lit(True))
+    known = cities.select(
+        F.lower("city").alias("_folded")
+    ).distinct().withColumn("known", F.lit(True))
     return per_text.withColumn("_folded", folded).join(known, "_folded", "left").select(
         "city", "entries", F.coalesce("known", F.lit(False)).alias("known")
     )

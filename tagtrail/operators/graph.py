@@ -28,7 +28,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of each node to the smallest node of its neighbourhood."""
     directed = _both_ways(edges)
-    least, _ = broadcast_if_small(directed.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")))
+    least, _ = broadcast_if_small(
+        directed.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    )
     return (
         directed.where(F.col("dst") > F.col("src"))
         .join(least, "src")

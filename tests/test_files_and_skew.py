@@ -22,7 +22,13 @@ from tagtrail.sources.text_lines import scan_text_lines
 
 
 def listing(name, attending=5, start=None):
-    return {"id": name, "name": name, "description": f"{name} {name} day", "attending_count": attending, "start_time": start}
+    return {
+        "id": name,
+        "name": name,
+        "description": f"{name} {name} day",
+        "attending_count": attending,
+        "start_time": start,
+    }
 
 
 def test_pages_in_equally_named_files_stay_apart(spark, tmp_path):
@@ -46,7 +52,9 @@ def test_undated_groups_keep_their_words(spark):
     )
     keywords = spark.createDataFrame([("car",), ("Car",), ("red",)], "keyword string")
     report = event_report.keyword_event_report(keywords, entries, default_day=None).collect()
-    got = {r.keyword: (r.day, r.total_attendance, [(w.word, w.n) for w in r.top_words]) for r in report}
+    got = {
+        r.keyword: (r.day, r.total_attendance, [(w.word, w.n) for w in r.top_words]) for r in report
+    }
     several = (None, 6, [("car", 3), ("auto", 1), ("red", 1)])
     assert got == {"car": several, "Car": several, "red": (None, 2, [("car", 1), ("red", 1)])}
 
@@ -63,9 +71,14 @@ def test_sample_does_not_depend_on_how_files_are_split(spark, small_folder):
 
 
 def test_quarantined_dictionary_lines_keep_file_and_position(spark):
-    lines = spark.createDataFrame([("t.txt", 1, "ID Value"), ("t.txt", 2, "7 car"), ("t.txt", 3, "x")], "file string, line_no long, line string")
+    lines = spark.createDataFrame(
+        [("t.txt", 1, "ID Value"), ("t.txt", 2, "7 car"), ("t.txt", 3, "x")],
+        "file string, line_no long, line string",
+    )
     bad = dictionaries.dictionary_quarantine(lines, "tag").collect()
-    assert [(r.source, r.file, r.line_no, r.reason) for r in bad] == [("tag", "t.txt", 3, "too_few_fields")]
+    assert [
+        (r.source, r.file, r.line_no, r.reason) for r in bad
+    ] == [("tag", "t.txt", 3, "too_few_fields")]
     assert dictionaries.load_tag_dictionary(lines).count() == 1
     with pytest.raises(Exception, match="malformed dictionary line"):
         dictionaries.load_tag_dictionary(lines, on_malformed="fail").collect()
@@ -83,15 +96,26 @@ def test_run_from_text_files_equals_the_run_over_tables(spark, tmp_path):
     }
     for name, lines in texts.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
-    pages = [{"page_id": n, "data": [listing(k), None]} for n, k in enumerate(["car", "music", "car"])]
+    pages = [
+        {"page_id": n, "data": [listing(k), None]} for n, k in enumerate(["car", "music", "car"])
+    ]
     (tmp_path / "pages").write_text("".join(json.dumps(p) + "\n" for p in pages))
     paths = [str(tmp_path / name) for name in (*texts, "pages")]
     out = keyword_batch_from_files(spark, *paths, BatchOutputs(str(tmp_path / "out")))
     tables = [
-        spark.createDataFrame([(name, n, line) for n, line in enumerate(lines, 1)], "file string, line_no long, line string")
+        spark.createDataFrame(
+            [(name, n, line) for n, line in enumerate(lines, 1)],
+            "file string, line_no long, line string",
+        )
         for name, lines in texts.items()
     ]
-    expected = keyword_batch_run(spark, *tables, read_event_pages_json(spark, paths[3]), BatchOutputs(str(tmp_path / "tables")), show_preview=False)
+    expected = keyword_batch_run(
+        spark,
+        *tables,
+        read_event_pages_json(spark, paths[3]),
+        BatchOutputs(str(tmp_path / "tables")),
+        show_preview=False,
+    )
     assert sorted(out.collect()) == sorted(expected.collect())
     assert out.where("report = 'events'").count() == 2
     bad = spark.read.parquet(str(tmp_path / "out/dictionary_quarantine")).collect()
@@ -123,7 +147,9 @@ def test_a_busy_tag_is_split_over_several_tasks(spark):
             F.lit("f").alias("file"), F.col("id").alias("line_no"),
             F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("tag_id"),
         )
-        lines = spark.range(5_000).selectExpr("'t' as file", "id as line_no", "concat(id, ' car,boat') as line")
+        lines = spark.range(5_000).selectExpr(
+            "'t' as file", "id as line_no", "concat(id, ' car,boat') as line"
+        )
         joined = logs.lookup_keywords(records, materialize(dictionaries.load_tag_dictionary(lines)))
         assert len(joined.collect()) == 200_000
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
@@ -133,8 +159,12 @@ def test_a_busy_tag_is_split_over_several_tasks(spark):
 
 
 def test_only_hashes_and_places_of_log_lines_are_shuffled(spark, small_folder):
-    lines = Inputs(spark, small_folder).log_lines.withColumn("line", F.concat("line", F.repeat(F.lit(" x"), 50)))
-    assert duplicate_log_lines(lines).count() == lines.groupBy("line").count().where("count > 1").count()
+    lines = Inputs(spark, small_folder).log_lines.withColumn(
+        "line", F.concat("line", F.repeat(F.lit(" x"), 50))
+    )
+    assert duplicate_log_lines(lines).count() == lines.groupBy("line").count().where(
+        "count > 1"
+    ).count()
 
 
 def test_nested_listings_are_sorted_and_may_be_empty(spark):
@@ -143,12 +173,19 @@ def test_nested_listings_are_sorted_and_may_be_empty(spark):
         [("car", i, "n", "d", 1, datetime(2016, 10, 1).date(), "c") for i in ("b", "a", "a")],
         "keyword string, id string, name string, description string, attending_count long, day date, city string",
     )
-    got = {r.keyword: [e.id for e in r.events] for r in events.events_by_keyword(keywords, found).collect()}
+    got = {
+        r.keyword: [
+            e.id for e in r.events
+        ] for r in events.events_by_keyword(keywords, found).collect()
+    }
     assert got == {"car": ["a", "a", "b"], "none": []}
 
 
 def test_word_count_map_holds_every_word(spark):
-    counts = spark.createDataFrame([("k", "d", "c", f"w{i}", i) for i in range(30)], "keyword string, day string, city string, word string, n long")
+    counts = spark.createDataFrame(
+        [("k", "d", "c", f"w{i}", i) for i in range(30)],
+        "keyword string, day string, city string, word string, n long",
+    )
     assert words.word_count_map(counts).collect()[0].word_counts == {f"w{i}": i for i in range(30)}
 
 
@@ -156,5 +193,7 @@ def test_preview_shows_fifteen_records_of_the_log(spark, small_folder):
     rows = jobs.preview_logs(spark, small_folder).collect()
     everything = {(r.file, r.line_no) for r in jobs.enrich_logs(spark, small_folder).collect()}
     assert len(rows) == 15 and {(r.file, r.line_no) for r in rows} <= everything
-    ordered = logs.preview_logs(jobs.enrich_logs(spark, small_folder), 3, ["file", "line_no"]).collect()
+    ordered = logs.preview_logs(
+        jobs.enrich_logs(spark, small_folder), 3, ["file", "line_no"]
+    ).collect()
     assert [(r.file, r.line_no) for r in ordered] == sorted((r.file, r.line_no) for r in ordered)
