@@ -56,11 +56,13 @@ FURNITURE_ROLES = {
 }
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|header|masthead|footer|sidebar|side|widget\w*|related|recommended|share|sharing|social|cookies?|consent"
+    r"|footer|sidebar|side|widget\w*|related|recommended|share|sharing|social|cookies?|consent"
     r"|notice|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|comments?|respond|replies|disqus|pager"
     r"|pagination|tags|toolbar|legal|copyright)(?:$|[\s_-])",
     re.I,
 )
+HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|entry|post|story)(?:$|[\s_-])", re.I)
 #: An open <p> ends where one of these begins; items of a list or table end each other.
 ENDS_PARAGRAPH = {
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2",
@@ -110,12 +112,12 @@ def _open(tag: str, attributes: str, parent: Node | None) -> Node:
         or "display:none" in values.get("style", "").replace(" ", "").lower()
         or (tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAMES.search(names)))
     )
-    if tag == "header":
+    if tag == "header" or HEADER_NAMES.search(names):
         # the header of an article holds its title, that of a page its logo and menu
         node = parent
         while node and node.tag not in ("article", "main"):
             node = node.parent
-        hidden = hidden or node is None
+        hidden = hidden or not (node or ARTICLE_NAMES.search(names))
     classes = sorted(re.sub(r"\d+", "0", values.get("class", "")).split())
     return Node(tag, ".".join([tag, *classes]), parent, hidden)
 
