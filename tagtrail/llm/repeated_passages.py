@@ -31,8 +31,8 @@ from tagtrail.llm.tables import keep
 WINDOW = 50
 GRAM = 16
 NAME_BITS = 56
-#: Shards that sort suffixes, for each shard that counts names.
-SORTING_SHARDS = 2
+#: Shards that sort suffixes, for each shard that counts names; sorting is fastest below 2**21 bytes.
+SORTING_SHARDS = 4
 LAST_ID = 2**63 - 1
 
 
