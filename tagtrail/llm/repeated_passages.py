@@ -158,14 +158,18 @@ def earlier_matches(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
     owner = owners[by_owner[first]]
     lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
     windows = lengths - WINDOW + 1
-    order, rank = _suffix_groups(np.frombuffer(b"".join(numbers), np.uint8), _window_positions(lengths))
+    order, rank = _suffix_groups(
+        np.frombuffer(b"".join(numbers), np.uint8), _window_positions(lengths)
+    )
     of_window = np.repeat(owner, windows)
     group_start = np.flatnonzero(np.diff(rank[order].astype(np.int64), prepend=-1))
     earliest = of_window[order[group_start]]
     matched = earliest[rank.astype(np.int64)] < of_window
     counts = windows[number]
     shift = (np.cumsum(windows) - windows)[number] - (np.cumsum(counts) - counts)
-    return np.repeat(owner[number] < owners, counts) | matched[np.arange(counts.sum()) + np.repeat(shift, counts)]
+    return np.repeat(owner[number] < owners, counts) | matched[
+        np.arange(counts.sum()) + np.repeat(shift, counts)
+    ]
 
 
 def _name_answers(asked: pa.Table) -> pa.Table:
@@ -176,7 +180,14 @@ def _name_answers(asked: pa.Table) -> pa.Table:
     several = np.bincount(inverse, 1 + flags, len(distinct)) > 1
     ends = np.cumsum([len(x) for x in names])[:-1]
     answers = [squeeze(part.astype("u1")) for part in np.split(several[inverse], ends)]
-    return pa.table({"block": asked["block"], "kind": pa.array([0] * len(answers), pa.int32()), "shard": asked["shard"], "data": answers})
+    return pa.table(
+        {
+            "block": asked["block"],
+            "kind": pa.array([0] * len(answers), pa.int32()),
+            "shard": asked["shard"],
+            "data": answers,
+        }
+    )
 
 
 def _match_answers(sent: pa.Table) -> pa.Table:
@@ -191,7 +202,14 @@ def _match_answers(sent: pa.Table) -> pa.Table:
         windows.append(int((sizes - WINDOW + 1).sum()))
     matched = earlier_matches(texts, np.concatenate(owners))
     answers = [squeeze(np.packbits(part)) for part in np.split(matched, np.cumsum(windows)[:-1])]
-    return pa.table({"block": sent["block"], "kind": pa.array([1] * len(answers), pa.int32()), "shard": sent["shard"], "data": answers})
+    return pa.table(
+        {
+            "block": sent["block"],
+            "kind": pa.array([1] * len(answers), pa.int32()),
+            "shard": sent["shard"],
+            "data": answers,
+        }
+    )
 
 
 def _told(answers: pa.Table, kind: int) -> list[bytes]:
@@ -217,7 +235,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     ids = F.col("doc_id").cast("long")
     blocks = pack(
-        docs.select(ids.alias("doc_id"), F.coalesce(ids, F.lit(LAST_ID)).alias("order"), "text"), "passage-blocks"
+        docs.select(
+            ids.alias("doc_id"), F.coalesce(ids, F.lit(LAST_ID)).alias("order"), "text"
+        ), "passage-blocks"
     )
     shards = shard_count(text_bytes(blocks))
     sorting = shards * SORTING_SHARDS
@@ -233,7 +253,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                         "shard": pa.array([i for i, _, _ in parts], pa.int32()),
                         "block": pa.array([block] * len(parts), pa.int64()),
                         "names": pa.array([squeeze(np.diff(names[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
-                        "several": pa.array([squeeze(several[a:b].astype("u1")) for _, a, b in parts], pa.binary()),
+                        "several": pa.array(
+                            [squeeze(several[a:b].astype("u1")) for _, a, b in parts], pa.binary()
+                        ),
                     }
                 )
 
@@ -246,7 +268,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         rows = []
         for i, (a, b) in enumerate(zip(edges, edges[1:])):
             if b > a:
-                texts = [pieces.data[s : s + n] for s, n in zip(begin[a:b].tolist(), sizes[a:b].tolist())]
+                texts = [
+                    pieces.data[s : s + n] for s, n in zip(begin[a:b].tolist(), sizes[a:b].tolist())
+                ]
                 rows.append(
                     {
                         "shard": i,
@@ -256,7 +280,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                         "data": zstandard.compress(b"".join(texts), 3),
                     }
                 )
-        kinds = [("shard", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("lengths", "ids", "data"))]
+        kinds = [
+            ("shard", pa.int32()),
+            ("block", pa.int64()),
+            *((c, pa.binary()) for c in ("lengths", "ids", "data")),
+        ]
         return pa.Table.from_pylist(rows, pa.schema(kinds))
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -273,14 +301,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             counts = pieces.windows[firsts]
             edges = shard_edges(pieces.name[firsts], sorting, NAME_BITS)
             sums = [int(counts[a:b].sum()) for a, b in zip(edges, edges[1:]) if b > a]
-            bits = [np.unpackbits(expand(x, "u1"), count=n) for x, n in zip(_told(answers, 1), sums)]
+            bits = [
+                np.unpackbits(expand(x, "u1"), count=n) for x, n in zip(_told(answers, 1), sums)
+            ]
             matched = np.concatenate(bits) > 0
             # every copy of a piece in its first document gets that piece's answer
             own = chosen[~later]
             at = (np.cumsum(counts) - counts)[number[~later]]
             sizes = pieces.windows[own]
             offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            begin = (np.repeat(pieces.start[own], sizes) + offset)[matched[np.repeat(at, sizes) + offset]]
+            begin = (
+                np.repeat(pieces.start[own], sizes) + offset
+            )[matched[np.repeat(at, sizes) + offset]]
             np.add.at(edge, begin, 1)
             np.add.at(edge, begin + WINDOW, -1)
         gone = np.cumsum(edge[:-1]) > 0
@@ -302,7 +334,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         )
 
     texts = blocks.select("block", "data").groupBy("block")
-    asked = blocks.select("block", "data").mapInArrow(ask, "shard int, block long, names binary, several binary")
+    asked = blocks.select("block", "data").mapInArrow(
+        ask, "shard int, block long, names binary, several binary"
+    )
     named = keep(asked.groupBy("shard").applyInArrow(_name_answers, ANSWER), "passage-names")
     sent = texts.cogroup(named.groupBy("block")).applyInArrow(
         send, "shard int, block long, lengths binary, ids binary, data binary"
