@@ -1,14 +1,21 @@
 """Licences of files: notices and licence files matched to templates, then inherited by directory.
 
-Passages that speak of a licence are compared with the templates by the cosine of their TF-IDF
-vectors. In an ordinary file such a passage is its notice; the best passage of a licence file (LICENSE,
-COPYING and the like) holds for its directory. A file without a notice of its own takes the licence
-of the nearest directory above it.
+Every stretch of a text that is as long as a template is compared with it by the cosine of their TF-IDF
+vectors, across line breaks and comment marks. In an ordinary file the closest stretch is its notice;
+that of a licence file (LICENSE, COPYING and the like) holds for its directory. A file without a
+notice of its own takes the licence of the nearest directory above it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from collections import Counter
+from collections.abc import Iterator
+from math import log, sqrt
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.llm.tables import keep
@@ -45,11 +52,39 @@ NOTICES = [
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
     ),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    *(
+        (
+            license,
+            f"GNU {name} as published by the Free Software Foundation, either version {version} of the License",
+        )
+        for license, name, version in (
+            ("AGPL-3.0", "Affero General Public License", 3),
+            ("GPL-2.0", "General Public License", 2),
+            ("GPL-3.0", "General Public License", 3),
+            ("LGPL-3.0", "Lesser General Public License", 3),
+        )
+    ),
     ("proprietary", "All rights reserved."),
 ]
-SPEAKS_OF_LICENSE = r"(?i)licen[sc]e|copyright|copying|rights reserved|public domain|redistribution|spdx"
+#: Reserved rights stand beside most grants, so they count only in a text that grants nothing.
+RESERVED = "proprietary"
+SPEAKS_OF_LICENSE = re.compile(
+    r"licen[sc]e|copyright|copying|rights reserved|public domain|redistribution|spdx", re.I
+)
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|copyright|notice)([.-][^/]*)?$"
-LEAST_COSINE = 0.5
+#: For any stretch of text; parts of short templates, such as "all rights", are common phrases.
+LEAST_COSINE = 0.65
+#: For a whole line that speaks of a licence, such as a heading.
+LEAST_LINE_COSINE = 0.5
+#: Words, where version numbers stay whole; all comment marks but these three fall between them.
+TOKEN = re.compile(r"[^\W_]+(?:\.+[^\W_]+)*")
+COMMENT_WORD = re.compile(r"^[ \t]*(?:rem|dnl|c)[ \t]", re.M)
+#: Characters of text that are compared at once.
+CHUNK = 1 << 20
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
@@ -57,58 +92,142 @@ def notice_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license string, template string")
 
 
-def _terms(text: Column) -> Column:
-    """Words and pairs of neighbouring words in lower case; version numbers stay whole."""
-    tokens = F.filter(
-        F.split(F.lower(text), r"[^\p{L}\p{N}.]+"), lambda w: F.btrim(w, F.lit(".")) != ""
-    )
-    tokens = F.transform(tokens, lambda w: F.btrim(w, F.lit(".")))
-    pairs = F.zip_with(tokens, F.slice(tokens, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(tokens, F.slice(pairs, 1, F.greatest(F.size(tokens) - 1, F.lit(0))))
+def _tokens(text: str) -> list[str]:
+    return TOKEN.findall(COMMENT_WORD.sub("", text.lower()))
 
 
-def _weights(rows: DataFrame, text: str, idf: DataFrame) -> DataFrame:
-    """Sparse TF-IDF vectors of length 1: the text, ``term``, ``weight``; new terms weigh most."""
-    counts = rows.select(
-        text, F.explode(_terms(F.col(text))).alias("term")
-    ).groupBy(text, "term").count()
-    highest = idf.agg(F.max("idf").alias("highest"))
-    raw = counts.join(F.broadcast(idf), "term", "left").crossJoin(F.broadcast(highest))
-    raw = raw.select(text, "term", (F.col("count") * F.coalesce("idf", "highest")).alias("weight"))
-    norms = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(text)))
-    return raw.select(text, "term", (F.col("weight") / norms).alias("weight"))
+def _terms(tokens: list[str]) -> Counter:
+    """Words and pairs of neighbouring words."""
+    return Counter(tokens) + Counter(zip(tokens, tokens[1:]))
 
 
-def match_passages(
-    passages: DataFrame, templates: DataFrame, least: float = LEAST_COSINE
-) -> DataFrame:
-    """The closest template of each distinct ``passage``: ``passage``, ``license``, ``cosine``.
+class Notices:
+    """Templates as TF-IDF vectors, and the search for the closest one in texts."""
 
-    ``templates`` is a short list that does not grow with the corpus; its terms are broadcast.
-    """
-    templates = templates.where("template is not null")
-    total = templates.agg(F.count(F.lit(1)).alias("total"))
-    seen = templates.select(
-        "template", F.explode(_terms(F.col("template"))).alias("term")
-    ).distinct()
-    idf = keep(
-        seen.groupBy("term").count().crossJoin(total)
-        .select("term", (F.log((F.col("total") + 1) / (F.col("count") + 1)) + 1).alias("idf")),
-        "license-terms",
-    )
-    vectors = _weights(templates.select("template").distinct(), "template", idf)
-    known = keep(vectors.join(templates, "template"), "license-templates")
-    texts = _weights(passages.select("passage").distinct(), "passage", idf)
-    cosine = (
-        texts.withColumnRenamed("weight", "own")
-        .join(F.broadcast(known), "term")
-        .groupBy("passage", "template", "license")
-        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("cosine"))
-    )
-    best = cosine.groupBy("passage").agg(
-        F.min_by(F.struct("license", "cosine"), F.struct(-F.col("cosine"), "license")).alias("b")
+    def __init__(self, templates: list[tuple[str, str]]):
+        known = sorted({(t, lic) for lic, t in templates if t is not None and _tokens(t)})
+        self.licenses = [lic for _, lic in known]
+        self.sizes = [len(_tokens(t)) for t, _ in known]
+        terms = [_terms(_tokens(t)) for t, _ in known]
+        texts = {t: c for (t, _), c in zip(known, terms)}
+        seen = Counter(term for c in texts.values() for term in c)
+        self.idf = {t: log((len(texts) + 1) / (n + 1)) + 1 for t, n in seen.items()}
+        #: Terms of no template weigh most.
+        self.highest = max(self.idf.values(), default=1.0)
+        self.vectors = []
+        for counts in terms:
+            norm = sqrt(sum((n * self.idf[t]) ** 2 for t, n in counts.items()))
+            self.vectors.append({t: n * self.idf[t] / norm for t, n in counts.items()})
+        words = [t for t in self.idf if isinstance(t, str)]
+        pairs = [t for t in self.idf if not isinstance(t, str)]
+        self.words = {w: i for i, w in enumerate(words, 1)}
+        #: Numbers of the known pairs by the numbers of their words; 0 is any other.
+        self.pairs = np.zeros((len(words) + 1, len(words) + 1), np.int32)
+        for i, (a, b) in enumerate(pairs, 1):
+            self.pairs[self.words[a], self.words[b]] = i
+        self.squares = [
+            np.array([self.highest**2, *(self.idf[t] ** 2 for t in part)]) for part in (words, pairs)
+        ]
+        self.shares = [
+            [np.array([0.0, *(self.idf[t] * v.get(t, 0.0) for t in part)]) for part in (words, pairs)]
+            for v in self.vectors
+        ]
+
+    def cosine(self, tokens: list[str], template: int) -> float:
+        weights = {t: n * self.idf.get(t, self.highest) for t, n in _terms(tokens).items()}
+        vector = self.vectors[template]
+        norm = sqrt(sum(w * w for w in weights.values()))
+        return round(sum(w * vector.get(t, 0.0) for t, w in weights.items()) / norm, 9)
+
+    def closest(self, texts: list[str]) -> list[tuple[str, float] | None]:
+        """Licence and cosine of the notice in each text.
+
+        Sums over the terms of a stretch give its cosine as if no term occurred twice, which is never
+        too low. Only where that is high enough the cosine itself is worked out.
+        """
+        tokens: list[str] = []
+        ends, line_start, line_end = [], [], []
+        for text in texts:
+            for line in text.split("\n"):
+                found = _tokens(line)
+                if found and SPEAKS_OF_LICENSE.search(line):
+                    line_start.append(len(tokens))
+                    line_end.append(len(tokens) + len(found))
+                tokens += found
+            ends.append(len(tokens))
+        best: list[tuple | None] = [None] * len(texts)
+        if not tokens:
+            return best
+        word = np.fromiter((self.words.get(t, 0) for t in tokens), np.int32, len(tokens))
+        pair = self.pairs[word[:-1], word[1:]]
+
+        def sums(of_words: np.ndarray, of_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Sums over the words, and over the pairs, before each position."""
+            return (
+                np.concatenate([[0.0], np.cumsum(of_words[word])]),
+                np.concatenate([[0.0], np.cumsum(of_pairs[pair])]),
+            )
+
+        def between(total, start, end):
+            return total[0][end] - total[0][start] + total[1][end - 1] - total[1][start]
+
+        squares = sums(*self.squares)
+        last = np.array(ends)
+        first = np.concatenate([[0], last[:-1]])
+        owner = np.repeat(np.arange(len(texts)), last - first)
+
+        def stretches(start, end, least):
+            """The stretches, and what their shares must add up to."""
+            return start, end, least, (least - 1e-6) * np.sqrt(between(squares, start, end))
+
+        lines = stretches(np.array(line_start, np.int64), np.array(line_end, np.int64), LEAST_LINE_COSINE)
+        of_size = {}
+        for size in set(self.sizes):
+            # a text shorter than the template is one stretch
+            start = np.arange(len(tokens))
+            end = np.minimum(start + size, last[owner])
+            whole = (end - start == size) | (start == first[owner])
+            of_size[size] = stretches(start[whole], end[whole], LEAST_COSINE)
+        for template, size in enumerate(self.sizes):
+            shares = sums(*self.shares[template])
+            for a, b, least, needed in (of_size[size], lines):
+                high = between(shares, a, b) >= needed
+                for i, j in zip(a[high].tolist(), b[high].tolist()):
+                    cosine = self.cosine(tokens[i:j], template)
+                    if cosine >= least:
+                        license = self.licenses[template]
+                        rank = license == RESERVED, -cosine, license or ""
+                        text = owner[i]
+                        if best[text] is None or rank < best[text][0]:
+                            best[text] = rank, license, cosine
+        return [b and b[1:] for b in best]
+
+
+def _notices(files: DataFrame, templates: DataFrame) -> DataFrame:
+    """``path`` and ``own`` (license and cosine of the text's notice, or null) of every file."""
+    # a short list that does not grow with the corpus
+    known = [(r["license"], r["template"]) for r in templates.collect()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notices = Notices(known)
+        kind = pa.struct([("license", pa.string()), ("cosine", pa.float64())])
+        for batch in batches:
+            own, texts, size = [], [], 0
+            for value in batch.column("text"):
+                texts.append(value.as_py() or "")
+                size += len(texts[-1])
+                if size >= CHUNK:
+                    own += notices.closest(texts)
+                    texts, size = [], 0
+            own += notices.closest(texts)
+            found = [o and {"license": o[0], "cosine": o[1]} for o in own]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), pa.array(found, kind)], ["path", "own"]
+            )
+
+    return files.select("path", "text").mapInArrow(
+        run, "path string, own struct<license: string, cosine: double>"
     )
-    return best.where(F.col("b.cosine") >= least).select("passage", "b.*")
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -116,58 +235,38 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataF
 
     Returns path, license, cosine (of the passage that decided it) and found_in: the file's own path
     or the directory it inherits from ('' is the top). Files with none have nulls. Of several notices
-    the closest to a template counts, then the first by name. Null and empty texts have no notice;
-    files without a path inherit nothing; repeated rows are all returned; an empty table gives an
-    empty result; other columns play no part.
+    the closest to a template counts, then the first by name; reserved rights count only beside no
+    other. Null and empty texts have no notice; files without a path inherit nothing; repeated rows
+    are all returned; an empty table gives an empty result; other columns play no part.
     """
     templates = notice_templates(files.sparkSession) if templates is None else templates
-    lines = F.filter(F.split("text", r"\s*\n\s*"), lambda line: line.rlike(SPEAKS_OF_LICENSE))
-    passages = keep(
-        files.select(
-            "path",
-            F.xxhash64("text").alias("text_key"),
-            F.explode(F.array_distinct(lines)).alias("passage"),
-        ).distinct(),
-        "license-passages",
-    )
-    matched = keep(match_passages(passages, templates), "license-matches")
+    folder = F.regexp_replace("path", r"/?[^/]*$", "")
+    rows = keep(_notices(files, templates).withColumn("folder", folder), "own-licenses")
     closest = F.min_by(
-        F.struct("license", "cosine"), F.struct(-F.col("cosine"), "license")
+        "own", F.struct(F.col("own.license") == RESERVED, -F.col("own.cosine"), "own.license")
     ).alias("own")
-    own = keep(
-        passages.join(matched, "passage").groupBy("path", "text_key").agg(closest), "own-licenses"
-    )
-
-    folder = F.regexp_replace("path", r"/?[^/]*$", "")
     granted = (
-        own.where(F.col("path").rlike(LICENSE_FILE)).select(folder.alias("found_in"), "own.*")
-        .groupBy("found_in").agg(closest)
+        rows.where(F.col("own").isNotNull() & F.col("path").rlike(LICENSE_FILE))
+        .groupBy(F.col("folder").alias("found_in")).agg(closest)
     )
     parts = F.split("folder", "/")
     above = F.transform(
         F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/")
     )
     nearest = keep(
-        files.where("path is not null").select(folder.alias("folder")).distinct()
+        rows.where("path is not null").select("folder").distinct()
         .select("folder", F.explode(F.array_distinct(above)).alias("found_in"))
         .join(keep(granted, "directory-licenses"), "found_in")
         .groupBy("folder")
         .agg(F.max_by(F.struct("found_in", "own"), F.length("found_in")).alias("inherited")),
         "inherited-licenses",
     )
-    rows = files.select("path", folder.alias("folder"), F.xxhash64("text").alias("text_key"))
-    same = F.col("f.path").eqNullSafe(F.col("o.path")) & (
-        F.col("f.text_key") == F.col("o.text_key")
-    )
-    joined = rows.alias("f").join(own.alias("o"), same, "left").join(
-        nearest.alias("n"), "folder", "left"
-    )
-    chosen = F.coalesce("o.own", "n.inherited.own")
-    return joined.select(
-        "f.path",
+    chosen = F.coalesce("own", "inherited.own")
+    return rows.join(nearest, "folder", "left").select(
+        "path",
         chosen["license"].alias("license"),
         chosen["cosine"].alias("cosine"),
-        F.when(
-            F.col("o.own").isNotNull(), F.col("f.path")
-        ).otherwise(F.col("n.inherited.found_in")).alias("found_in"),
+        F.when(F.col("own").isNotNull(), F.col("path"))
+        .otherwise(F.col("inherited.found_in"))
+        .alias("found_in"),
     )

@@ -460,3 +460,36 @@ def test_licenses_are_matched_and_inherited(spark):
             (None, None, None),
         ]
     )
+
+
+def test_wrapped_license_notices_are_found(spark):
+    # made-up files around the usual wording of the licences
+    mit = """Copyright (c) 2020 Some One
+
+Permission is hereby granted, free of charge, to any person obtaining
+a copy of this software and associated documentation files, to deal
+in the Software without restriction."""
+    mpl = """/* This Source Code Form is subject to the terms of the
+ * Mozilla Public
+ * License, v. 2.0. If a copy of it was not distributed with this file, get one. */"""
+    bsd = """# Copyright 2020 Some One. All rights reserved.
+#
+# Redistribution and use in source and
+# binary forms, with or without modification,
+# are permitted provided that the conditions are met"""
+    gpl = """dnl it under the terms of the GNU General Public
+dnl License as published by the Free Software
+dnl Foundation, either version 3 of the License, or any later one"""
+    long = "word " * 300 + "licensed under the Apache License, Version 2.0 " + "more " * 300
+    rows = [
+        ("a/LICENSE", mit, "MIT"),
+        ("a/x.py", "code", "MIT"),
+        ("b/x.js", mpl, "MPL-2.0"),
+        ("c/x.sh", bsd, "BSD-3-Clause"),
+        ("d/x.m4", gpl, "GPL-3.0"),
+        ("e/x.txt", long, "Apache-2.0"),
+        ("f/x.txt", "he held all rights to the city and some of its licences", None),
+    ]
+    table = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    got = {r.path: r.license for r in licenses.scan_licenses(table).collect()}
+    assert got == {path: license for path, _, license in rows}
