@@ -2,8 +2,9 @@
 
 Each page's containers are scored by the text of their own blocks: long running text counts, links
 and page furniture do not. The path of the best container, written with tags and generalised
-classes, is the page's vote. Votes are added up per host in Spark, and every page is extracted
-again with the path that won on its host, if the page has it, and else with its own best container.
+classes, is the page's vote.
+Votes are added up per host in Spark, and every page is extracted again with the path that won on its
+host, if the page has it, and else with its own best container.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""")
 
 #: Elements whose content is no text of the page; it ends at their own end tag only.
-OPAQUE = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "math"}
+OPAQUE = {
+    "script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "annotation",
+    "annotation-xml",
+}
 VOID = {
     "area",
     "base",
@@ -46,23 +50,29 @@ VOID = {
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time",
-    "tt", "u", "var", "wbr", "big", "strike",
-}
-FURNITURE = {
-    "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "figcaption"
+    "tt", "u", "var", "wbr", "big", "strike", "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext",
+    "mspace", "mstyle", "mpadded", "mfrac", "msqrt", "mroot", "msub", "msup", "msubsup", "munder", "mover",
+    "munderover", "mmultiscripts", "mfenced", "menclose", "mtable", "mtr", "mtd",
 }
+FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
 FURNITURE_ROLES = {
     "navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"
 }
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?"
+FURNITURE_WORD = (
+    r"(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?"
     r"|footer|sidebar|side|widget\w*|related|recommended|share|sharing|social|cookies?|consent"
     r"|notice|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|comments?|respond|replies|disqus|pager"
-    r"|pagination|tags|toolbar|legal|copyright)(?:$|[\s_-])",
-    re.I,
+    r"|pagination|tags|toolbar|legal|copyright)"
 )
+#: A whole class or id that consists of such words: "cookie-notice", but not "has-sidebar".
+FURNITURE_NAMES = re.compile(rf"(?<!\S){FURNITURE_WORD}(?:[_-]{FURNITURE_WORD})*(?!\S)", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|entry|post|story)(?:$|[\s_-])", re.I)
+#: A whole class or id of an element that holds one article with its title.
+POST_NAMES = re.compile(
+    r"(?<!\S)(?:article|h?entry|post|story)(?:[_-](?:\d+|body|container|wrapper))?(?!\S)", re.I
+)
 #: An open <p> ends where one of these begins; items of a list or table end each other.
 ENDS_PARAGRAPH = {
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2",
@@ -81,14 +91,22 @@ CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
 
 
 class Node:
-    """An open or closed element: its tag, path step, parent and whether it is page furniture."""
+    """An open or closed element: its tag, path step, parent and the text below it.
+
+    ``unseen`` elements are never shown; ``furniture`` is hidden unless most of the page is in it.
+    """
 
-    __slots__ = ("tag", "step", "parent", "hidden", "score")
+    __slots__ = (
+        "tag", "step", "parent", "unseen", "furniture", "article", "hidden", "score", "running", "linked"
+    )
 
-    def __init__(self, tag: str, step: str, parent: Node | None, hidden: bool):
+    def __init__(
+        self, tag: str, step: str, parent: Node | None, unseen=False, furniture=False, article=False
+    ):
         self.tag, self.step, self.parent = tag, step, parent
-        self.hidden = hidden or bool(parent and parent.hidden)
-        self.score = 0.0
+        self.unseen = unseen or bool(parent and parent.unseen)
+        self.furniture, self.article, self.hidden = furniture, article, False
+        self.score, self.running, self.linked = 0.0, 0, 0
 
     def path(self) -> str:
         steps, node = [], self
@@ -103,29 +121,73 @@ def _open(tag: str, attributes: str, parent: Node | None) -> Node:
     if attributes and not attributes.isspace():
         for name, double, single, bare, flag in ATTRIBUTE.findall(attributes):
             values[(name or flag).lower()] = double or single or bare
-    names = f"{values.get('class', '')} {values.get('id', '')}"
-    hidden = (
-        tag in FURNITURE
+    classes, ident = values.get("class", ""), values.get("id", "")
+    names = f"{classes} {ident}"
+    unseen = (
+        tag == "head"
         or "hidden" in values
         or values.get("aria-hidden") == "true"
-        or values.get("role", "").lower() in FURNITURE_ROLES
         or "display:none" in values.get("style", "").replace(" ", "").lower()
-        or (tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAMES.search(names)))
+    )
+    around = parent
+    while around and not around.article:
+        around = around.parent
+    # inside an article the ids of headings and sections are names of its topics
+    topic = around and (tag == "section" or tag in HEADINGS)
+    furniture = (
+        tag in FURNITURE
+        or values.get("role", "").lower() in FURNITURE_ROLES
+        or (
+            tag not in ("html", "body", "article", "main")
+            and bool(FURNITURE_NAMES.search(classes if topic else names))
+        )
     )
     if tag == "header" or HEADER_NAMES.search(names):
         # the header of an article holds its title, that of a page its logo and menu
         node = parent
         while node and node.tag not in ("article", "main"):
             node = node.parent
-        hidden = hidden or not (node or ARTICLE_NAMES.search(names))
-    classes = sorted(re.sub(r"\d+", "0", values.get("class", "")).split())
-    return Node(tag, ".".join([tag, *classes]), parent, hidden)
+        furniture = furniture or not (node or ARTICLE_NAMES.search(names))
+    article = tag in ("article", "main") or (tag in CONTAINERS - {"html", "body"} and bool(POST_NAMES.search(names)))
+    steps = sorted(re.sub(r"\d+", "0", classes).split())
+    return Node(tag, ".".join([tag, *steps]), parent, unseen, furniture, article)
+
+
+def _hide(nodes: list[Node], found: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """The blocks outside page furniture; what holds most of the page's running text is none.
+
+    Leaves the characters of visible text and links below each of ``nodes``, which are in page order.
+    """
+
+    def add_up(shown: list[tuple[Node, str, int]]) -> None:
+        for node in nodes:
+            node.running = node.linked = 0
+        for node, text, linked in shown:
+            linked = min(linked, len(text))
+            node.running += len(text) - linked
+            node.linked += linked
+        for node in reversed(nodes):
+            if node.parent:
+                node.parent.running += node.running
+                node.parent.linked += node.linked
+
+    add_up(found)
+    most = nodes[0].running / 2
+    for node in nodes:
+        node.hidden = bool(node.parent and node.parent.hidden) or (
+            node.furniture and node.running <= most
+        )
+    shown = [block for block in found if not block[0].hidden]
+    if len(shown) < len(found):
+        add_up(shown)
+    return shown
 
 
 def blocks(html: str) -> list[tuple[Node, str, int]]:
     """The visible blocks of text in page order: their element, text and characters in links."""
     found: list[tuple[Node, str, int]] = []
-    root = node = Node("html", "html", None, False)
+    node = Node("html", "html", None)
+    nodes = [node]
     parts: list[str] = []
     linked, in_link, at, size = 0, 0, 0, len(html)
 
@@ -134,7 +196,7 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
         if parts:
             text = SPACE.sub(" ", unescape("".join(parts))).strip()
             parts.clear()
-            if text and not node.hidden:
+            if text and not node.unseen:
                 found.append((node, text, linked))
         linked = 0
 
@@ -178,8 +240,9 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
                 if up.tag in SIBLINGS[tag]:
                     node = up.parent
             node = _open(tag, match[3], node)
+            nodes.append(node)
     flush()
-    return found
+    return _hide(nodes, found)
 
 
 def _best(found: list[tuple[Node, str, int]]) -> Node | None:
@@ -198,7 +261,8 @@ def _best(found: list[tuple[Node, str, int]]) -> Node | None:
                 up.score += worth * share * (1.5 if up.tag in ("article", "main") else 1.0)
                 share *= 0.7
             up = up.parent
-    return max(seen.values(), key=lambda n: n.score, default=None)
+    best = max(seen.values(), key=lambda n: n.score, default=None)
+    return best
 
 
 def page_vote(html: str) -> str | None:

@@ -433,6 +433,25 @@ def test_page_text_leaves_furniture_out(spark):
     assert html_text.extract_pages(table.where("false")).count() == 0
 
 
+def test_page_text_hides_no_part_of_an_article():
+    # made-up pages
+    long, lead = "Running text of the article. " * 40, "A lead of some length. " * 5
+    bare = long.strip()
+
+    def text(html):
+        return html_text.main_text(html, html_text.page_vote(html))
+
+    menu = "<nav><a href=/>Home</a></nav>"
+    for html, expected in {
+        f"{menu}<div class='content has-sidebar'><p>{long}</div><div class=sidebar>More</div>": bare,
+        f"{menu}<form><div><p>{long}</div></form>": bare,
+        f"<article><p>{long}<section id=related><h2 id=social>Work</h2><p>Others</section></article>": f"{bare} Work Others",
+        f"<article><p>{long}<figure><figcaption>A cat</figcaption></figure></article>": f"{bare} A cat",
+        f"<article><p>{long}<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</article>": f"{bare} So x=1.",
+    }.items():
+        assert text(html) == expected, html
+
+
 def test_licenses_are_matched_and_inherited(spark):
     mit, gpl = "Released under the MIT License.", "licensed under the GNU General Public License, version 3"
     rows = [
