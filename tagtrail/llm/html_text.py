@@ -2,7 +2,7 @@
 
 Each page's containers are scored by the text of their own blocks: long running text counts, links
 and page furniture do not. The path of the best container, written with tags and generalised
-classes, is the page's vote.
+classes, is the page's vote; an article around it takes its place if that adds running text.
 Votes are added up per host in Spark, and every page is extracted again with the path that won on its
 host, if the page has it, and else with its own best container.
 """
@@ -262,9 +262,35 @@ def _best(found: list[tuple[Node, str, int]]) -> Node | None:
                 share *= 0.7
             up = up.parent
     best = max(seen.values(), key=lambda n: n.score, default=None)
+    return best and _whole_article(best, found)
+
+
+def _whole_article(best: Node, found: list[tuple[Node, str, int]]) -> Node:
+    """The outermost article around ``best``, while each adds more running text than links."""
+    up = best.parent
+    while up:
+        if up.article:
+            running, linked = up.running - best.running, up.linked - best.linked
+            if linked:
+                # a title is often a link to its own page
+                titles = sum(
+                    min(n, len(text)) for node, text, n in found
+                    if n and node.tag == "h1" and _is_below(node, up) and not _is_below(node, best)
+                )
+                running, linked = running + titles, linked - titles
+            if linked > running:
+                break
+            best = up
+        up = up.parent
     return best
 
 
+def _is_below(node: Node | None, top: Node) -> bool:
+    while node and node is not top:
+        node = node.parent
+    return node is top
+
+
 def page_vote(html: str) -> str | None:
     best = _best(blocks(html))
     return best.path() if best else None

@@ -452,6 +452,18 @@ def test_page_text_hides_no_part_of_an_article():
         assert text(html) == expected, html
 
 
+def test_page_text_takes_in_what_stands_around_the_best_container():
+    # made-up pages
+    long, lead = "Running text of the article. " * 40, "A lead of some length. " * 5
+    bare = long.strip()
+    for html, expected in {
+        f"<div class=post><div class=lead>{lead}</div><div class=text>{long}</div></div><p>End": f"{lead}{bare}",
+        f"<article><h1>Title</h1><div><div class=text>{long}</div></div></article>": f"Title {bare}",
+        f"<main><article><p>{long}</article><ul><li><a href=/a>{lead}</a></ul></main>": bare,
+    }.items():
+        assert html_text.main_text(html, html_text.page_vote(html)) == expected, html
+
+
 def test_licenses_are_matched_and_inherited(spark):
     mit, gpl = "Released under the MIT License.", "licensed under the GNU General Public License, version 3"
     rows = [
