@@ -12,7 +12,9 @@ single document are settled by counting; the pieces of the others are gathered b
 builds the suffix array of its pieces.
 
 Within a block of documents equal pieces are compared at once and only the first is sent on, so a
-passage found in a third of all documents reaches its shard once per block.
+passage found in a third of all documents reaches its shard once per block. A common phrase has different
+neighbours in every document, so its name may gather more text than a shard can sort. The windows of such
+a name are dealt out by all their 50 bytes instead: equal ones still meet.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ NAME_BITS = 56
 #: Shards that sort suffixes, for each shard that counts names; sorting is fastest below 2**21 bytes.
 SORTING_SHARDS = 4
 LAST_ID = 2**63 - 1
+#: Bytes of text from which on the windows of one name are dealt out one by one.
+FULL_NAME = 2 << 20
+#: What is known of a name: it stands in one document, in several, or in several with too much text.
+SINGLE, SEVERAL, FULL = range(3)
 
 
 def window_names(data: np.ndarray) -> np.ndarray:
@@ -54,6 +60,16 @@ def window_names(data: np.ndarray) -> np.ndarray:
     return hashed
 
 
+def window_keys(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of all 50 bytes of the windows of ``data`` at ``start``."""
+    hashed = np.zeros(len(start), np.uint64)
+    for i in range(WINDOW):
+        hashed = hashed * np.uint64(0x9E3779B97F4A7C15) + data[start + i] + np.uint64(1)
+    hashed ^= hashed >> np.uint64(32)
+    hashed *= np.uint64(0xD6E8FEB86659FD93)
+    return hashed >> np.uint64(64 - NAME_BITS)
+
+
 class Pieces:
     """The texts of a block as bytes, cut into pieces whose windows have one name."""
 
@@ -78,24 +94,40 @@ class Pieces:
         spread = names[self.start] * np.uint64(0xBF58476D1CE4E5B9)
         self.name = spread >> np.uint64(64 - NAME_BITS)
 
-    def distinct_names(self) -> tuple[np.ndarray, np.ndarray]:
-        """The names in order, and which of them stand in several documents of the block."""
+    def distinct_names(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The names in order, which of them stand in several documents of the block, and their bytes."""
         names, inverse = np.unique(self.name, return_inverse=True)
         ids = self.ids[self.doc]
         low, high = np.full(len(names), LAST_ID), np.full(len(names), -LAST_ID)
         np.minimum.at(low, inverse, ids)
         np.maximum.at(high, inverse, ids)
-        return names, low < high
+        sizes = np.bincount(inverse, self.windows + WINDOW - 1, len(names))
+        return names, low < high, sizes.astype("<i8")
 
-    def shared(self, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pieces whose name occurs in several documents, in order of name.
+    def settle(self, known: np.ndarray) -> None:
+        """Leave out names of one document, and make each window of a full name a piece of its own.
 
-        ``several`` says so for each distinct name. Returns the pieces, for each the number of its text
-        among the distinct texts, and for each of these the piece in the first document that has it.
+        ``known`` says for each distinct name what it is.
         """
         _, inverse = np.unique(self.name, return_inverse=True)
-        chosen = np.flatnonzero(several[inverse]) if len(several) else np.zeros(0, np.int64)
-        chosen = chosen[np.lexsort((self.ids[self.doc[chosen]], self.name[chosen]))]
+        state = known[inverse] if len(known) else np.zeros(len(self.name), np.int64)
+        whole, full = np.flatnonzero(state == SEVERAL), np.flatnonzero(state == FULL)
+        counts = self.windows[full]
+        shift = self.start[full] - (np.cumsum(counts) - counts)
+        start = np.arange(counts.sum()) + np.repeat(shift, counts)
+        keys = window_keys(np.frombuffer(self.data, np.uint8), start)
+        self.name = np.concatenate([self.name[whole], keys])
+        self.start = np.concatenate([self.start[whole], start])
+        self.windows = np.concatenate([self.windows[whole], np.ones(len(start), np.int64)])
+        self.doc = np.concatenate([self.doc[whole], np.repeat(self.doc[full], counts)])
+
+    def shared(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The settled pieces in order of name.
+
+        Returns the pieces, for each the number of its text among the distinct texts, and for each of
+        these the piece in the first document that has it.
+        """
+        chosen = np.lexsort((self.ids[self.doc], self.name))
         numbers: dict[bytes, int] = {}
         data, ends = self.data, self.start + self.windows + WINDOW - 1
         texts = [data[a:b] for a, b in zip(self.start[chosen].tolist(), ends[chosen].tolist())]
@@ -172,14 +204,17 @@ def earlier_matches(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
     ]
 
 
-def _name_answers(asked: pa.Table) -> pa.Table:
-    """Which names of each block stand in several documents of the corpus."""
+def _name_answers(asked: pa.Table, full_name: int) -> pa.Table:
+    """What the names of each block are in the whole corpus."""
     names = [np.cumsum(expand(x.as_py(), "<u8"), dtype=np.uint64) for x in asked["names"]]
     distinct, inverse = np.unique(np.concatenate(names), return_inverse=True)
     flags = np.concatenate([expand(x.as_py(), "u1") for x in asked["several"]])
     several = np.bincount(inverse, 1 + flags, len(distinct)) > 1
+    sizes = np.concatenate([expand(x.as_py(), "<i8") for x in asked["sizes"]])
+    full = np.bincount(inverse, sizes, len(distinct)) > full_name
+    known = np.where(several, np.where(full, FULL, SEVERAL), SINGLE).astype("u1")
     ends = np.cumsum([len(x) for x in names])[:-1]
-    answers = [squeeze(part.astype("u1")) for part in np.split(several[inverse], ends)]
+    answers = [squeeze(part) for part in np.split(known[inverse], ends)]
     return pa.table(
         {
             "block": asked["block"],
@@ -217,21 +252,21 @@ def _told(answers: pa.Table, kind: int) -> list[bytes]:
     return [r["data"] for r in sorted(rows, key=lambda r: r["shard"]) if r["kind"] == kind]
 
 
-def _several(answers: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0, "u1"), *(expand(x, "u1") for x in _told(answers, 0))]) > 0
+def _known(answers: pa.Table) -> np.ndarray:
+    return np.concatenate([np.zeros(0, "u1"), *(expand(x, "u1") for x in _told(answers, 0))])
 
 
 ANSWER = "block long, kind int, shard int, data binary"
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, full_name: int = FULL_NAME) -> DataFrame:
     """What is left of every row of ``docs`` (``doc_id``, ``text``), as UTF-8 bytes.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (binary: a cut may fall
     into a character). Null and short texts stay as they are. Strings are judged on the input, never
     on what is left of it. Rows with the same doc_id do not count as earlier than each other, and a row
     without doc_id comes after all others. An empty table gives an empty result; other columns play
-    no part.
+    no part. ``full_name`` only decides how the work is dealt out.
     """
     ids = F.col("doc_id").cast("long")
     blocks = pack(
@@ -245,7 +280,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch.column("block").to_pylist(), batch.column("data")):
-                names, several = Pieces(unpack(data.as_py())).distinct_names()
+                names, several, sizes = Pieces(unpack(data.as_py())).distinct_names()
                 edges = shard_edges(names, shards, NAME_BITS)
                 parts = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_pydict(
@@ -256,12 +291,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                         "several": pa.array(
                             [squeeze(several[a:b].astype("u1")) for _, a, b in parts], pa.binary()
                         ),
+                        "sizes": pa.array([squeeze(sizes[a:b]) for _, a, b in parts], pa.binary()),
                     }
                 )
 
     def send(block: pa.Table, answers: pa.Table) -> pa.Table:
         pieces = Pieces(unpack(block["data"][0].as_py()))
-        _, _, firsts = pieces.shared(_several(answers))
+        pieces.settle(_known(answers))
+        _, _, firsts = pieces.shared()
         edges = shard_edges(pieces.name[firsts], sorting, NAME_BITS)
         sizes = pieces.windows[firsts] + WINDOW - 1
         begin, owner = pieces.start[firsts], pieces.ids[pieces.doc[firsts]]
@@ -290,7 +327,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         table = unpack(block["data"][0].as_py())
         pieces = Pieces(table)
-        chosen, number, firsts = pieces.shared(_several(answers))
+        pieces.settle(_known(answers))
+        chosen, number, firsts = pieces.shared()
         edge = np.zeros(len(pieces.data) + 1, np.int32)
         if len(chosen):
             owner = pieces.ids[pieces.doc]
@@ -335,9 +373,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     texts = blocks.select("block", "data").groupBy("block")
     asked = blocks.select("block", "data").mapInArrow(
-        ask, "shard int, block long, names binary, several binary"
+        ask, "shard int, block long, names binary, several binary, sizes binary"
     )
-    named = keep(asked.groupBy("shard").applyInArrow(_name_answers, ANSWER), "passage-names")
+
+    def answer(asked: pa.Table) -> pa.Table:
+        return _name_answers(asked, full_name)
+
+    named = keep(asked.groupBy("shard").applyInArrow(answer, ANSWER), "passage-names")
     sent = texts.cogroup(named.groupBy("block")).applyInArrow(
         send, "shard int, block long, lengths binary, ids binary, data binary"
     )

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -185,6 +186,24 @@ def test_repeated_passages_match_a_search_of_every_string(docs, rows, nothing):
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_windows_around_a_common_phrase_are_dealt_out(docs):
+    phrase, rnd = "as is, without warranty", random.Random(11)  # made-up texts around one phrase
+    noise = ["".join(rnd.choices("abcdefgh", k=120)) for _ in range(400)]
+    table = pa.table({"order": range(200), "text": [a + phrase + b for a, b in zip(noise[::2], noise[1::2])]})
+    pieces = repeated_passages.Pieces(table)
+    names, several, _ = pieces.distinct_names()
+    assert several.any()
+    pieces.settle(np.where(several, repeated_passages.FULL, repeated_passages.SINGLE))
+    _, counts = np.unique(pieces.name, return_counts=True)
+    assert len(pieces.name) >= 200 and counts.max() == 1
+
+    def left(**how):
+        out = repeated_passages.remove_repeated_passages(docs, **how)
+        return by_id(out.withColumn("kept", F.sha2("kept", 256)), "n_removed", "n_spans", "kept")
+
+    assert left(full_name=0) == left(full_name=500) == left()
+
+
 def test_tokens_equal_those_of_the_published_encoder(docs, rows, nothing):
     with open(RANKS, "rb") as file:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, file)}
