@@ -26,15 +26,16 @@ WINDOW = 5
 class QualityRules:
     """Limits of the rules.
 
-    A line is boilerplate when at least ``line_documents`` distinct documents of its host hold
-    it and they are at least ``line_share`` of the host's distinct documents. A document is
-    depleted when its other lines hold less than ``left_share`` of the characters of its distinct
-    lines.
+    A line is boilerplate when at least ``line_documents`` distinct documents of its host hold it. In
+    small hosts fewer suffice: ``few_line_documents``, if they are at least ``line_share`` of the
+    host's distinct documents. A document is depleted when its other lines hold less than
+    ``left_share`` of the characters of its distinct lines.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     line_documents: int = 20
+    few_line_documents: int = 5
     line_share: float = 0.05
     left_share: float = 0.2
 
@@ -152,13 +153,16 @@ def depleted_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     repeated = (
         lines.groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("texts"))
-        .where(F.col("texts") >= rules.line_documents)
+        .where(F.col("texts") >= min(rules.line_documents, rules.few_line_documents))
     )
     same_host = F.col("r.host").eqNullSafe(F.col("h.host"))
     boilerplate = keep(
         repeated.alias("r")
         .join(hosts.alias("h"), same_host)
-        .where(F.col("texts") >= rules.line_share * F.col("host_texts"))
+        .where(
+            (F.col("texts") >= rules.line_documents)
+            | (F.col("texts") >= rules.line_share * F.col("host_texts"))
+        )
         .select("r.host", "line", F.lit(True).alias("boilerplate")),
         "boilerplate-lines",
     )

@@ -108,6 +108,25 @@ def test_lines_of_many_documents_of_a_host_deplete_them(spark):
     assert {r.doc_id for r in quality.quality_report(table).where("kept").collect()} == kept
 
 
+def test_template_pages_go_from_small_and_large_hosts(spark):
+    # made-up hosts: documents of template lines only, beside documents with text of their own
+    rnd = random.Random(8)
+    template = [f"{x} line of the template that stands on many pages" for x in "abcdefgh"]
+
+    def own():
+        return " ".join("".join(rnd.choices("aeioubcd", k=8)) for _ in range(40))
+
+    def only(i):
+        return "\n".join(line for k, line in enumerate(template) if k != i)
+
+    rows = [(i, only(i), "small") for i in range(8)] + [(10 + i, own(), "small") for i in range(4)]
+    rows += [(100 + i, only(i % 8) + "\n" + "!" * (i // 8), "large") for i in range(40)]
+    rows += [(1000 + i, own(), "large") for i in range(1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id for r in quality.keep_good_documents(table).collect()}
+    assert kept == {*range(10, 14), *range(1000, 2200)}
+
+
 def test_copies_of_one_text_are_no_boilerplate(spark):
     text = " ".join(f"word{j}" for j in range(50))
     table = spark.createDataFrame(
