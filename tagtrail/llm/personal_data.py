@@ -36,7 +36,8 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+#: Looks ahead only, so that a number is also found behind a code or number that seems to run into it.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
 SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 DIGIT = re.compile("[0-9]")
@@ -117,8 +118,9 @@ def _likely(text: str) -> Iterator[Span]:
         around = text[max(0, start - NEARBY) : start] + " " + text[end : end + NEARBY]
         return first + 0.3 * bool(CONTEXT[kind].search(around))
 
+    end = 0
     for m in IBAN.finditer(text):
-        if length := iban_length(m[0]):
+        if m.start() >= end and (length := iban_length(m[1])):
             end = m.start() + length
             yield Span("iban", m.start(), end, score("iban", m.start(), end, 0.7))
     for kind, pattern, first in (("ssn", SSN, 0.4), ("local_phone", LOCAL_PHONE, 0.4)):

@@ -298,6 +298,20 @@ def test_checksums_and_context_decide_on_likely_personal_data(spark):
     assert sorted(map(tuple, redacted.collect())) == [(1, "mail <EMAIL> now", 16), (2, None, None)]
 
 
+def test_neighbouring_account_numbers_are_all_found():
+    # the usual example numbers, and made-up codes before them
+    german, british = "DE89370400440532013000", "GB82WEST12345698765432"
+    for text, numbers in {
+        f"{german} {british}": [german, british],
+        f"{british} {german} {british}": [british, german, british],
+        f"AB12 {german}": [german],
+        f"DE88370400440532013000 {british}": [british],
+        f"XY99 AB12 {british} NOW": [british],
+    }.items():
+        spans = personal_data.find_spans(text)
+        assert [text[s.start : s.end] for s in spans if s.kind == "iban"] == numbers, text
+
+
 def test_personal_data_digest(docs, rows, nothing):
     out = personal_data.personal_data_digest(docs).collect()
     assert Counter(r.doc_id for r in out) == Counter(r[0] for r in rows)
