@@ -1,9 +1,9 @@
 """Passages that repeat across documents, removed everywhere but in the first document.
 
 A byte goes when it lies in a 50-byte string that also starts in a document with a smaller id. Such
-strings are found with suffix arrays: in suffix order equal strings stand together, and the previous
-smaller position of a suffix is its earlier match. The length of that match is the suffix's longest
-previous factor; here only matters whether it reaches 50 bytes, so suffixes are compared no further.
+strings are found with suffix arrays: in suffix order equal strings stand together, and each group of
+equal ones is compared with its smallest document id. How far two suffixes agree beyond 50 bytes does
+not matter, so they are compared no further.
 
 One suffix array over a whole corpus would not fit anywhere, and most strings occur once. So every
 50-byte window is named by the smallest hash of the 16-byte strings in it. Equal windows have equal
