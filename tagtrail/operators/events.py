@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.functions.dates import DEFAULT_EVENT_DAY, event_day
+from tagtrail.functions.dates import DEFAULT_EVENT_DAY, event_day, utc_date
 from tagtrail.functions.events import (
     DEFAULT_EVENT_CITY,
     event_city,
@@ -119,7 +119,7 @@ def keyword_event_lag(first_days: DataFrame, entries: DataFrame) -> DataFrame:
         match_keys(first_days, entries)
         .join(seen, ENTRY_KEY)
         .groupBy("keyword")
-        .agg(F.to_date(F.min("_fetched")).alias("first_listing_day"))
+        .agg(utc_date(F.min("_fetched")).alias("first_listing_day"))
     )
     return first_days.join(listed, "keyword", "left").select(
         "keyword",

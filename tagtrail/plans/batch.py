@@ -32,7 +32,12 @@ from tagtrail.sources.dictionaries import (
     load_city_dictionary,
     load_tag_dictionary,
 )
-from tagtrail.sources.event_pages import load_event_pages, read_event_pages_json
+from tagtrail.sources.event_pages import (
+    load_event_pages,
+    page_quarantine,
+    pages_of_lines,
+    scan_event_pages_json,
+)
 from tagtrail.sources.text_lines import scan_text_lines
 
 
@@ -54,6 +59,10 @@ class BatchOutputs:
     def dictionary_quarantine(self) -> str:
         return f"{self.root}/dictionary_quarantine"
 
+    @property
+    def page_quarantine(self) -> str:
+        return f"{self.root}/page_quarantine"
+
     @property
     def event_counts(self) -> str:
         return f"{self.root}/event_count_by_keyword"
@@ -138,14 +147,19 @@ def keyword_batch_from_files(
     out: BatchOutputs,
     strict: bool = False,
 ) -> DataFrame:
-    """The batch run over plain text files (log and dictionaries) and JSON pages, one per line."""
+    """The batch run over plain text files (log and dictionaries) and JSON pages, one per line.
+
+    Lines that hold no readable page are set aside as ``page_quarantine``.
+    """
     log_lines, tag_lines, city_lines = (
         scan_text_lines(spark, path) for path in (log_path, tag_path, city_path)
     )
-    pages = read_event_pages_json(spark, pages_path)
-    return keyword_batch_run(
-        spark, log_lines, tag_lines, city_lines, pages, out, show_preview=False, strict=strict
+    pages = scan_event_pages_json(spark, pages_path)
+    report = keyword_batch_run(
+        spark, log_lines, tag_lines, city_lines, pages_of_lines(pages), out, show_preview=False, strict=strict
     )
+    page_quarantine(pages).write.parquet(out.page_quarantine)
+    return report
 
 
 __all__ = ["BatchOutputs", "keyword_batch_from_files", "keyword_batch_run", "write_quarantines"]

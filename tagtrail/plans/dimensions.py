@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from tagtrail.session import materialize
 
-# Most rows a dimension may have to be broadcast; beyond it the join shuffles both sides.
+# Most rows and bytes a dimension may have to be broadcast; beyond them the join shuffles both sides.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialize a dimension and mark it for broadcast only when its row count is bounded.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> tuple[DataFrame, bool]:
+    """Materialize a dimension and mark it for broadcast only when its measured size is bounded.
 
-    The count stops after ``max_rows + 1`` rows of the materialized table, so the check is
-    cheap; a larger dimension is returned unmarked and joins by shuffle instead.
+    Rows are counted and their text is measured over the materialized table; a larger dimension is
+    returned unmarked and joins by shuffle instead.
     """
     table = materialize(df)
-    small = table.limit(max_rows + 1).count() <= max_rows
+    width = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    small = rows <= max_rows and size <= max_bytes
     return (F.broadcast(table) if small else table), small

@@ -38,6 +38,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table of this run and read it back.
+
+    Like ``materialize``, but in one pass over ``df`` and with columns that can be read singly.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named output folder for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tagtrail.functions.dates import EVENT_START_SHAPE, parse_event_start
 from tagtrail.sources.tables import EVENT_PAGES_SCHEMA
@@ -134,18 +135,41 @@ WHERE failed"""
 )
 
 
-def read_event_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """Saved pages as JSON Lines, one page per line, with the fixed page schema.
+def scan_event_pages_json(spark: SparkSession, path: str) -> DataFrame:
+    """Saved pages as JSON Lines, one page per line: file, line_no, line, file_path and ``page``.
+
+    ``page`` is null where the line is no JSON object. Blank lines hold no page and are left out.
+    """
+    whole = StructType([*EVENT_PAGES_SCHEMA.fields, StructField("_malformed", StringType())])
+    page = F.from_json("line", whole, {"columnNameOfCorruptRecord": "_malformed"})
+    lines = scan_text_lines(spark, path).where(F.trim("line") != "")
+    parsed = lines.withColumn("page", page)
+    good = F.col("page._malformed").isNull() & F.col("line").rlike(r"^\s*\{")
+    return parsed.withColumn("page", F.when(good, F.col("page").dropFields("_malformed")))
+
+
+def page_quarantine(scanned: DataFrame) -> DataFrame:
+    """Lines of ``scan_event_pages_json`` that hold no readable page: file, line_no, line, reason."""
+    return scanned.where(F.col("page").isNull()).select(
+        "file", "line_no", "line", F.lit("bad_json").alias("reason")
+    )
+
+
+def pages_of_lines(scanned: DataFrame) -> DataFrame:
+    """The readable pages of ``scan_event_pages_json``, with the fixed page schema.
 
     A page without a ``page_id`` gets one derived from its file's full path and its line, so
     files of one name in different folders hold different pages, and listings keep their
     identity however the files are split among tasks.
     """
-    lines = scan_text_lines(spark, path).where(F.col("line") != "")
-    page = F.from_json("line", EVENT_PAGES_SCHEMA).alias("page")
     derived = F.xxhash64("file_path", "line_no")
-    return lines.select("file_path", "line_no", page).select(
+    return scanned.where(F.col("page").isNotNull()).select(
         F.coalesce(F.col("page.page_id"), derived).alias("page_id"),
         F.col("page.fetched_at").alias("fetched_at"),
         F.col("page.data").alias("data"),
     )
+
+
+def read_event_pages_json(spark: SparkSession, path: str) -> DataFrame:
+    """Saved pages as JSON Lines, one page per line; lines without a readable page are left out."""
+    return pages_of_lines(scan_event_pages_json(spark, path))

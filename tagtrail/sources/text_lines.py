@@ -4,6 +4,9 @@ DataFrames carry no row order, and a large file is read by many tasks, so the po
 rebuilt from the scan itself: each split of a file is identified by its start offset, rows
 are numbered inside the split, and a small per-split table of row counts supplies the offset
 of each split within its file. Nothing is ever gathered per file into one task.
+
+Spark cuts files into splits anew for every scan, by the cores it has at that moment. The files are
+therefore scanned once, and both the lines and the row counts come from that stored scan.
 """
 
 from __future__ import annotations
@@ -12,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrail.plans.dimensions import broadcast_if_small
+from tagtrail.session import store
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the text files under ``path``: ``file`` (base name), ``line_no``, ``line``, ``file_path``.
 
     Only LF ends a line, so carriage returns, tabs and trailing whitespace stay in the text. The
-    offsets of the splits are broadcast while they are few, so the text itself is not shuffled.
+    call reads the files and keeps their lines as a table below the checkpoint folder; later changes
+    to the files or to the cluster do not matter. The offsets of the splits are broadcast while they
+    are few, so the text itself is not shuffled.
     """
-    raw = (
+    scanned = (
         spark.read.option("lineSep", "\n")
         .option("wholetext", "false")
         .text(path)
@@ -32,6 +38,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
+    raw = store(scanned, "text_lines")
     splits = raw.groupBy("_path", "_split").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
     )

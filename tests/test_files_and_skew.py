@@ -14,9 +14,16 @@ from tagtrail.operators import events, logs, words
 from tagtrail.operators.audits import duplicate_log_lines
 from tagtrail.plans import event_report
 from tagtrail.plans.batch import BatchOutputs, keyword_batch_from_files, keyword_batch_run
+from tagtrail.plans.dimensions import broadcast_if_small
 from tagtrail.session import materialize
 from tagtrail.sources import dictionaries
-from tagtrail.sources.event_pages import load_event_pages, read_event_pages_json
+from tagtrail.sources.event_pages import (
+    load_event_pages,
+    page_quarantine,
+    pages_of_lines,
+    read_event_pages_json,
+    scan_event_pages_json,
+)
 from tagtrail.sources.tables import Inputs
 from tagtrail.sources.text_lines import scan_text_lines
 
@@ -197,3 +204,50 @@ def test_preview_shows_fifteen_records_of_the_log(spark, small_folder):
         jobs.enrich_logs(spark, small_folder), 3, ["file", "line_no"]
     ).collect()
     assert [(r.file, r.line_no) for r in ordered] == sorted((r.file, r.line_no) for r in ordered)
+
+
+def test_lines_survive_other_splits_between_the_call_and_the_action(spark, tmp_path):
+    for name, n in (("a.txt", 60_000), ("b.txt", 7)):
+        (tmp_path / name).write_text("".join(f"{name} {i}\n" for i in range(1, n + 1)))
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "3")
+        lines = scan_text_lines(spark, str(tmp_path))
+        spark.conf.set(setting, "17")
+        assert lines.count() == 60_007
+        assert lines.where("line != concat(file, ' ', line_no)").count() == 0
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_unreadable_pages_are_set_aside(spark, tmp_path):
+    good = json.dumps({"page_id": 1, "data": [listing("car")]})
+    (tmp_path / "pages.jsonl").write_text(f"{good}\n\n{good[:-9]}\n[1, 2]\n{{}}\n")
+    scanned = scan_event_pages_json(spark, str(tmp_path))
+    assert sorted((r.line_no, r.reason) for r in page_quarantine(scanned).collect()) == [
+        (3, "bad_json"),
+        (4, "bad_json"),
+    ]
+    assert [r.id for r in load_event_pages(pages_of_lines(scanned)).collect()] == ["car"]
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    assert broadcast_if_small(wide)[1]
+    assert not broadcast_if_small(wide, max_bytes=5000)[1]
+    assert not broadcast_if_small(wide, max_rows=9)[1]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_first_listing_day_is_a_utc_date(spark, zone):
+    fetched = datetime.fromisoformat("2016-10-05T02:00:00+00:00")
+    rows = [(1, fetched, 1, "a", "car", None)]
+    schema = "page_id long, fetched_at timestamp, pos int, id string, name string, description string"
+    first = spark.createDataFrame([("car", fetched.date())], "keyword string, first_log_day date")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        lag = events.keyword_event_lag(first, spark.createDataFrame(rows, schema)).collect()
+        assert [(str(r.first_listing_day), r.lag_days) for r in lag] == [("2016-10-05", 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
