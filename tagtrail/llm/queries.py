@@ -16,9 +16,11 @@ from tagtrail.llm import (
     quality,
     repeated_passages,
     simhash,
+    token_files,
     topk,
 )
 from tagtrail.llm.tables import read_corpus
+from tagtrail.session import run_folder
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +80,13 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every document's ids, read back from the token files written for it."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = run_folder(spark, "token_files")
+    token_files.write_token_files(read_corpus(spark, folder, "documents"), tokenizer, 2, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
