@@ -18,6 +18,7 @@ from tagtrail.llm import (
     simhash,
     token_files,
     topk,
+    vector_codes,
 )
 from tagtrail.llm.tables import read_corpus
 from tagtrail.session import run_folder
@@ -90,3 +91,18 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, their errors and a digest of the codebooks."""
+    vectors = read_corpus(spark, folder, "embeddings").withColumn(
+        "vector", topk.whole_vector(F.col("embedding"), 256)
+    )
+    coded, codebooks = vector_codes.compress_vectors(vectors)
+    return coded.select(
+        "vec_id",
+        vector_codes.hex_code(F.col("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"),
+    )

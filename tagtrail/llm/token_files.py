@@ -40,8 +40,8 @@ FILE_BYTES = 32 << 20
 DICTIONARY_BYTES, SAMPLE_DOCUMENTS, SAMPLE_TOKENS = 32 << 10, 4_000, 1_024
 LEVEL = 3
 #: Chunks whose ids a worker remembers, and how long they may be.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 40
-ROWS_AT_ONCE = 500
+REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+ROWS_AT_ONCE, CHUNKS_AT_ONCE = 200, 1_000
 
 
 class ChunkEncoder:
@@ -65,8 +65,12 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, chunks: list[str]) -> dict[str, bytes]:
-        encoded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return {c: np.array(e.ids, self.dtype).tobytes() for c, e in zip(chunks, encoded)}
+        ids = {}
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            part = chunks[at : at + CHUNKS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            ids.update((c, np.array(e.ids, self.dtype).tobytes()) for c, e in zip(part, encoded))
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text."""
@@ -119,13 +123,13 @@ def id_width(tokenizer_path: str, end_id: int) -> int:
 def train_dictionary(encoded: DataFrame) -> bytes:
     """A zstandard dictionary for short documents, empty if there are none.
 
-    It is trained on at most ``SAMPLE_DOCUMENTS`` documents of at most ``SAMPLE_TOKENS`` ids, those
-    whose doc_id has the smallest hash. Where these are too few or too alike to train on, their ids
-    themselves serve as the dictionary.
+    It is trained on about ``SAMPLE_DOCUMENTS`` documents of at most ``SAMPLE_TOKENS`` ids, drawn by a
+    hash of their ids. Where these are too few or too alike to train on, their ids themselves serve as
+    the dictionary.
     """
     short = encoded.where(F.col("n_tokens") <= SAMPLE_TOKENS)
-    rows = short.orderBy(F.xxhash64("doc_id"), "doc_id", "ids").limit(SAMPLE_DOCUMENTS).collect()
-    samples = [bytes(row.ids) for row in rows]
+    draw = F.pmod(F.xxhash64("doc_id", F.xxhash64("ids")), F.lit(max(short.count(), 1)))
+    samples = sorted(bytes(row.ids) for row in short.where(draw < SAMPLE_DOCUMENTS).select("ids").collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
