@@ -112,7 +112,7 @@ def compress_vectors(
     length = first.shape[1]
     if length % parts:
         raise ValueError(f"vectors of {length} numbers cannot be cut into {parts} equal parts")
-    codebooks = first.reshape(len(first), parts, -1).transpose(1, 0, 2).copy()
+    codebooks = first.reshape(len(first), parts, length // parts).transpose(1, 0, 2).copy()
     if not len(first):
         columns = "cast(array() as array<int>) as codes", "0L as error", "0L as label_error"
         return usable.where("false").selectExpr("vec_id", "label", *columns), codebooks
