@@ -9,7 +9,8 @@ in ``documents/`` follow each other in ascending order of doc_id. Each consists
 one newline byte, which does not count as a part's content:
 
 * a frame for each document: its ids as little-endian integers, two bytes wide if all ids fit, else four;
-* the index, an Arrow stream with the columns doc_id, n_tokens, offset and size, one row per frame;
+* the index, JSON with one entry per frame: doc_id, start (ids before it in this file), n_tokens, and
+  where the frame lies (offset, size);
 * the trailer, ``TRAILER_BYTES`` of JSON: sha256 of the dictionary, width, shard, tokens, index size.
 
 ``TokenFile`` opens such a file from its bytes or a memory map and reads single documents.
@@ -25,67 +26,99 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtrail.llm.byte_bpe import SPLIT_PATTERN
 from tagtrail.llm.tables import keep
 
 TRAILER_BYTES = 256
 TRAILER = "dictionary string, width int, shard long, tokens long, index long"
+ENTRY = ("doc_id", "start", "n_tokens", "offset", "size")
+INDEX = f"array<struct<{','.join(f'{name}:long' for name in ENTRY)}>>"
 #: Bytes of ids in a file before compression.
 FILE_BYTES = 32 << 20
 #: The dictionary's size, and the sample it is trained on: so many documents of at most so many ids.
 DICTIONARY_BYTES, SAMPLE_DOCUMENTS, SAMPLE_TOKENS = 32 << 10, 4_000, 1_024
 LEVEL = 3
-#: Chunks whose ids a worker remembers, and how long they may be.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
-ROWS_AT_ONCE, CHUNKS_AT_ONCE = 200, 1_000
+#: Parts of texts whose ids a worker remembers, and how long they may be.
+REMEMBERED, REMEMBERED_CHARS = 200_000, 40
+ROWS_AT_ONCE, PIECES_AT_ONCE = 200, 100
+
+
+def byte_letters() -> dict[int, str]:
+    """The characters that stand for bytes in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves, and those from U+0100 on for the other bytes.
+    """
+    visible = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class ChunkEncoder:
-    """A byte-level BPE tokenizer of the tokenizers library that encodes each distinct chunk once.
+    """A byte-level BPE tokenizer of the tokenizers library that encodes frequent chunks only once.
 
-    Texts are cut before every space that a visible character follows. The tokenizer's own pattern
-    never joins characters across such a place, so the ids of the chunks are the ids of the text.
-    Strings that look like special tokens are ordinary text.
+    Texts are cut before every space that a visible character follows. The split pattern never joins
+    characters across such a place, so the ids of the chunks are the ids of the text. Strings that look
+    like special tokens are ordinary text.
     """
 
-    # the last alternative covers characters that only some libraries take for white space
-    cut = re.compile(r" (?![\s\x1c-\x1f\x85]|\Z)").split
+    # the characters 1C to 1F and 85 are white space for some libraries only
+    cut = re.compile(r"(?= (?![\s\x1c-\x1f\x85]|\Z))").split
 
     def __init__(self, path: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # the vocabulary and its merges alone: the pieces arrive cut, and as letters for bytes
+        self.merges = Tokenizer(Tokenizer.from_file(path).model)
+        self.pieces = regex.compile(SPLIT_PATTERN).findall
+        self.letters = byte_letters()
         self.dtype = dtype
         self.known: dict[str, bytes] = {}
-
-    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
-        ids = {}
-        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
-            part = chunks[at : at + CHUNKS_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids.update((c, np.array(e.ids, self.dtype).tobytes()) for c, e in zip(part, encoded))
-        return ids
+        self.before: dict[str, bytes] = {}
+
+    def _missing(self, parts: set[str]) -> list[str]:
+        """Those of ``parts`` whose ids have to be found; what was known before is taken over."""
+        missing = parts - self.known.keys()
+        old = missing & self.before.keys()
+        self.known.update((part, self.before[part]) for part in old)
+        return list(missing - old)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces of the split pattern, many in one call."""
+        size = np.dtype(self.dtype).itemsize
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            part = pieces[at : at + PIECES_AT_ONCE]
+            letters = [p.encode().decode("latin-1").translate(self.letters) for p in part]
+            found = self.merges.encode(letters, is_pretokenized=True, add_special_tokens=False)
+            packed = np.array(found.ids, self.dtype).tobytes()
+            starts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)) * size
+            ends = starts.tolist()
+            self.known.update((p, packed[a:b]) for p, a, b in zip(part, ends, ends[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text."""
-        cut = [self.cut(text) for text in texts]
-        first = self._learn([chunks[0] for chunks in cut])
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            # what is not used again until the next time is forgotten
+            self.known, self.before = {}, self.known
+        cut = [self.cut(text) for text in texts]
+        new = self._missing(set().union(*cut))
+        words = {c for c in new if c[1:].isalpha() and c[0] == " "}
+        mixed = {c: self.pieces(c) for c in new if c not in words}
+        pieces = self._missing(words.union(*mixed.values()))
+        self._learn(pieces)
         known = self.known
-        new = list(set().union(*(chunks[1:] for chunks in cut)) - known.keys())
-        ids = self._learn([" " + chunk for chunk in new])
-        learnt = {chunk: ids[" " + chunk] for chunk in new}
-        long = {c: learnt.pop(c) for c in new if len(c) > REMEMBERED_CHARS}
-        known.update(learnt)
-        look_up = (known | long).__getitem__ if long else known.__getitem__
-        return [first[c[0]] + b"".join(map(look_up, c[1:])) for c in cut]
+        known.update((c, b"".join([known[p] for p in parts])) for c, parts in mixed.items())
+        ids = [b"".join([known[c] for c in chunks]) for chunks in cut]
+        for part in (*mixed, *pieces):
+            if len(part) > REMEMBERED_CHARS:
+                known.pop(part, None)
+        return ids
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -167,35 +200,26 @@ def write_token_files(
         ids, counts, sizes = [], [], []
         for batch in batches:
             frames = [pack(x.as_buffer()) for x in batch["ids"]]
-            ids.append(batch["doc_id"])
-            counts.append(batch["n_tokens"])
+            ids += batch["doc_id"].to_pylist()
+            counts += batch["n_tokens"].to_pylist()
             sizes += map(len, frames)
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["part"])
         if not sizes:
             return
         # every frame is followed by a newline byte
         offsets = np.cumsum([0, *sizes[:-1]]) + np.arange(len(sizes))
-        index = pa.table(
-            {
-                "doc_id": pa.chunked_array(ids, pa.int64()),
-                "n_tokens": pa.chunked_array(counts, pa.int64()),
-                "offset": pa.array(offsets, pa.int64()),
-                "size": pa.array(sizes, pa.int64()),
-            }
-        )
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, index.schema) as stream:
-            stream.write_table(index)
-        packed = sink.getvalue().to_pybytes()
+        starts = np.cumsum([0, *counts])
+        entries = zip(ids, starts.tolist(), counts, offsets.tolist(), sizes)
+        index = json.dumps([dict(zip(ENTRY, entry)) for entry in entries]).encode()
         trailer = {
             "dictionary": digest,
             "width": width,
             "shard": TaskContext.get().partitionId(),
-            "tokens": sum(c.to_numpy().sum().item() for c in counts),
-            "index": len(packed),
+            "tokens": int(starts[-1]),
+            "index": len(index),
         }
         last = json.dumps(trailer).encode().ljust(TRAILER_BYTES)
-        yield pa.RecordBatch.from_arrays([pa.array([packed, last], pa.binary())], ["part"])
+        yield pa.RecordBatch.from_arrays([pa.array([index, last], pa.binary())], ["part"])
 
     _write_raw(ordered.mapInArrow(run, "part binary"), f"{path}/documents")
 
@@ -216,19 +240,17 @@ class TokenFile:
         if hashlib.sha256(dictionary).hexdigest() != self.trailer["dictionary"]:
             raise ValueError("the file was written with another dictionary")
         end = len(self.content) - TRAILER_BYTES - 2
-        stream = self.content[end - self.trailer["index"] : end]
-        self.index = pa.ipc.open_stream(pa.py_buffer(stream)).read_all()
+        self.index = json.loads(bytes(self.content[end - self.trailer["index"] : end]))
         self.dtype = f"<u{self.trailer['width']}"
-        self.offsets, self.sizes = (self.index[c].to_numpy() for c in ("offset", "size"))
         self._unpack = zstandard.ZstdDecompressor(**_dictionary(dictionary)).decompress
 
     def __len__(self) -> int:
-        return self.index.num_rows
+        return len(self.index)
 
     def read(self, row: int) -> np.ndarray:
         """The ids of the document in ``row`` of the index; only its own frame is read."""
-        at = self.offsets[row]
-        return np.frombuffer(self._unpack(self.content[at : at + self.sizes[row]]), self.dtype)
+        at, size = self.index[row]["offset"], self.index[row]["size"]
+        return np.frombuffer(self._unpack(self.content[at : at + size]), self.dtype)
 
 
 def _read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -245,27 +267,35 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     dictionary = bytes(saved[0].content)[:-1] if saved else b""
     files = _read_raw(spark, f"{path}/documents")
     trailer = F.substring("content", -TRAILER_BYTES - 1, TRAILER_BYTES).cast("string")
-    sizes = files.select(F.from_json(trailer, TRAILER).alias("t")).select("t.shard", "t.tokens").collect()
+    files = files.withColumn("t", F.from_json(trailer, TRAILER))
     before, starts = 0, {}
-    for shard, tokens in sorted(sizes):
+    for shard, tokens in sorted(files.select("t.shard", "t.tokens").collect()):
         starts[shard] = before
         before += tokens
     starts = spark.sparkContext.broadcast(starts)
 
+    # frames are cut out before the rows leave the JVM, so no task sends whole files to Python
+    index = F.substring(F.col("content"), -F.col("t.index") - (TRAILER_BYTES + 2), F.col("t.index"))
+    frames = F.transform(
+        F.from_json(index.cast("string"), INDEX),
+        lambda e: F.struct(
+            *(e[c].alias(c) for c in ENTRY[:3]),
+            F.substring(F.col("content"), e["offset"] + 1, e["size"]).alias("frame"),
+        ),
+    )
+    documents = files.select("t.shard", "t.width", F.inline(frames))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                file = TokenFile(content.as_buffer(), dictionary)
-                counts = file.index["n_tokens"].to_numpy()
-                first = starts.value[file.trailer["shard"]] + np.cumsum(counts) - counts
-                ids = file.index["doc_id"].combine_chunks()
-                for at in range(0, len(file), ROWS_AT_ONCE):
-                    rows = range(at, min(at + ROWS_AT_ONCE, len(file)))
-                    frames = [file.read(r).astype("<u4").tobytes() for r in rows]
-                    part = slice(rows.start, rows.stop)
-                    yield pa.RecordBatch.from_arrays(
-                        [ids[part], pa.array(first[part]), pa.array(counts[part]), pa.array(frames, pa.binary())],
-                        ["doc_id", "start", "n_tokens", "ids"],
-                    )
-
-    return files.select("content").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+        unpack = zstandard.ZstdDecompressor(**_dictionary(dictionary)).decompress
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                first = [starts.value[shard] for shard in batch["shard"].to_pylist()] + batch["start"].to_numpy()
+                ids = [
+                    np.frombuffer(unpack(frame.as_buffer()), f"<u{width}").astype("<u4").tobytes()
+                    for frame, width in zip(batch["frame"], batch["width"].to_pylist())
+                ]
+                columns = [batch["doc_id"], pa.array(first), batch["n_tokens"], pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
+
+    return documents.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")

@@ -63,8 +63,9 @@ def test_one_document_is_read_from_a_memory_map(spark, rows, tmp_path):
     (name,) = path.glob("documents/part-*")
     with open(name, "rb") as file, mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ) as content:
         opened = token_files.TokenFile(content[:], dictionary)
-        for i, doc_id in enumerate(opened.index["doc_id"].to_pylist()[2:12], 2):
-            assert opened.read(i).tolist() in [plain_ids(r[1]) for r in rows if r[0] == doc_id]
+        for i in range(2, 12):
+            same = [plain_ids(r[1]) for r in rows if r[0] == opened.index[i]["doc_id"]]
+            assert opened.read(i).tolist() in same
         with pytest.raises(ValueError, match="another dictionary"):
             token_files.TokenFile(content[:], dictionary + b"x")
 
