@@ -29,12 +29,16 @@ def tokenize_descriptions(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITESPACE + "+"), "")
 
 
-def search_terms(*texts: Column) -> Column:
-    """Distinct lower-cased search terms of the given texts.
+def all_search_terms(*texts: Column) -> Column:
+    """Lower-cased search terms of the given texts in order, repeats included.
 
     A term is a whitespace-separated token, lower-cased, stripped of leading and trailing
     characters that are not Unicode letters or digits; a token with neither gives no term.
-    Matching keywords against terms keeps event search an equi-join.
     """
     joined = F.lower(F.concat_ws(" ", *texts))
-    return F.array_distinct(F.regexp_extract_all(joined, F.lit(SEARCH_TERM), 0))
+    return F.regexp_extract_all(joined, F.lit(SEARCH_TERM), 0)
+
+
+def search_terms(*texts: Column) -> Column:
+    """Distinct search terms; matching keywords against them keeps event search an equi-join."""
+    return F.array_distinct(all_search_terms(*texts))

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import event_day, parse_event_start
 from tagtrail.functions.events import event_city, tokenize_descriptions
-from tagtrail.operators import approx, audits, catalog, events, graph, keywords, logs, model
-from tagtrail.operators import similarity, words
-from tagtrail.plans import batch, catalog_table, event_report, keyword_tables, render
+from tagtrail.operators import approx, audits, catalog, events, graph, history, keywords, logs, model
+from tagtrail.operators import relevance, similarity, words
+from tagtrail.plans import batch, catalog_table, corrections, event_report, history_table
+from tagtrail.plans import keyword_tables, render
 from tagtrail.plans.dimensions import broadcast_if_small
-from tagtrail.session import materialize, run_folder
+from tagtrail.session import materialize, run_folder, store
 from tagtrail.sources import dictionaries, event_pages
 from tagtrail.sources.tables import Inputs
 
@@ -242,6 +243,22 @@ def keyword_report_merge(spark: SparkSession, folder: str) -> DataFrame:
     return keyword_tables.read_keyword_table(spark, path)
 
 
+def dictionary_correction_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the report of the dictionaries' first issue, correct it to the last, and list the changes."""
+    inp = Inputs(spark, folder)
+    counts = store(corrections.record_counts(_records(inp)), "record_counts")
+    first, last = (
+        (
+            materialize(dictionaries.load_tag_dictionary(inp.tag_lines, issue=issue)),
+            materialize(dictionaries.load_city_dictionary(inp.city_lines, issue=issue)),
+        )
+        for issue in ("first", "last")
+    )
+    path = run_folder(spark, "correctable_keyword_report")
+    corrections.write_keyword_report(counts, *first, path)
+    return corrections.correct_keyword_report(spark, counts, first, last, path)
+
+
 def render_keyword_report(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "keyword_report_text")
     report = keywords.keywords_by_day_city(_facts(Inputs(spark, folder)))
@@ -325,6 +342,41 @@ def event_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_table.read_catalog(spark, path)
 
 
+def event_listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge pages into the history table: the later half first, then the earlier one, then it again."""
+    return _listing_history(Inputs(spark, folder))
+
+
+def _listing_history(inp: Inputs) -> DataFrame:
+    pages, path = inp.event_pages, run_folder(inp.spark, "listing_history")
+    middle = pages.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    late = pages.where(F.col("fetched_at") < F.lit(middle))
+    history_table.merge_listing_history(inp.spark, pages.where(F.col("fetched_at") >= F.lit(middle)), path)
+    history_table.merge_listing_history(inp.spark, late, path)
+    history_table.merge_listing_history(inp.spark, late, path)
+    return history_table.read_listing_history(inp.spark, path)
+
+
+def listing_as_of_log_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each keyword's records per day, beside the listings known at the end of that day."""
+    inp = Inputs(spark, folder)
+    days = materialize(keywords.keyword_daily_frequency(_facts(inp)).select("keyword", "day", "records"))
+    versions = history.version_rows(history.mark_versions(history.observe_listings(inp.event_pages)))
+    return history.listings_as_of_day(days, versions)
+
+
+def city_event_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten coming local events for each log city, by the keywords of its records."""
+    inp = Inputs(spark, folder)
+    return relevance.city_event_suggestions(materialize(_facts(inp)), materialize(_catalog(inp)))
+
+
+def ranked_event_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most relevant current listings for each log keyword."""
+    inp = Inputs(spark, folder)
+    return relevance.ranked_event_search(materialize(_keywords(inp)), materialize(_catalog(inp)))
+
+
 def events_by_city_day(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.events_by_city_day(_catalog(Inputs(spark, folder)))
 

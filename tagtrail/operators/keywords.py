@@ -61,8 +61,8 @@ def new_keywords_per_day_city(report: DataFrame) -> DataFrame:
     )
 
 
-def _keyword_rows(logs: DataFrame) -> DataFrame:
-    """Each record's distinct keywords, one row each, with the record weight."""
+def keyword_rows(logs: DataFrame) -> DataFrame:
+    """Each record's distinct keywords, one row each, with the record weight ``_w``."""
     return logs.select(
         "day",
         "city",
@@ -75,7 +75,7 @@ def _keyword_rows(logs: DataFrame) -> DataFrame:
 def keyword_daily_frequency(logs: DataFrame) -> DataFrame:
     """Per (keyword, day): records carrying the keyword and distinct non-null cities."""
     return (
-        _keyword_rows(logs)
+        keyword_rows(logs)
         .groupBy("keyword", "day")
         .agg(F.sum("_w").alias("records"), F.count_distinct("city").alias("cities"))
     )
@@ -87,7 +87,7 @@ def top_keywords_per_city(logs: DataFrame, k: int = 10) -> DataFrame:
     Ties break by keyword in code-point order. ``row_number`` under a rank filter plans as a
     window group limit, so each task forwards only its local top ``k`` per city.
     """
-    counts = _keyword_rows(logs).groupBy("city", "keyword").agg(F.sum("_w").alias("records"))
+    counts = keyword_rows(logs).groupBy("city", "keyword").agg(F.sum("_w").alias("records"))
     order = Window.partitionBy("city").orderBy(F.desc("records"), F.asc("keyword"))
     return (
         counts.withColumn("rank", F.row_number().over(order))
@@ -136,7 +136,7 @@ def log_volume_by_day_city(logs: DataFrame) -> DataFrame:
 
 def keyword_record_counts(logs: DataFrame) -> DataFrame:
     """Per keyword: records whose list contains it (once per record)."""
-    return _keyword_rows(logs).groupBy("keyword").agg(F.sum("_w").alias("records"))
+    return keyword_rows(logs).groupBy("keyword").agg(F.sum("_w").alias("records"))
 
 
 # Expected-result SQL (DuckDB) for the keyword reports, used to test the Spark operators.

@@ -47,12 +47,16 @@ def parse_dictionary_lines(lines: DataFrame, sep: str | None = None) -> DataFram
     )
 
 
-def latest_per_key(df: DataFrame, key: str, values: list[str], order: Column) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, key: str, values: list[str], order: Column, issue: str = "last"
+) -> DataFrame:
     """One row per ``key`` holding the ``values`` of its greatest ``order``, plus ``entries``.
 
-    An aggregate with map-side combine, so each task sends one row per key.
+    With ``issue='first'`` the smallest ``order`` wins. An aggregate with map-side combine, so each
+    task sends one row per key.
     """
-    winner = F.max_by(F.struct(*values), order).alias("_winner")
+    pick = {"last": F.max_by, "first": F.min_by}[issue]
+    winner = pick(F.struct(*values), order).alias("_winner")
     return (
         df.groupBy(key)
         .agg(winner, F.count(F.lit(1)).alias("entries"))
@@ -77,18 +81,23 @@ def well_formed_dictionary_lines(
     return parsed.where(F.col("reason").isNull()).select("file", "line_no", "id", "value")
 
 
-def load_tag_dictionary(tag_lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
-    """Tag dictionary as ``(tag_id BIGINT, keywords ARRAY<STRING>)``, one row per id."""
+def load_tag_dictionary(
+    tag_lines: DataFrame, on_malformed: str = "drop", issue: str = "last"
+) -> DataFrame:
+    """Tag dictionary as ``(tag_id BIGINT, keywords ARRAY<STRING>)``, one row per id.
+
+    ``issue='first'`` gives the dictionary as it was before ids were issued again.
+    """
     good = well_formed_dictionary_lines(tag_lines, on_malformed=on_malformed).select(
         F.col("id").alias("tag_id"), keyword_list(F.col("value")).alias("keywords"), *LINE_ORDER
     )
-    return latest_per_key(good, "tag_id", ["keywords"], F.struct(*LINE_ORDER)).drop("entries")
+    return latest_per_key(good, "tag_id", ["keywords"], F.struct(*LINE_ORDER), issue).drop("entries")
 
 
 def load_city_dictionary(
-    city_lines: DataFrame, sep: str | None = None, on_malformed: str = "drop"
+    city_lines: DataFrame, sep: str | None = None, on_malformed: str = "drop", issue: str = "last"
 ) -> DataFrame:
-    """City dictionary as ``(city_id BIGINT, city STRING)``, one row per id.
+    """City dictionary as ``(city_id BIGINT, city STRING)``, one row per id; ``issue`` as for tags.
 
     With the default whitespace split, a two-word name keeps only its first word, since later
     fields cannot be told apart from the name; pass ``sep='\\t'`` for tab-separated files.
@@ -96,7 +105,7 @@ def load_city_dictionary(
     good = well_formed_dictionary_lines(city_lines, sep, on_malformed).select(
         F.col("id").alias("city_id"), F.col("value").alias("city"), *LINE_ORDER
     )
-    return latest_per_key(good, "city_id", ["city"], F.struct(*LINE_ORDER)).drop("entries")
+    return latest_per_key(good, "city_id", ["city"], F.struct(*LINE_ORDER), issue).drop("entries")
 
 
 def dedupe_dictionary(lines: DataFrame, source: str, sep: str | None = None) -> DataFrame:
