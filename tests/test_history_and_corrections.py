@@ -27,7 +27,7 @@ def files(path):
 
 def versions(spark, path):
     rows = history_table.read_listing_history(spark, path).collect()
-    return sorted((r.id, r.name, r.attending_count, r.valid_from, r.valid_to) for r in rows)
+    return sorted(((r.id, r.name, r.attending_count, r.valid_from, r.valid_to) for r in rows), key=str)
 
 
 def test_late_pages_split_versions(spark, tmp_path):
@@ -44,7 +44,7 @@ def test_late_pages_split_versions(spark, tmp_path):
     assert versions(spark, path) == [("a", "Fair", 5, at(0), None)]
     merge(page(3, 2, ("a", "Fair", 6)))
     split = [("a", "Fair", 5, at(0), at(2)), ("a", "Fair", 5, at(4), None), ("a", "Fair", 6, at(2), at(4))]
-    assert sorted(versions(spark, path), key=str) == sorted(split, key=str)
+    assert versions(spark, path) == sorted(split, key=str)
     before = files(path)
     merge(page(4, 1, ("b", "Ball", None)))
     assert len(before - files(path)) <= 1
@@ -65,7 +65,7 @@ def test_any_order_of_pages_gives_the_same_history(spark, tmp_path):
         history_table.merge_listing_history(
             spark, spark.createDataFrame(part, EVENT_PAGES_SCHEMA), str(tmp_path / "h"), buckets=4
         )
-    assert sorted(versions(spark, str(tmp_path / "h")), key=str) == want
+    assert versions(spark, str(tmp_path / "h")) == want
 
 
 def test_listings_count_from_the_day_they_are_known(spark):
