@@ -10,7 +10,8 @@ host, if the page has it, and else with its own best container.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -66,6 +67,8 @@ FURNITURE_WORD = (
 )
 #: A whole class or id that consists of such words: "cookie-notice", but not "has-sidebar".
 FURNITURE_NAMES = re.compile(rf"(?<!\S){FURNITURE_WORD}(?:[_-]{FURNITURE_WORD})*(?!\S)", re.I)
+#: Names that some sites also give to a wrapper around the whole page; so do some with <form>.
+WRAPPER_NAMES = re.compile(r"widget|promo|related|share|social|popup|modal|overlay|login|legal|toolbar|tags", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|entry|post|story)(?:$|[\s_-])", re.I)
@@ -93,19 +96,25 @@ CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
 class Node:
     """An open or closed element: its tag, path step, parent and the text below it.
 
-    ``unseen`` elements are never shown; ``furniture`` is hidden unless most of the page is in it.
+    ``unseen`` elements are never shown. ``furniture`` is hidden; ``wrapper`` says that it may be around
+    the article instead. ``in_article`` and ``in_main`` also hold for the elements themselves.
     """
 
     __slots__ = (
-        "tag", "step", "parent", "unseen", "furniture", "article", "hidden", "score", "running", "linked"
+        "tag", "step", "parent", "depth", "unseen", "furniture", "wrapper", "article", "in_article", "in_main",
+        "hidden", "score", "running", "linked",
     )
 
     def __init__(
-        self, tag: str, step: str, parent: Node | None, unseen=False, furniture=False, article=False
+        self, tag: str, step: str, parent: Node | None, unseen=False, furniture=False, wrapper=False,
+        article=False,
     ):
         self.tag, self.step, self.parent = tag, step, parent
+        self.depth = parent.depth + 1 if parent else 0
         self.unseen = unseen or bool(parent and parent.unseen)
-        self.furniture, self.article, self.hidden = furniture, article, False
+        self.furniture, self.wrapper, self.article, self.hidden = furniture, wrapper, article, False
+        self.in_article = article or bool(parent and parent.in_article)
+        self.in_main = tag in ("article", "main") or bool(parent and parent.in_main)
         self.score, self.running, self.linked = 0.0, 0, 0
 
     def path(self) -> str:
@@ -129,32 +138,22 @@ def _open(tag: str, attributes: str, parent: Node | None) -> Node:
         or values.get("aria-hidden") == "true"
         or "display:none" in values.get("style", "").replace(" ", "").lower()
     )
-    around = parent
-    while around and not around.article:
-        around = around.parent
     # inside an article the ids of headings and sections are names of its topics
-    topic = around and (tag == "section" or tag in HEADINGS)
-    furniture = (
-        tag in FURNITURE
-        or values.get("role", "").lower() in FURNITURE_ROLES
-        or (
-            tag not in ("html", "body", "article", "main")
-            and bool(FURNITURE_NAMES.search(classes if topic else names))
-        )
-    )
+    topic = parent and parent.in_article and (tag == "section" or tag in HEADINGS)
+    named = [] if tag in ("html", "body", "article", "main") else FURNITURE_NAMES.findall(classes if topic else names)
+    always = tag in FURNITURE - {"form"} or values.get("role", "").lower() in FURNITURE_ROLES
     if tag == "header" or HEADER_NAMES.search(names):
         # the header of an article holds its title, that of a page its logo and menu
-        node = parent
-        while node and node.tag not in ("article", "main"):
-            node = node.parent
-        furniture = furniture or not (node or ARTICLE_NAMES.search(names))
+        always = always or not (parent and parent.in_main or ARTICLE_NAMES.search(names))
+    furniture = always or tag == "form" or bool(named)
+    wrapper = furniture and not always and all(map(WRAPPER_NAMES.fullmatch, named))
     article = tag in ("article", "main") or (tag in CONTAINERS - {"html", "body"} and bool(POST_NAMES.search(names)))
-    steps = sorted(re.sub(r"\d+", "0", classes).split())
-    return Node(tag, ".".join([tag, *steps]), parent, unseen, furniture, article)
+    steps = sorted(re.sub(r"\d+", "0", classes).replace("/", "_").split())
+    return Node(tag, ".".join([tag, *steps]), parent, unseen, furniture, wrapper, article)
 
 
 def _hide(nodes: list[Node], found: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
-    """The blocks outside page furniture; what holds most of the page's running text is none.
+    """The blocks outside page furniture. Only a wrapper around the article itself is spared.
 
     Leaves the characters of visible text and links below each of ``nodes``, which are in page order.
     """
@@ -172,17 +171,38 @@ def _hide(nodes: list[Node], found: list[tuple[Node, str, int]]) -> list[tuple[N
                 node.parent.linked += node.linked
 
     add_up(found)
-    most = nodes[0].running / 2
+    spared = _around_article(nodes)
     for node in nodes:
-        node.hidden = bool(node.parent and node.parent.hidden) or (
-            node.furniture and node.running <= most
-        )
+        node.hidden = bool(node.parent and node.parent.hidden) or (node.furniture and node not in spared)
     shown = [block for block in found if not block[0].hidden]
     if len(shown) < len(found):
         add_up(shown)
     return shown
 
 
+def _around_article(nodes: list[Node]) -> set[Node]:
+    """Elements that are named like furniture, but hold the article.
+
+    There are none if an article stands outside all furniture. Otherwise these are the wrappers around
+    the longest article, or on pages without one those with most of the running text.
+    """
+    covered, closed = set(), set()
+    for node in nodes:
+        if node.furniture or node.parent in covered:
+            covered.add(node)
+        if node.furniture and not node.wrapper or node.parent in closed:
+            closed.add(node)
+    articles = [node for node in nodes if node.article and node.running and node not in closed]
+    if not articles:
+        return {n for n in nodes if n.wrapper and n not in closed and n.running > nodes[0].running / 2}
+    spared, up = set(), max(articles, key=lambda node: (node not in covered, node.running))
+    while up:
+        if up.wrapper:
+            spared.add(up)
+        up = up.parent
+    return spared
+
+
 def blocks(html: str) -> list[tuple[Node, str, int]]:
     """The visible blocks of text in page order: their element, text and characters in links."""
     found: list[tuple[Node, str, int]] = []
@@ -190,6 +210,16 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
     nodes = [node]
     parts: list[str] = []
     linked, in_link, at, size = 0, 0, 0, len(html)
+    open_tags: Counter[str] = Counter()
+
+    def leave(last: Node) -> Node:
+        """Close all open elements up to ``last``."""
+        up = node
+        while up is not last:
+            open_tags[up.tag] -= 1
+            up = up.parent
+        open_tags[last.tag] -= 1
+        return last.parent
 
     def flush() -> None:
         nonlocal linked
@@ -222,24 +252,24 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
             continue
         flush()
         if closing:
-            if tag not in ("html", "body"):
+            if tag not in ("html", "body") and open_tags[tag]:
                 up = node
-                while up.parent and up.tag != tag:
+                while up.tag != tag:
                     up = up.parent
-                if up.parent:
-                    node = up.parent
+                node = leave(up)
         elif tag not in VOID and tag != "html":
             if tag in ENDS_PARAGRAPH and node.tag == "p":
-                node = node.parent
-            elif tag in SIBLINGS:
+                node = leave(node)
+            elif tag in SIBLINGS and any(open_tags[other] for other in SIBLINGS[tag]):
                 up = node
                 while up.parent and up.tag not in SIBLINGS[tag] | {
                     "ul", "ol", "dl", "table", "select"
                 }:
                     up = up.parent
                 if up.tag in SIBLINGS[tag]:
-                    node = up.parent
+                    node = leave(up)
             node = _open(tag, match[3], node)
+            open_tags[tag] += 1
             nodes.append(node)
     flush()
     return _hide(nodes, found)
@@ -299,22 +329,31 @@ def page_vote(html: str) -> str | None:
 def main_text(html: str, path: str | None) -> str:
     """The text below the containers at ``path``, or below the page's best one if it has none."""
     found = blocks(html)
-    inside: dict[int, bool] = {}
-
-    def below(node: Node | None, is_root) -> bool:
-        if node is None:
-            return False
-        if id(node) not in inside:
-            inside[id(node)] = is_root(node) or below(node.parent, is_root)
-        return inside[id(node)]
-
-    chosen = [
-        text for node, text, _ in found if below(node, lambda n: n.path() == path)
-    ] if path else []
-    if not chosen and (best := _best(found)):
-        inside.clear()
-        chosen = [text for node, text, _ in found if below(node, lambda n: n is best)]
-    return " ".join(chosen)
+    if path:
+        depth = path.count("/")
+        chosen = _below(found, lambda node: node.depth == depth and node.path() == path)
+        if chosen:
+            return " ".join(chosen)
+    best = _best(found)
+    return " ".join(_below(found, lambda node: node is best)) if best else ""
+
+
+def _below(found: list[tuple[Node, str, int]], is_top: Callable[[Node], bool]) -> list[str]:
+    """The texts that lie in an element which ``is_top`` accepts."""
+    inside: dict[Node | None, bool] = {None: False}
+    texts = []
+    for node, text, _ in found:
+        trail, up = [], node
+        while up not in inside:
+            trail.append(up)
+            if is_top(up):
+                inside[up] = True
+            else:
+                up = up.parent
+        inside.update(dict.fromkeys(trail, inside[up]))
+        if inside[node]:
+            texts.append(text)
+    return texts
 
 
 def _host(url):
