@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, payment cards and international phone numbers are certain once
 their form and checksum hold. Account numbers, social security numbers and phone numbers without a
 country prefix are reported when their score is high enough: a pattern gives a first score, a valid
-checksum or a telling word nearby raises it.
+checksum or a telling word nearby raises it. Cards and phone numbers next to other digits, such as an
+expiry date, have kinds of their own (``card_number``, ``phone_number``).
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "local_phone")
+KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "local_phone", "card_number", "phone_number")
 CERTAIN = KINDS[:4]
 REPORTED_FROM = 0.6
 #: Characters before and after a span in which context words count.
@@ -41,6 +42,11 @@ IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))"
 SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 DIGIT = re.compile("[0-9]")
+DIGITS = re.compile("[0-9]+")
+#: How the digits of payment cards are grouped in print; a single group may also have 13 to 19 digits.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 4, 5), (6, 13)}
+#: A date right after a phone number is no part of it.
+DATE = re.compile(r"(?<![0-9])(?:[0-9]{4}([-.])[0-9]{2}\1[0-9]{2}|[0-9]{1,2}([-.])[0-9]{1,2}\2[0-9]{4})(?![0-9])")
 
 CONTEXT = {
     "iban": re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.I),
@@ -105,14 +111,51 @@ def _certain(text: str) -> Iterator[Span]:
         ):
             yield Span("ip", *m.span(), 1.0)
     for m in CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if 12 <= len(digits) <= 19 and luhn(digits):
+        if _is_card(m[0]):
             yield Span("card", *m.span(), 1.0)
     for m in PHONE.finditer(text):
-        if 9 <= len(DIGIT.findall(m[0])) <= 15:
+        if _is_phone(m[0]):
             yield Span("phone", *m.span(), 1.0)
 
 
+def _is_card(run: str) -> bool:
+    digits = run.replace(" ", "").replace("-", "")
+    return 12 <= len(digits) <= 19 and luhn(digits)
+
+
+def _is_phone(run: str) -> bool:
+    return 9 <= len(DIGIT.findall(run)) <= 15
+
+
+def _cards_in(run: str) -> Iterator[tuple[int, int]]:
+    """Cards among the groups of digits in ``run``, leftmost first."""
+    groups = [m.span() for m in DIGITS.finditer(run)]
+    free = 0
+    for i, (start, _) in enumerate(groups):
+        sizes, digits = (), ""
+        for a, b in groups[i:] if start >= free and run[start] in "3456" else ():
+            sizes, digits = (*sizes, b - a), digits + run[a:b]
+            if len(digits) > 19:
+                break
+            printed = sizes in CARD_GROUPS or len(sizes) == 1
+            if len(digits) >= 13 and printed and luhn(digits):
+                yield start, b
+                free = b
+                break
+
+
+def _phone_in(run: str) -> int:
+    """Where the phone number at the start of ``run`` ends (0: there is none)."""
+    date = DATE.search(run)
+    best = digits = 0
+    for m in DIGITS.finditer(run, 0, date.start() if date else len(run)):
+        digits += len(m[0])
+        if digits > 15:
+            break
+        best = m.end() if digits >= 9 else best
+    return best
+
+
 def _likely(text: str) -> Iterator[Span]:
     def score(kind: str, start: int, end: int, first: float) -> float:
         around = text[max(0, start - NEARBY) : start] + " " + text[end : end + NEARBY]
@@ -123,6 +166,13 @@ def _likely(text: str) -> Iterator[Span]:
         if m.start() >= end and (length := iban_length(m[1])):
             end = m.start() + length
             yield Span("iban", m.start(), end, score("iban", m.start(), end, 0.7))
+    for m in CARD.finditer(text):
+        if not _is_card(m[0]):
+            for a, b in _cards_in(m[0]):
+                yield Span("card_number", m.start() + a, m.start() + b, 0.8)
+    for m in PHONE.finditer(text):
+        if not _is_phone(m[0]) and (length := _phone_in(m[0])):
+            yield Span("phone_number", m.start(), m.start() + length, 0.7)
     for kind, pattern, first in (("ssn", SSN, 0.4), ("local_phone", LOCAL_PHONE, 0.4)):
         for m in pattern.finditer(text):
             yield Span(kind, *m.span(), score(kind, *m.span(), first))
