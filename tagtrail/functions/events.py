@@ -21,6 +21,11 @@ def event_city(city: Column, default: str = DEFAULT_EVENT_CITY) -> Column:
     return F.coalesce(city, F.lit(default))
 
 
+def fold_city(city: Column) -> Column:
+    """A city name without surrounding whitespace and in lower case, for comparing spellings."""
+    return F.lower(F.regexp_replace(city, f"^{WHITESPACE}+|{WHITESPACE}+\\z", ""))
+
+
 def tokenize_descriptions(text: Column) -> Column:
     """Split text into words on ASCII whitespace runs, keeping case, punctuation and repeats.
 

@@ -491,26 +491,14 @@ def keyword_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attendance_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the attendance model on the current catalog and score every log keyword."""
+    """Predict past events by models that never saw them; write each log keyword's predicted draw."""
     inp = Inputs(spark, folder)
-    listings = _catalog(inp).select(
-        "description",
-        event_city(F.col("city")).alias("city"),
-        event_day(parse_event_start(F.col("start_time"))).alias("day"),
-        "attending_count",
-    )
-    fit = model.fit_attendance_model(listings)
-    entries = _entries(inp)
-    dated = entries.withColumn("city", event_city(F.col("city"))).withColumn("day", event_day(F.col("start")))
-    scores = model.keyword_draw(fit, dated, events.match_keys(_keywords(inp), entries))
-    return scores.select(
-        "keyword",
-        "n_events",
-        "predicted_attendance",
-        "mean_attendance",
-        F.lit(fit.rmse).alias("holdout_rmse"),
-        F.lit(fit.baseline_rmse).alias("baseline_rmse"),
-    )
+    past = model.training_events(inp.past_events)
+    day = event_day(parse_event_start(F.col("start_time")))
+    listings = _catalog(inp).select("id", "name", "description", "city", day.alias("day"))
+    predicted = store(model.predict_listings(past, listings), "predicted_listings")
+    model.keyword_draw(_keywords(inp), predicted).write.parquet(run_folder(spark, "keyword_draw"))
+    return model.predict_past_events(past)
 
 
 def city_day_keyword_attendance_trend(spark: SparkSession, folder: str) -> DataFrame:

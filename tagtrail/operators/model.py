@@ -1,123 +1,99 @@
-"""Attendance model: predict a listing's attendance from its words, city and day.
+"""Attendance model: predict an event's turnout from its words, city and weekday.
 
-A Spark ML pipeline (hashed words, city and weekday, description length) feeds a regularised linear
-regression on ``log1p(attendance)``. Training and scoring are distributed; the fitted model is a
-small coefficient vector, however many cities there are. Keywords are then scored by the mean
-predicted attendance of the listings they match, a "draw" that smooths out single outliers.
+The effects of words, city and weekday multiply, so a regularised linear regression learns the logarithm of
+the turnout from hashed terms. Training and scoring are distributed; a fitted model is one vector of
+coefficients, however many words and cities there are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.functions.events import tokenize_descriptions
-from tagtrail.operators.events import ENTRY_KEY
-from tagtrail.session import materialize
+from tagtrail.functions.events import fold_city, search_terms
+from tagtrail.session import store
 
+#: Slots for the hashed terms, and how strongly coefficients are drawn to zero.
+SLOTS, SHRINKAGE = 1 << 16, 0.002
+FOLDS = 5
+#: No more people than this are ever predicted (exp(25) is about 70 billion).
+MOST = 25.0
 
-def model_features(listings: DataFrame) -> DataFrame:
-    """Add model inputs to listings with ``description``, ``city``, ``day`` (+ attendance)."""
-    words = F.transform(tokenize_descriptions(F.col("description")), F.lower)
-    place = F.concat(F.lit("city: "), F.coalesce("city", F.lit("undefined")))
-    weekday = F.concat(F.lit("weekday: "), F.coalesce(F.dayofweek("day").cast("string"), F.lit("none")))
-    out = listings.select(
-        "*",
-        F.concat(words, F.array(place, weekday)).alias("_terms"),
-        F.log1p(F.size(words).cast("double")).alias("_length"),
-    )
-    if "attending_count" in listings.columns:
-        out = out.withColumn(
-            "_label", F.log1p(F.greatest(F.col("attending_count"), F.lit(0)).cast("double"))
-        )
-    return out
-
-
-def attendance_pipeline(num_features: int = 1 << 14, reg: float = 1.0) -> Pipeline:
-    """Feature and regression stages."""
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
-            VectorAssembler(inputCols=["_tf", "_length"], outputCol="_features"),
-            LinearRegression(
-                featuresCol="_features",
-                labelCol="_label",
-                predictionCol="_prediction",
-                regParam=reg,
-                elasticNetParam=0.0,
-                maxIter=20,
-            ),
-        ]
-    )
 
+def event_terms(name: Column, description: Column, city: Column, day: Column) -> Column:
+    """What the model knows of an event: its distinct words, its city and its weekday.
 
-# Regularisation strengths tried on the validation split.
-REG_GRID = (0.01, 0.3, 3.0, 30.0)
+    Missing values are terms of their own; case and surrounding whitespace of the city do not matter.
+    """
+    place = F.concat(F.lit("city: "), F.coalesce(fold_city(city), F.lit("")))
+    weekday = F.concat(F.lit("weekday: "), F.coalesce(F.dayofweek(day).cast("string"), F.lit("")))
+    return F.concat(search_terms(name, description), F.array(place, weekday))
 
 
-@dataclass(frozen=True)
-class AttendanceFit:
-    """A fitted model, its held-out error on the log scale and that of the mean.
+def _hashed(events: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=SLOTS, binary=True).transform(events)
 
-    ``spread`` is the mean of ``exp(residual)`` over the training rows. A prediction is a mean of
-    logarithms; multiplied by this factor it becomes a mean attendance again.
-    """
 
-    model: PipelineModel
-    rmse: float
-    baseline_rmse: float
-    spread: float
+def _predicted(model: LinearRegressionModel, events: DataFrame) -> DataFrame:
+    """``events`` with their predicted turnout, finite and not negative."""
+    scored = model.transform(events)
+    people = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MOST)))
+    return scored.withColumn("predicted", people).drop("prediction")
 
 
-def fit_attendance_model(listings: DataFrame, holdout: float = 0.2, seed: int = 7) -> AttendanceFit:
-    """Fit on a seeded random split and report held-out RMSE (log scale) and a mean baseline.
+def _regression() -> LinearRegression:
+    return LinearRegression(regParam=SHRINKAGE, elasticNetParam=0.0, maxIter=30, standardization=False)
 
-    The regularisation strength is chosen on a validation part of the training rows, so the
-    model shrinks towards the mean when the features carry no signal. The features are stored once;
-    every fit reads them from there.
-    """
-    features = model_features(listings.where(F.col("attending_count").isNotNull()))
-    data = materialize(features.select("_terms", "_length", "_label"))
-    train, test = data.randomSplit([1.0 - holdout, holdout], seed)
-    evaluator = RegressionEvaluator(labelCol="_label", predictionCol="_prediction", metricName="rmse")
-    pipeline = attendance_pipeline()
-    regression = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(regression.regParam, list(REG_GRID)).build()
-    search = TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75, seed=seed
+
+def training_events(past_events: DataFrame) -> DataFrame:
+    """Past events with a known turnout as hashed features, stored once for all fits."""
+    known = past_events.where("attendance >= 0").select(
+        "event_id",
+        event_terms(*(F.col(c) for c in ("name", "description", "city", "day"))).alias("terms"),
+        F.log1p(F.col("attendance").cast("double")).alias("label"),
+        F.pmod(F.xxhash64("event_id"), F.lit(FOLDS)).cast("int").alias("fold"),
     )
-    model = search.fit(train).bestModel
-    rmse = evaluator.evaluate(model.transform(test))
-    residual = F.exp(F.col("_label") - F.col("_prediction"))
-    spread = model.transform(train).agg(F.avg(residual)).first()[0]
-    mean_label = train.agg(F.avg("_label")).first()[0]
-    baseline = evaluator.evaluate(test.withColumn("_prediction", F.lit(mean_label)))
-    return AttendanceFit(model, rmse, baseline, spread)
+    return _hashed(store(known, "training_events"))
 
 
-def keyword_draw(fit: AttendanceFit, entries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per keyword: matched listings, mean predicted and mean actual attendance.
+def predict_past_events(events: DataFrame) -> DataFrame:
+    """event_id and predicted turnout of all ``training_events``, each by a model that never saw it.
 
-    ``entries`` are listings with their place on the saved pages; each is scored once and then joined to
-    ``matches`` (keyword and place). Missing attendance is left out of the actual mean.
+    The events are dealt into folds by a hash of their id; each fold is predicted by a model of the others.
+    Without events of other folds there is nothing to learn from, and the prediction is 0.
     """
-    predicted = F.greatest(F.exp("_prediction") * fit.spread - 1, F.lit(0.0))
-    scored = fit.model.transform(model_features(entries)).select(
-        *ENTRY_KEY, predicted.alias("_predicted"), "attending_count"
-    )
+    sizes = {row.fold: row["count"] for row in events.groupBy("fold").count().collect()}
+    parts = []
+    for fold, size in sorted(sizes.items()):
+        held_out = events.where(F.col("fold") == fold)
+        if sum(sizes.values()) == size:
+            parts.append(held_out.withColumn("predicted", F.lit(0.0)))
+        else:
+            parts.append(_predicted(_regression().fit(events.where(F.col("fold") != fold)), held_out))
+    nothing = events.withColumn("predicted", F.lit(0.0)).where("false")
+    return reduce(DataFrame.unionByName, parts or [nothing]).select("event_id", "predicted")
+
+
+def predict_listings(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """``listings`` (name, description, city, day, ...) with the turnout that all past events suggest."""
+    terms = event_terms(*(F.col(c) for c in ("name", "description", "city", "day")))
+    model = _regression().fit(events)
+    return _predicted(model, _hashed(listings.withColumn("terms", terms))).drop("terms", "features")
+
+
+def keyword_draw(keywords: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Mean predicted turnout of the listings that match each keyword: keyword, listings and draw.
+
+    ``draw`` is null for keywords without a listing.
+    """
+    terms = predicted.select(F.explode(search_terms("name", "description")).alias("term"), "predicted")
+    per_term = terms.groupBy("term").agg(F.count(F.lit(1)).alias("listings"), F.avg("predicted").alias("draw"))
     return (
-        matches.join(scored, ENTRY_KEY)
-        .groupBy("keyword")
-        .agg(
-            F.count(F.lit(1)).alias("n_events"),
-            F.avg("_predicted").alias("predicted_attendance"),
-            F.avg("attending_count").alias("mean_attendance"),
-        )
+        keywords.select("keyword", F.lower("keyword").alias("term"))
+        .join(per_term, "term", "left")
+        .select("keyword", F.coalesce("listings", F.lit(0)).alias("listings"), "draw")
     )

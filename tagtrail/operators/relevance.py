@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import event_day, parse_event_start
-from tagtrail.functions.events import all_search_terms, search_terms
-from tagtrail.functions.text import WHITESPACE
+from tagtrail.functions.events import all_search_terms, fold_city, search_terms
 from tagtrail.operators.catalog import EVENT_CATALOG_CTE
 from tagtrail.operators.events import MATCH_CTES
 from tagtrail.operators.keywords import KEYWORD_ROWS_CTE, keyword_rows
@@ -20,11 +19,6 @@ from tagtrail.operators.keywords import KEYWORD_ROWS_CTE, keyword_rows
 REPEATS, LENGTH = 1.2, 0.75
 
 
-def fold_city(city):
-    """A city name without surrounding whitespace and in lower case, for comparing spellings."""
-    return F.lower(F.regexp_replace(city, f"^{WHITESPACE}+|{WHITESPACE}+\\z", ""))
-
-
 def _best(scored: DataFrame, group: str, score: str, k: int) -> DataFrame:
     order = Window.partitionBy(group).orderBy(F.desc(score), "id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -11,6 +11,7 @@ LOG_LINES = "log_lines"
 TAG_LINES = "tag_lines"
 CITY_LINES = "city_lines"
 EVENT_PAGES = "event_pages"
+PAST_EVENTS = "past_events"
 
 LOG_LINES_SCHEMA = T.StructType(
     [
@@ -53,7 +54,18 @@ EVENT_PAGES_SCHEMA = T.StructType(
         T.StructField("data", T.ArrayType(EVENT_ENTRY_SCHEMA)),
     ]
 )
+PAST_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("attendance", T.LongType()),
+    ]
+)
 SCHEMAS = {
+    PAST_EVENTS: PAST_EVENTS_SCHEMA,
     LOG_LINES: LOG_LINES_SCHEMA,
     TAG_LINES: DICTIONARY_LINES_SCHEMA,
     CITY_LINES: DICTIONARY_LINES_SCHEMA,
@@ -68,7 +80,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The four raw inputs of the keyword jobs, read lazily from one folder."""
+    """The raw inputs of the jobs, read lazily from one folder."""
 
     spark: SparkSession
     folder: str
@@ -88,3 +100,7 @@ class Inputs:
     @property
     def event_pages(self) -> DataFrame:
         return read_table(self.spark, self.folder, EVENT_PAGES)
+
+    @property
+    def past_events(self) -> DataFrame:
+        return read_table(self.spark, self.folder, PAST_EVENTS)

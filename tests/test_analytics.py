@@ -2,13 +2,18 @@
 against an exact brute-force computation or held-out data."""
 
 import math
+import statistics
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import DATA_ROOT
 from tagtrail import jobs
+from tagtrail.operators import model
 from tagtrail.operators.graph import keyword_components
 from tagtrail.operators.similarity import near_duplicate_listings
+from tagtrail.sources.tables import PAST_EVENTS_SCHEMA, Inputs
 
 
 def _enriched(spark, folder):
@@ -131,26 +136,33 @@ def test_near_duplicates_recall_on_catalog(spark, small_folder):
     assert all(abs(_jaccard(sets[a], sets[b]) - s) < 1e-12 and s >= 0.7 for (a, b), s in got.items())
 
 
-def test_attendance_model_is_no_worse_than_the_mean_on_held_out_listings(spark, odd_folder):
-    # Attendance in these tables is not tied to words, city or day, so the regularised model
-    # can at best match the mean; it must not do worse than it by more than a sliver.
-    rows = jobs.attendance_model(spark, odd_folder).collect()
-    assert rows
-    assert rows[0].holdout_rmse <= 1.02 * rows[0].baseline_rmse
-    assert all(r.predicted_attendance >= 0 for r in rows)
-
-
-def test_attendance_model_learns_word_signal(spark):
-    from datetime import date
-
-    from tagtrail.operators.model import fit_attendance_model
-
-    # Made-up listings: attendance is large exactly when the word "festival" appears.
-    rows = []
-    for i in range(600):
-        big = i % 3 == 0
-        words = ["festival" if big else "meetup", f"w{i % 17}", f"v{i % 11}", "open", "doors"]
-        rows.append((" ".join(words), f"C{i % 5}", date(2016, 10, 1 + i % 28), 5000 if big else 20))
-    listings = spark.createDataFrame(rows, "description string, city string, day date, attending_count bigint")
-    fit = fit_attendance_model(listings)
-    assert fit.rmse < 0.5 * fit.baseline_rmse
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_attendance_is_predicted_better_than_by_the_median(spark, folder):
+    rows = Inputs(spark, f"{DATA_ROOT}/{folder}").past_events.where("attendance >= 0").collect()
+    predicted = {r.event_id: r.predicted for r in jobs.attendance_model(spark, f"{DATA_ROOT}/{folder}").collect()}
+    assert predicted.keys() == {r.event_id for r in rows}
+    assert all(0 <= p < math.inf for p in predicted.values())
+    middle = statistics.median(r.attendance for r in rows)
+
+    def error(guess):
+        return statistics.mean(abs(math.log1p(guess(r)) - math.log1p(r.attendance)) for r in rows)
+
+    assert error(lambda r: predicted[r.event_id]) <= 0.8 * error(lambda r: middle)
+
+
+def test_keywords_draw_what_their_listings_promise(spark):
+    # made-up past events: festivals draw ten times as many people
+    words = ["festival", "meeting"]
+    past = [(i, f"A {words[i % 2]}", None, " York" if i % 3 else None, None, 10 ** (2 - i % 2)) for i in range(60)]
+    past += [(100, "festival", None, None, None, None), (101, "festival", None, None, None, -5)]
+    events = model.training_events(spark.createDataFrame(past, PAST_EVENTS_SCHEMA))
+    listings = spark.createDataFrame(
+        [("a", "Festival!", None, "york", None), ("b", None, "one meeting", None, None)],
+        "id string, name string, description string, city string, day date",
+    )
+    keywords = spark.createDataFrame([("Festival",), ("meeting",), ("boat",)], "keyword string")
+    draw = {r.keyword: (r.listings, r.draw) for r in model.keyword_draw(keywords, model.predict_listings(events, listings)).collect()}
+    assert draw["boat"] == (0, None)
+    assert draw["Festival"][1] > 3 * draw["meeting"][1] > 0
+    nothing = model.training_events(spark.createDataFrame([], PAST_EVENTS_SCHEMA))
+    assert model.predict_past_events(nothing).count() == 0
