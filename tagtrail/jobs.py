@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import event_day, parse_event_start
 from tagtrail.functions.events import event_city, tokenize_descriptions
-from tagtrail.operators import approx, audits, catalog, events, graph, history, keywords, logs, model
-from tagtrail.operators import relevance, similarity, words
+from tagtrail.operators import approx, audits, bids, catalog, events, graph, history, keywords, logs
+from tagtrail.operators import model, relevance, similarity, words
 from tagtrail.plans import batch, catalog_table, corrections, event_report, history_table
 from tagtrail.plans import keyword_tables, render
 from tagtrail.plans.dimensions import broadcast_if_small
@@ -542,3 +542,31 @@ def file_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file counts, written as an audit table."""
     df = audits.file_ingest_audit(logs.classify_log_lines(Inputs(spark, folder).log_lines))
     return _write_and_read(spark, df, "file_ingest_audit")
+
+
+# Bids ---------------------------------------------------------------------------------------
+
+def _bids(inp: Inputs) -> DataFrame:
+    return bids.bid_archive(bids.parse_bids(inp.log_lines))
+
+
+def bid_log_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of all bids, partitioned by day; lines that are no bids are set aside with a reason."""
+    root = run_folder(spark, "bid_log_archive")
+    parsed = bids.parse_bids(Inputs(spark, folder).log_lines)
+    rejected = parsed.where("reason is not null").select("file", "line_no", "line", "reason")
+    rejected.write.parquet(f"{root}/quarantine")
+    bids.bid_archive(parsed).write.mode("overwrite").partitionBy("day").parquet(f"{root}/bids")
+    return spark.read.parquet(f"{root}/bids").select(*bids.BID_COLUMNS)
+
+
+def bid_price_report(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return bids.bid_price_report(_bids(inp), _cities(inp))
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of visitor groups: ids that end alike, since a single id hardly ever returns."""
+    inp = Inputs(spark, folder)
+    records = _bids(inp).select(F.right("visitor_id", F.lit(2)).alias("visitor"), "bid_time", "tag_id")
+    return bids.visitor_sessions(records, _tags(inp))
