@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import event_day, parse_event_start
 from tagtrail.functions.events import event_city, tokenize_descriptions
-from tagtrail.operators import approx, audits, bids, catalog, events, graph, history, keywords, logs
-from tagtrail.operators import model, relevance, similarity, words
+from tagtrail.operators import approx, audits, bids, bursts, catalog, events, graph, history, keywords, logs
+from tagtrail.operators import model, names, relevance, similarity, source_licenses, words
 from tagtrail.plans import batch, catalog_table, corrections, event_report, history_table
 from tagtrail.plans import keyword_tables, render
 from tagtrail.plans.dimensions import broadcast_if_small
@@ -570,3 +570,19 @@ def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     records = _bids(inp).select(F.right("visitor_id", F.lit(2)).alias("visitor"), "bid_time", "tag_id")
     return bids.visitor_sessions(records, _tags(inp))
+
+
+# Bursts, names and licences -------------------------------------------------------------------
+
+def hourly_keyword_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return bursts.hourly_keyword_bursts(logs.classify_log_lines(inp.log_lines), _tags(inp))
+
+
+def city_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return names.city_name_matches(_entries(inp).select("city"), _cities(inp))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return source_licenses.scan_source_licenses(Inputs(spark, folder).files)

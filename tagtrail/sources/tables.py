@@ -12,6 +12,7 @@ TAG_LINES = "tag_lines"
 CITY_LINES = "city_lines"
 EVENT_PAGES = "event_pages"
 PAST_EVENTS = "past_events"
+FILES = "files"
 
 LOG_LINES_SCHEMA = T.StructType(
     [
@@ -64,7 +65,11 @@ PAST_EVENTS_SCHEMA = T.StructType(
         T.StructField("attendance", T.LongType()),
     ]
 )
+FILES_SCHEMA = T.StructType(
+    [T.StructField("path", T.StringType()), T.StructField("text", T.StringType())]
+)
 SCHEMAS = {
+    FILES: FILES_SCHEMA,
     PAST_EVENTS: PAST_EVENTS_SCHEMA,
     LOG_LINES: LOG_LINES_SCHEMA,
     TAG_LINES: DICTIONARY_LINES_SCHEMA,
@@ -104,3 +109,7 @@ class Inputs:
     @property
     def past_events(self) -> DataFrame:
         return read_table(self.spark, self.folder, PAST_EVENTS)
+
+    @property
+    def files(self) -> DataFrame:
+        return read_table(self.spark, self.folder, FILES)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("log_lines", "tag_lines", "city_lines", "event_pages")
+TABLES = ("log_lines", "tag_lines", "city_lines", "event_pages", "files")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
