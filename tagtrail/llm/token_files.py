@@ -29,7 +29,7 @@ import pyarrow as pa
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.llm.byte_bpe import SPLIT_PATTERN
@@ -45,7 +45,7 @@ FILE_BYTES = 32 << 20
 DICTIONARY_BYTES, SAMPLE_DOCUMENTS, SAMPLE_TOKENS = 32 << 10, 4_000, 1_024
 LEVEL = 3
 #: Parts of texts whose ids a worker remembers, and how long they may be.
-REMEMBERED, REMEMBERED_CHARS = 200_000, 40
+REMEMBERED, REMEMBERED_CHARS = 150_000, 40
 ROWS_AT_ONCE, PIECES_AT_ONCE = 200, 100
 
 
@@ -276,14 +276,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     # frames are cut out before the rows leave the JVM, so no task sends whole files to Python
     index = F.substring(F.col("content"), -F.col("t.index") - (TRAILER_BYTES + 2), F.col("t.index"))
-    frames = F.transform(
-        F.from_json(index.cast("string"), INDEX),
-        lambda e: F.struct(
-            *(e[c].alias(c) for c in ENTRY[:3]),
-            F.substring(F.col("content"), e["offset"] + 1, e["size"]).alias("frame"),
-        ),
-    )
-    documents = files.select("t.shard", "t.width", F.inline(frames))
+
+    def frames_of(content: Column) -> Column:
+        return F.transform(
+            F.from_json(index.cast("string"), INDEX),
+            lambda e: F.struct(
+                *(e[c].alias(c) for c in ENTRY[:3]), F.substring(content, e["offset"] + 1, e["size"]).alias("frame")
+            ),
+        )
+
+    # a column of a row is copied whenever it is read, the element of an array is not
+    frames = F.flatten(F.transform(F.array("content"), frames_of))
+    # one row per file with nothing but its frames, or every frame would carry the whole file along
+    cut = F.struct(F.col("t.shard").alias("shard"), F.col("t.width").alias("width"), frames.alias("frames"))
+    documents = files.select(F.inline(F.array(cut))).select("shard", "width", F.inline("frames"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor(**_dictionary(dictionary)).decompress
