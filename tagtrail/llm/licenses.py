@@ -68,14 +68,49 @@ NOTICES = [
             ("LGPL-3.0", "Lesser General Public License", 3),
         )
     ),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the"
+        " software and accompanying documentation covered by this license",
+    ),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+        " is hereby granted",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("proprietary", "All rights reserved."),
 ]
+#: Titles as they stand above licence texts and in short references.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "BSD-2-Clause": "BSD 2-Clause",
+    "BSD-3-Clause": "BSD 3-Clause",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "EPL-2.0": "Eclipse Public License 2.0",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "ISC": "ISC License",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "MIT": "MIT License",
+    "MPL-2.0": "Mozilla Public License, version 2.0",
+}
+NOTICES += TITLES.items()
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in (*TITLES, "CC-BY-4.0", "CC0-1.0", "Unlicense")]
 #: Reserved rights stand beside most grants, so they count only in a text that grants nothing.
 RESERVED = "proprietary"
 SPEAKS_OF_LICENSE = re.compile(
     r"licen[sc]e|copyright|copying|rights reserved|public domain|redistribution|spdx", re.I
 )
-LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|copyright|notice)([.-][^/]*)?$"
+LICENSE_FILE = (
+    r"(?i)(?:^|/)(?:[a-z0-9.]+[_-])?(?:un)?(?:licen[sc]es?|copying|copyright|notice)(?:[_-][^/.]*)?"
+    r"(?:\.(?:txt|md|rst|html|lesser))?$"
+)
 #: For any stretch of text; parts of short templates, such as "all rights", are common phrases.
 LEAST_COSINE = 0.65
 #: For a whole line that speaks of a licence, such as a heading.

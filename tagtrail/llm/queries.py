@@ -11,6 +11,7 @@ from tagtrail.llm import (
     byte_bpe,
     html_text,
     language_model,
+    licenses,
     mixing,
     personal_data,
     quality,
@@ -29,6 +30,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(read_corpus(spark, folder, "documents"))
 
 
+def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence of every file of the source trees, and where it was found."""
+    return licenses.scan_licenses(read_corpus(spark, folder, "files"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all sources at weights 3, 1, 2 takes of every document."""
     return mixing.mix_report(read_corpus(spark, folder, "documents"))
