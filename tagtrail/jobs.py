@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import event_day, parse_event_start
 from tagtrail.functions.events import event_city, tokenize_descriptions
-from tagtrail.operators import approx, audits, bids, bursts, catalog, events, graph, history, keywords, logs
-from tagtrail.operators import model, names, relevance, similarity, source_licenses, words
+from tagtrail.operators import approx, audiences, audits, bids, bursts, catalog, events, graph, history
+from tagtrail.operators import keywords, logs, model, names, relevance, similarity, source_licenses, words
 from tagtrail.plans import batch, catalog_table, corrections, event_report, history_table
 from tagtrail.plans import keyword_tables, render
 from tagtrail.plans.dimensions import broadcast_if_small
@@ -572,6 +572,14 @@ def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return bids.visitor_sessions(records, _tags(inp))
 
 
+def keyword_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword pairs that reach largely the same visitors, over all days of the log."""
+    inp = Inputs(spark, folder)
+    path = run_folder(spark, "keyword_audiences")
+    audiences.add_audiences(_bids(inp), path)
+    return audiences.keyword_overlaps(*audiences.read_audiences(spark, path), _stored_tags(inp))
+
+
 # Bursts, names and licences -------------------------------------------------------------------
 
 def hourly_keyword_bursts(spark: SparkSession, folder: str) -> DataFrame:
