@@ -121,20 +121,20 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _normal_lines(text: Column) -> Column:
-    """The distinct lines in lower case, with single spaces and one digit for every number."""
+def _line_texts(text: Column) -> Column:
+    """Every line in lower case, with single spaces and one digit for every number."""
     spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[ \t\x0b\f\r]+", " ")
-    lines = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), " ?\n ?")
-    return F.array_distinct(F.filter(lines, lambda line: (line != "") & (line != " ")))
+    return F.split(F.regexp_replace(spaced, "[0-9]+", "0"), " ?\n ?")
 
 
-def depleted_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Texts of which too little is left without boilerplate lines: ``host``, ``text_key``.
+def _normal_lines(text: Column) -> Column:
+    """The distinct lines that are not blank, normalised."""
+    return F.array_distinct(F.filter(_line_texts(text), lambda line: (line != "") & (line != " ")))
 
-    ``docs`` has ``text`` and ``source``; the source is the host. A null source is a host of its
-    own and null texts hold no lines.
-    """
-    lines = keep(
+
+def _host_lines(docs: DataFrame) -> DataFrame:
+    """The distinct lines of every text: ``host``, ``text_key``, ``line`` (a hash) and ``line_chars``."""
+    return keep(
         docs.select(
             F.col("source").alias("host"),
             _text_key(F.col("text")).alias("text_key"),
@@ -149,6 +149,10 @@ def depleted_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         .distinct(),
         "host-lines",
     )
+
+
+def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
+    """The lines above the limits of ``rules``: ``host``, ``line`` and ``boilerplate`` (true)."""
     hosts = lines.groupBy("host").agg(F.count_distinct("text_key").alias("host_texts"))
     repeated = (
         lines.groupBy("host", "line")
@@ -156,7 +160,7 @@ def depleted_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         .where(F.col("texts") >= min(rules.line_documents, rules.few_line_documents))
     )
     same_host = F.col("r.host").eqNullSafe(F.col("h.host"))
-    boilerplate = keep(
+    return keep(
         repeated.alias("r")
         .join(hosts.alias("h"), same_host)
         .where(
@@ -166,11 +170,20 @@ def depleted_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         .select("r.host", "line", F.lit(True).alias("boilerplate")),
         "boilerplate-lines",
     )
-    judged = lines.alias("l").join(
-        boilerplate.alias("b"),
-        F.col("l.host").eqNullSafe(F.col("b.host")) & (F.col("l.line") == F.col("b.line")),
-        "left",
-    )
+
+
+def _same_line() -> Column:
+    return F.col("l.host").eqNullSafe(F.col("b.host")) & (F.col("l.line") == F.col("b.line"))
+
+
+def depleted_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Texts of which too little is left without boilerplate lines: ``host``, ``text_key``.
+
+    ``docs`` has ``text`` and ``source``; the source is the host. A null source is a host of its
+    own and null texts hold no lines.
+    """
+    lines = _host_lines(docs)
+    judged = lines.alias("l").join(_boilerplate(lines, rules).alias("b"), _same_line(), "left")
     left = F.sum(F.when(F.col("boilerplate").isNull(), F.col("line_chars")).otherwise(0))
     return (
         judged.groupBy(F.col("l.host").alias("host"), "text_key")
@@ -180,6 +193,62 @@ def depleted_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     )
 
 
+def remove_boilerplate(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """All rows of ``docs`` (``text``, ``source``) with the boilerplate lines of their host taken out.
+
+    The other lines stay as they are and in order, and so do all other columns, null texts and texts
+    without boilerplate. A text of boilerplate alone becomes empty. Repeated rows stay repeated and an
+    empty table gives an empty result. Only texts that hold boilerplate are taken apart, each distinct one
+    once.
+    """
+    lines = _host_lines(docs)
+    boilerplate = _boilerplate(lines, rules)
+    touched = keep(
+        lines.alias("l")
+        .join(boilerplate.alias("b"), _same_line(), "left_semi")
+        .select("host", "text_key")
+        .distinct(),
+        "boilerplate-texts",
+    )
+    rows = docs.select(
+        F.struct("*").alias("_row"),
+        F.col("source").alias("_host"),
+        _text_key(F.col("text")).alias("_key"),
+    )
+    same_text = F.col("_host").eqNullSafe(F.col("host")) & (F.col("_key") == F.col("text_key"))
+    apart = (
+        rows.join(touched, same_text, "left_semi")
+        .groupBy("_host", "_key")
+        .agg(F.first("_row.text").alias("_text"))
+        .select(
+            F.col("_host").alias("host"),
+            F.col("_key").alias("text_key"),
+            F.posexplode(
+                F.arrays_zip(F.split("_text", "\n").alias("text"), _line_texts(F.col("_text")).alias("normal"))
+            ).alias("place", "_line"),
+        )
+        .select("host", "text_key", "place", "_line.text", F.xxhash64("_line.normal").alias("line"))
+    )
+    left = (
+        apart.alias("l")
+        .join(boilerplate.alias("b"), _same_line(), "left_anti")
+        .groupBy("host", "text_key")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("lines"))
+        .select("host", "text_key", F.array_join("lines.text", "\n").alias("left"))
+    )
+    # texts of which no line is left are missing in ``left``
+    same = F.col("t.host").eqNullSafe(F.col("k.host")) & (F.col("t.text_key") == F.col("k.text_key"))
+    cleaned = touched.alias("t").join(left.alias("k"), same, "left").select(
+        "t.host", "t.text_key", F.coalesce("left", F.lit("")).alias("cleaned")
+    )
+    return rows.join(cleaned, same_text, "left").select(
+        *(
+            F.coalesce("cleaned", F.col("_row")[c]).alias(c) if c == "text" else F.col("_row")[c].alias(c)
+            for c in docs.columns
+        )
+    )
+
+
 def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measures and verdict of every row of ``docs`` (``doc_id``, ``text``, ``source``).
 
