@@ -14,23 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.operators.catalog import CATALOG_COLUMNS, VERSION_ORDER, catalog_versions
+from tagtrail.plans.versions import latest_version, version_folder
 
 PLACE_COLUMNS = ["id", "page_id", "pos"]
 
 
-def _latest_version(spark: SparkSession, path: str) -> int:
-    """Number of the latest complete version, 0 if there is none; the places are written last."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/places/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    folders = [found.getPath().getParent().getParent().getName() for found in fs.globStatus(pattern) or []]
-    return max([int(name.removeprefix("version-")) for name in folders], default=0)
-
-
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The current catalog: one row per id with the columns of ``CATALOG_COLUMNS``."""
-    version = _latest_version(spark, path)
-    return spark.read.parquet(f"{path}/version-{version}/current").select(*CATALOG_COLUMNS)
+    version = latest_version(spark, path, "places")
+    return spark.read.parquet(f"{version_folder(path, version or 0)}/current").select(*CATALOG_COLUMNS)
 
 
 def upsert_event_catalog(spark: SparkSession, pages: DataFrame, path: str) -> None:
@@ -40,11 +32,11 @@ def upsert_event_catalog(spark: SparkSession, pages: DataFrame, path: str) -> No
     position wins; ``versions`` counts distinct (page_id, pos) places over all batches.
     """
     batch = catalog_versions(pages)
-    version = _latest_version(spark, path)
+    version = latest_version(spark, path, "places") or 0  # the places are written last
     new_places = batch.select(*PLACE_COLUMNS)
     if version:
-        old = spark.read.parquet(f"{path}/version-{version}/current").drop("versions")
-        old_places = spark.read.parquet(f"{path}/version-{version}/places")
+        old = spark.read.parquet(f"{version_folder(path, version)}/current").drop("versions")
+        old_places = spark.read.parquet(f"{version_folder(path, version)}/places")
         candidates = old.unionByName(batch)
         places = old_places.unionByName(new_places).distinct()
     else:
@@ -56,6 +48,6 @@ def upsert_event_catalog(spark: SparkSession, pages: DataFrame, path: str) -> No
     ).select("id", "_w.*")
     versions = places.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     # a version that a crashed run left incomplete is written again
-    target = f"{path}/version-{version + 1}"
+    target = version_folder(path, version + 1)
     winners.join(versions, "id").write.mode("overwrite").parquet(f"{target}/current")
     places.write.mode("overwrite").parquet(f"{target}/places")

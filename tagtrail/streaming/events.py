@@ -3,7 +3,8 @@
 Pages land as Parquet files with the ``event_pages`` schema. Listing ingest appends to a
 Parquet table through the file sink, whose commit log makes the output exactly-once across
 restarts. The event report keeps per-group partial sums (attendance per keyword, day and
-city; occurrences per word of those groups) written once per micro-batch under its id.
+city; occurrences per word of those groups) written once per micro-batch under its id. Every
+``FOLD_BATCHES`` batches these are added up into one table, so a long-running stream stays quick to read.
 """
 
 from __future__ import annotations
@@ -15,9 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtrail.operators.words import GROUP, join_groups, ranked_word_list, top_words
 from tagtrail.plans.dimensions import broadcast_if_small
 from tagtrail.plans.event_report import matched_attendance, matched_entries, matched_word_counts
+from tagtrail.plans.versions import VersionWriter, latest_version, version_folder
 from tagtrail.sources.event_pages import load_event_pages
 from tagtrail.sources.tables import EVENT_PAGES_SCHEMA
 
+FOLD_BATCHES = 20
+PARTIAL_SUMS = "keyword string, day date, city string, word string, n bigint, total_attendance bigint"
+
 
 def page_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
     """Landed page files as a stream, oldest first."""
@@ -50,6 +55,7 @@ def start_event_report_stream(
     output: str,
     checkpoint: str,
     files_per_batch: int = 4,
+    fold_batches: int = FOLD_BATCHES,
 ) -> StreamingQuery:
     """Maintain per-group attendance and word counts of keyword matches across batches.
 
@@ -57,10 +63,12 @@ def start_event_report_stream(
     once per entry and never carried per matching keyword) and writes its per-group partial
     sums under its batch id; a replayed batch overwrites its own partials, so restarts never
     count twice. ``keywords`` (the log's distinct keywords) is static: it is materialized once
-    and broadcast when its row count is within bounds.
+    and broadcast when its row count is within bounds. After every ``fold_batches`` batches all sums so far
+    are folded into one table.
     Read the report with ``read_event_report``.
     """
     static_keywords, _ = broadcast_if_small(keywords.select("keyword").distinct())
+    folded = VersionWriter(f"{output}/folded")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         matched, words = matched_entries(
@@ -75,7 +83,10 @@ def start_event_report_stream(
         counts = matched_word_counts(matched, words).select(
             *GROUP, "word", F.col("n").cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("total_attendance")
         )
-        attendance.unionByName(counts).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        sums = attendance.unionByName(counts)
+        sums.write.mode("overwrite").parquet(f"{output}/batches/batch={batch_id}")
+        if (batch_id + 1) % fold_batches == 0:
+            folded.write(_partial_sums(batch.sparkSession, output, batch_id), batch_id)
 
     return (
         page_stream(spark, landing, files_per_batch)
@@ -86,13 +97,31 @@ def start_event_report_stream(
     )
 
 
+def _partial_sums(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """All sums so far: those of the latest folded table and of the batches after it.
+
+    With ``before``, a folded table of that batch is left out, as it is about to be written.
+    """
+    sums = spark.read.schema(f"{PARTIAL_SUMS}, batch int").parquet(f"{output}/batches")
+    last = latest_version(spark, f"{output}/folded")
+    if last is not None and last == before:
+        # the batch is replayed: its own folded table may hold what it added the first time
+        return _added_up(sums)
+    if last is not None:
+        older = spark.read.schema(PARTIAL_SUMS).parquet(version_folder(f"{output}/folded", last))
+        sums = sums.where(F.col("batch") > last).drop("batch").unionByName(older)
+    return _added_up(sums)
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*GROUP, "word").agg(
+        F.sum("n").alias("n"), F.sum("total_attendance").alias("total_attendance")
+    )
+
+
 def read_event_report(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     """The keyword event report from the per-batch partial sums of ``start_event_report_stream``."""
-    state = (
-        spark.read.parquet(output)
-        .groupBy(*GROUP, "word")
-        .agg(F.sum("n").alias("n"), F.sum("total_attendance").alias("total_attendance"))
-    )
+    state = _partial_sums(spark, output)
     totals = state.where(F.col("word").isNull()).select(
         *GROUP, F.col("total_attendance").cast("bigint").alias("total_attendance")
     )

@@ -2,8 +2,8 @@
 
 Each job reads landed log files as a file stream, joins the static dictionaries, and keeps
 its progress in a checkpoint folder, so a stopped job resumes where it left off. Outputs are
-written per micro-batch under the batch id (enrichment) or as the complete aggregate
-(reports), so a batch replayed after a failure rewrites the same files and nothing is lost
+written per micro-batch under the batch id (enrichment) or as a new version of the complete
+aggregate (reports, read with ``read_latest``), so a batch replayed after a failure rewrites the same files and nothing is lost
 or counted twice. No watermark is set: late records and late files still update their own
 day or hour, at the price of keeping every group's state.
 """
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.functions.dates import log_hour
 from tagtrail.operators.logs import ENRICHED_COLUMNS, classify_log_lines, enrich_logs
+from tagtrail.plans.versions import VersionWriter
 from tagtrail.session import materialize
 from tagtrail.sources.tables import LOG_LINES_SCHEMA
 
@@ -72,12 +73,9 @@ def read_enriched_log(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _complete_table_sink(frame: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
     return (
         frame.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
+        .foreachBatch(VersionWriter(output).write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

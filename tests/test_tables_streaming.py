@@ -11,6 +11,7 @@ from tagtrail.operators.keywords import distinct_keywords, keywords_by_day_city
 from tagtrail.operators.logs import enrich_logs, log_facts, parse_log_records
 from tagtrail.plans import catalog_table, keyword_tables
 from tagtrail.plans.event_report import keyword_event_report
+from tagtrail.plans.versions import VersionWriter, latest_version, read_latest
 from tagtrail.sources.dictionaries import load_city_dictionary, load_tag_dictionary
 from tagtrail.sources.event_pages import load_event_pages
 from tagtrail.sources.tables import Inputs
@@ -108,10 +109,10 @@ def test_keyword_and_hourly_streams_update_past_groups(spark, small_folder, tmp_
     for run in runs:
         run().awaitTermination()
     want = spark_rows(keywords_by_day_city(log_facts(parse_log_records(inp.log_lines), tags, cities)))
-    assert spark_rows(spark.read.parquet(str(tmp_path / "kw")).select("day", "city", "keywords")) == want
-    hourly = {r.window_start.hour: 0 for r in spark.read.parquet(str(tmp_path / "hr")).collect()}
+    assert spark_rows(read_latest(spark, str(tmp_path / "kw")).select("day", "city", "keywords")) == want
+    hourly = {r.window_start.hour: 0 for r in read_latest(spark, str(tmp_path / "hr")).collect()}
     batch = jobs.hourly_log_volume(spark, small_folder).where(F.col("hour").isNotNull())
-    assert sum(r.records for r in spark.read.parquet(str(tmp_path / "hr")).collect()) == sum(
+    assert sum(r.records for r in read_latest(spark, str(tmp_path / "hr")).collect()) == sum(
         r.records for r in batch.collect())
     assert hourly
 
@@ -128,7 +129,8 @@ def test_event_streams_match_batch_after_restart(spark, small_folder, tmp_path):
         stream_events.start_listing_ingest_stream(
             spark, landing, str(tmp_path / "listings"), str(tmp_path / "l_ck")).awaitTermination()
         stream_events.start_event_report_stream(
-            spark, landing, keywords, str(tmp_path / "report"), str(tmp_path / "r_ck")).awaitTermination()
+            spark, landing, keywords, str(tmp_path / "report"), str(tmp_path / "r_ck"),
+            files_per_batch=2, fold_batches=2).awaitTermination()
 
     run_all()
     _land_rest(inp.event_pages, landing, "fetched_at", middle)
@@ -138,3 +140,17 @@ def test_event_streams_match_batch_after_restart(spark, small_folder, tmp_path):
     assert spark_rows(spark.read.parquet(str(tmp_path / "listings"))) == spark_rows(entries)
     want = spark_rows(keyword_event_report(keywords, entries))
     assert spark_rows(stream_events.read_event_report(spark, str(tmp_path / "report"))) == want
+    assert latest_version(spark, str(tmp_path / "report" / "folded")) is not None
+
+
+def test_readers_find_the_latest_complete_version(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(9).write.parquet(f"{path}/version-0")
+    writer = VersionWriter(path)
+    for version in range(1, 6):
+        writer.write(spark.range(version), version)
+    assert sorted(os.listdir(path)) == ["version-0", "version-3", "version-4", "version-5"]
+    os.remove(f"{path}/version-5/_SUCCESS")  # as if the last write had been interrupted
+    assert read_latest(spark, path).count() == 4
+    writer.write(spark.range(7), 5)
+    assert read_latest(spark, path).count() == 7
