@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.session import checkpoint_root
+from tagtrail.session import checkpoint_root, delete_folder
 
 #: ASCII white space, the only characters that separate words in every operator here.
 SPACES = " \t\n\x0b\x0c\r"
@@ -41,11 +41,9 @@ def delete_kept(spark: SparkSession) -> int:
 
     Call it when the results built on them are written or collected: they can't be read afterwards.
     """
-    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     deleted = 0
     while _kept:
-        path = jvm.org.apache.hadoop.fs.Path(_kept.pop())
-        deleted += path.getFileSystem(settings).delete(path, True)
+        deleted += delete_folder(spark, _kept.pop())
     return deleted
 
 
