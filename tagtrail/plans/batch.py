@@ -119,14 +119,9 @@ def keyword_batch_run(
     write_lines(render_keyword_report(keywords_by_day_city(facts)), out.keyword_report)
 
     keywords, _ = broadcast_if_small(distinct_keywords(facts))
-    matched, words = matched_entries(keywords, load_event_pages(event_pages), prepared_keywords=keywords)
-    matched, words = matched.persist(), words.persist()
-    try:
-        event_count_by_keyword(keywords, matched).write.parquet(out.event_counts)
-        write_lines(render_event_report(group_top_words(matched, words)), out.event_report)
-    finally:
-        matched.unpersist()
-        words.unpersist()
+    matched, spellings = matched_entries(keywords, load_event_pages(event_pages), prepared_keywords=keywords)
+    event_count_by_keyword(keywords, matched).write.parquet(out.event_counts)
+    write_lines(render_event_report(group_top_words(matched, spellings)), out.event_report)
 
     reader = spark.read.option("lineSep", "\n")
     return reader.text(out.keyword_report).select(

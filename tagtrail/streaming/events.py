@@ -2,8 +2,8 @@
 
 Pages land as Parquet files with the ``event_pages`` schema. Listing ingest appends to a
 Parquet table through the file sink, whose commit log makes the output exactly-once across
-restarts. The event report keeps per-group partial sums (attendance per keyword, day and
-city; occurrences per word of those groups) written once per micro-batch under its id. Every
+restarts. The event report keeps per-group partial sums (one row per keyword, day and
+city with attendance and the occurrences of each word) written once per micro-batch under its id. Every
 ``FOLD_BATCHES`` batches these are added up into one table, so a long-running stream stays quick to read.
 """
 
@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtrail.operators.words import GROUP, join_groups, ranked_word_list, top_words
+from tagtrail.operators.words import GROUP, merge_counts, most_frequent
 from tagtrail.plans.dimensions import broadcast_if_small
-from tagtrail.plans.event_report import matched_attendance, matched_entries, matched_word_counts
+from tagtrail.plans.event_report import group_word_counts, matched_entries
 from tagtrail.plans.versions import VersionWriter, latest_version, version_folder
 from tagtrail.sources.event_pages import load_event_pages
 from tagtrail.sources.tables import EVENT_PAGES_SCHEMA
 
 FOLD_BATCHES = 20
-PARTIAL_SUMS = "keyword string, day date, city string, word string, n bigint, total_attendance bigint"
+PARTIAL_SUMS = (
+    "keyword string, day date, city string, total_attendance bigint, counts array<struct<word: string, n: bigint>>"
+)
 
 
 def page_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
@@ -71,19 +73,9 @@ def start_event_report_stream(
     folded = VersionWriter(f"{output}/folded")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        matched, words = matched_entries(
+        sums = group_word_counts(*matched_entries(
             static_keywords, load_event_pages(batch), prepared_keywords=static_keywords
-        )
-        attendance = matched_attendance(matched).select(
-            *GROUP,
-            F.lit(None).cast("string").alias("word"),
-            F.lit(0).cast("bigint").alias("n"),
-            "total_attendance",
-        )
-        counts = matched_word_counts(matched, words).select(
-            *GROUP, "word", F.col("n").cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("total_attendance")
-        )
-        sums = attendance.unionByName(counts)
+        ))
         sums.write.mode("overwrite").parquet(f"{output}/batches/batch={batch_id}")
         if (batch_id + 1) % fold_batches == 0:
             folded.write(_partial_sums(batch.sparkSession, output, batch_id), batch_id)
@@ -114,20 +106,14 @@ def _partial_sums(spark: SparkSession, output: str, before: int | None = None) -
 
 
 def _added_up(sums: DataFrame) -> DataFrame:
-    return sums.groupBy(*GROUP, "word").agg(
-        F.sum("n").alias("n"), F.sum("total_attendance").alias("total_attendance")
+    added = sums.groupBy(*GROUP).agg(
+        F.sum("total_attendance").alias("total_attendance"), F.collect_list("counts").alias("parts")
     )
+    return added.select(*GROUP, "total_attendance", merge_counts(F.col("parts")).alias("counts"))
 
 
 def read_event_report(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     """The keyword event report from the per-batch partial sums of ``start_event_report_stream``."""
-    state = _partial_sums(spark, output)
-    totals = state.where(F.col("word").isNull()).select(
-        *GROUP, F.col("total_attendance").cast("bigint").alias("total_attendance")
-    )
-    counts = state.where(F.col("word").isNotNull()).select(*GROUP, "word", "n")
-    ranked = ranked_word_list(top_words(counts, k))
-    empty = F.array().cast(ranked.schema["top_words"].dataType)
-    return join_groups(totals, ranked, "left").select(
-        *GROUP, "total_attendance", F.coalesce("top_words", empty).alias("top_words")
+    return _partial_sums(spark, output).select(
+        *GROUP, "total_attendance", most_frequent(F.col("counts"), k).alias("top_words")
     )
