@@ -13,12 +13,12 @@ from tagtrail.sources.event_pages import load_event_pages
 from tagtrail.sources.tables import EVENT_PAGES_SCHEMA
 
 
-def _entries(spark):
+def _entries(spark, texts=("b a b", "a c", None)):
     # invented listings
     place = {"location": {"city": "Ayr"}}
     data = [
         {"id": str(i), "name": "Jazz", "description": text, "attending_count": i, "start_time": None, "place": place}
-        for i, text in enumerate(["b a b", "a c", None])
+        for i, text in enumerate(texts)
     ]
     return load_event_pages(spark.createDataFrame([(1, None, data), (1, None, data)], EVENT_PAGES_SCHEMA))
 
@@ -63,3 +63,12 @@ def test_nested_and_flat_matches_agree(spark, small_folder):
     nested = jobs.events_by_keyword(spark, small_folder).select("keyword", F.inline("events"))
     flat = jobs.unnest_events(spark, small_folder)
     assert nested.exceptAll(flat).count() == 0 == flat.exceptAll(nested).count()
+
+
+def test_long_texts_come_first_in_each_partition(spark):
+    found = normalize_events(_keywords(spark), _entries(spark, ["b " * (i * 7 % 50) for i in range(50)]))
+    lengths = {}
+    for row in found.select(F.spark_partition_id().alias("part"), F.length("description").alias("n")).collect():
+        lengths.setdefault(row.part, []).append(row.n)
+    assert sum(map(len, lengths.values())) == 200
+    assert all(part == sorted(part, reverse=True) for part in lengths.values())
