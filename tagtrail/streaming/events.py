@@ -2,8 +2,9 @@
 
 Pages land as Parquet files with the ``event_pages`` schema. Listing ingest appends to a
 Parquet table through the file sink, whose commit log makes the output exactly-once across
-restarts. The event report keeps per-group partial sums (one row per keyword, day and
-city with attendance and the occurrences of each word) written once per micro-batch under its id. Every
+restarts. The event report keeps partial sums (attendance and the occurrences of each word per day, city
+and set of matching keywords, so that a listing is counted once, not once per keyword), written once per
+micro-batch under its id. Every
 ``FOLD_BATCHES`` batches these are added up into one table, so a long-running stream stays quick to read.
 """
 
@@ -13,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtrail.operators.words import GROUP, merge_counts, most_frequent
+from tagtrail.operators.words import count_words, merge_counts, repeat_words
 from tagtrail.plans.dimensions import broadcast_if_small
-from tagtrail.plans.event_report import group_word_counts, matched_entries
+from tagtrail.plans.event_report import REPORT_COLUMNS, matched_entries, term_top_words
 from tagtrail.plans.versions import VersionWriter, latest_version, version_folder
 from tagtrail.sources.event_pages import load_event_pages
 from tagtrail.sources.tables import EVENT_PAGES_SCHEMA
 
 FOLD_BATCHES = 20
+SUM_GROUP = ["day", "city", "keywords"]
 PARTIAL_SUMS = (
-    "keyword string, day date, city string, total_attendance bigint, counts array<struct<word: string, n: bigint>>"
+    "day date, city string, keywords array<string>, total_attendance bigint, "
+    "counts array<struct<word: string, n: bigint>>"
 )
 
 
@@ -59,10 +62,10 @@ def start_event_report_stream(
     files_per_batch: int = 4,
     fold_batches: int = FOLD_BATCHES,
 ) -> StreamingQuery:
-    """Maintain per-group attendance and word counts of keyword matches across batches.
+    """Maintain attendance and word counts of keyword matches across batches.
 
-    Each micro-batch runs the batch report plan on its pages (so descriptions are tokenized
-    once per entry and never carried per matching keyword) and writes its per-group partial
+    Each micro-batch matches its pages as the batch report does (so descriptions are tokenized
+    once per entry and never carried per matching keyword) and writes its partial
     sums under its batch id; a replayed batch overwrites its own partials, so restarts never
     count twice. ``keywords`` (the log's distinct keywords) is static: it is materialized once
     and broadcast when its row count is within bounds. After every ``fold_batches`` batches all sums so far
@@ -73,10 +76,17 @@ def start_event_report_stream(
     folded = VersionWriter(f"{output}/folded")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = group_word_counts(*matched_entries(
+        matched, _ = matched_entries(
             static_keywords, load_event_pages(batch), prepared_keywords=static_keywords
-        ))
-        sums.write.mode("overwrite").parquet(f"{output}/batches/batch={batch_id}")
+        )
+        sums = matched.select(
+            "day",
+            "city",
+            F.array_sort("keywords").alias("keywords"),
+            F.col("attending_count").alias("total_attendance"),
+            count_words(F.col("words")).alias("counts"),
+        )
+        _added_up(sums).write.mode("overwrite").parquet(f"{output}/batches/batch={batch_id}")
         if (batch_id + 1) % fold_batches == 0:
             folded.write(_partial_sums(batch.sparkSession, output, batch_id), batch_id)
 
@@ -106,14 +116,19 @@ def _partial_sums(spark: SparkSession, output: str, before: int | None = None) -
 
 
 def _added_up(sums: DataFrame) -> DataFrame:
-    added = sums.groupBy(*GROUP).agg(
-        F.sum("total_attendance").alias("total_attendance"), F.collect_list("counts").alias("parts")
+    added = sums.groupBy(*SUM_GROUP).agg(
+        F.sum("total_attendance").cast("bigint").alias("total_attendance"), F.collect_list("counts").alias("parts")
     )
-    return added.select(*GROUP, "total_attendance", merge_counts(F.col("parts")).alias("counts"))
+    return added.select(*SUM_GROUP, "total_attendance", merge_counts(F.col("parts")).alias("counts"))
 
 
 def read_event_report(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
     """The keyword event report from the per-batch partial sums of ``start_event_report_stream``."""
-    return _partial_sums(spark, output).select(
-        *GROUP, "total_attendance", most_frequent(F.col("counts"), k).alias("top_words")
+    sums = _partial_sums(spark, output).select(
+        "day",
+        "city",
+        F.col("total_attendance").alias("attending_count"),
+        repeat_words(F.col("counts")).alias("words"),
+        F.col("keywords").alias("terms"),
     )
+    return term_top_words(sums, k).withColumnRenamed("term", "keyword").select(*REPORT_COLUMNS)
