@@ -20,14 +20,19 @@ from tagtrail.plans.versions import VersionWriter
 from tagtrail.session import materialize
 from tagtrail.sources.tables import LOG_LINES_SCHEMA
 
+#: Landed bytes that one micro-batch takes. Each batch has a fixed cost, which many small files must not multiply.
+BATCH_BYTES = 1 << 30
 
-def log_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
-    """Landed log files (Parquet with the ``log_lines`` schema) as a stream, oldest first."""
-    return (
-        spark.readStream.schema(LOG_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+
+def log_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed log files (Parquet with the ``log_lines`` schema) as a stream, oldest first.
+
+    A micro-batch takes files of ``BATCH_BYTES`` in all, or ``files_per_batch`` files if that is given.
+    """
+    reader = spark.readStream.schema(LOG_LINES_SCHEMA)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def _good_records(classified: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def start_enriched_log_stream(
     cities: DataFrame,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Enrich landed lines batch by batch into ``{output}/enriched``; malformed lines go to
     ``{output}/quarantine``. Runs until every landed file is processed."""
@@ -89,7 +94,7 @@ def start_keyword_report_stream(
     cities: DataFrame,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep each (day, city)'s keyword set as streaming state; write the complete report."""
     tags, cities = materialize(tags), materialize(cities)
@@ -108,7 +113,7 @@ def start_hourly_volume_stream(
     landing: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Count records in one-hour windows of record time (UTC); past hours keep updating."""
     records = _good_records(classify_log_lines(log_stream(spark, landing, files_per_batch)))

@@ -117,6 +117,16 @@ def test_keyword_and_hourly_streams_update_past_groups(spark, small_folder, tmp_
     assert hourly
 
 
+def test_many_small_log_files_make_one_batch(spark, small_folder, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "hours")
+    lines = Inputs(spark, small_folder).log_lines
+    lines.repartition(9).write.parquet(landing)
+    stream_logs.start_hourly_volume_stream(spark, landing, out, str(tmp_path / "ck")).awaitTermination()
+    assert latest_version(spark, out) == 0
+    valid = jobs.hourly_log_volume(spark, small_folder).where("hour is not null").agg(F.sum("records")).first()[0]
+    assert read_latest(spark, out).agg(F.sum("records")).first()[0] == valid
+
+
 def test_event_streams_match_batch_after_restart(spark, small_folder, tmp_path):
     inp = Inputs(spark, small_folder)
     tags, cities = load_tag_dictionary(inp.tag_lines), load_city_dictionary(inp.city_lines)
