@@ -1,5 +1,6 @@
 """Words are counted once per set of listings, however many terms and keywords match it."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tagtrail.operators import words
@@ -53,3 +54,34 @@ def test_stream_keeps_a_listing_once_however_many_keywords_match(spark, tmp_path
     report = {r.keyword: (r.total_attendance, [tuple(w) for w in r.top_words])
               for r in read_event_report(spark, output).collect()}
     assert report == dict.fromkeys(["k1", "K1", "k2", "k3"], (2, [("b", 2), ("a", 1)]))
+
+
+def test_busy_days_are_counted_in_pieces_with_whole_sets(monkeypatch):
+    monkeypatch.setattr(words, "WORDS_AT_ONCE", 3)
+    # invented listings: two of one city, and one of another without words
+    places = [
+        {"day": 1, "city": "Ayr", "entries": [
+            {"attending_count": 1, "words": ["b", "a", "b"], "terms": ["x", "y", "z"]},
+            {"attending_count": 2, "words": ["a", "é", "a"], "terms": ["z"]},
+        ]},
+        {"day": 1, "city": None, "entries": [{"attending_count": 4, "words": [], "terms": ["x"]}]},
+    ]
+    batch = pa.RecordBatch.from_pylist(places, pa.schema([
+        ("day", pa.int32()), ("city", pa.string()), ("entries", pa.list_(pa.struct([
+            ("attending_count", pa.int64()), ("words", pa.list_(pa.string())), ("terms", pa.list_(pa.string()))
+        ])))
+    ]))
+
+    def counted(k):
+        parts = [part.to_pylist() for part in words._count_sets(batch, k)]
+        assert len(parts) > 1
+        return {
+            (r["city"], *r["terms"]): (r["total_attendance"], [(c["word"], c["n"]) for c in r["counts"]])
+            for part in parts for r in part
+        }
+
+    ayr = {("Ayr", "x", "y"): (1, [("a", 1), ("b", 2)]), ("Ayr", "z"): (3, [("a", 3), ("b", 2), ("é", 1)])}
+    assert counted(None) == ayr | {(None, "x"): (4, [])}
+    assert counted(1) == {
+        ("Ayr", "x", "y"): (1, [("b", 2)]), ("Ayr", "z"): (3, [("a", 3)]), (None, "x"): (4, [])
+    }
